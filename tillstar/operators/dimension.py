@@ -96,3 +96,56 @@ def measure_by_dimension(fact: DataFrame, dim: DataFrame, key: str,
     joined = keyed.join(attrs, keyed["_fk"] == attrs["_dk"], "left")
     merged = [_merge(m, i) for i, m in enumerate(measures)]
     return joined.groupBy(*groups, *fact_groups).agg(*merged)
+
+
+def _direct(m: Measure) -> Column:
+    col = F.col(m.column)
+    return {
+        "sum": F.sum(col),
+        "count": F.count(col),
+        "min": F.min(col),
+        "max": F.max(col),
+        "distinct": F.count_distinct(col),
+    }[m.kind].alias(m.name)
+
+
+def entity_summary(fact: DataFrame, dim: DataFrame, key: str, dim_columns: list[str],
+                   attrs: list[Column], measures: list[Measure]) -> DataFrame:
+    """One row per dimension-side entity, and one row for all unmatched lines.
+
+    Semantics equal ``fact LEFT JOIN dim ON key GROUP BY attrs`` where
+    ``attrs`` are expressions over ``dim_columns`` that include the
+    dimension's key, so every matched group holds exactly one key.  Measure
+    kinds: ``sum``, ``count``, ``min``, ``max`` and ``distinct`` (distinct
+    non-NULL values of a fact column).
+
+    Plan: the fact is reduced to one row per key first (partial aggregation
+    on the map side, distinct counts included), the per-key rows join the
+    dimension, and groups merge per-key values; a repeated identical
+    dimension row multiplies sums and counts as the literal join would.
+    The lines of keys that match no dimension row, and lines with a NULL
+    key, are found through the (small) set of unmatched keys and aggregated
+    directly, which keeps their distinct counts exact across keys.
+    """
+    partial = {
+        "sum": F.sum, "count": F.count, "min": F.min, "max": F.max, "distinct": F.count_distinct,
+    }
+    keyed = fact.groupBy(F.col(key).alias("_fk")).agg(
+        *[partial[m.kind](F.col(m.column)).alias(f"_p{i}") for i, m in enumerate(measures)])
+    dim_rows = dim.select(F.col(key).alias("_dk"), *[F.col(c) for c in dim_columns])
+    matched = keyed.join(dim_rows, keyed["_fk"] == dim_rows["_dk"], "inner")
+    merge = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max, "distinct": F.max}
+    projected = matched.select(*attrs, *[F.col(f"_p{i}") for i in range(len(measures))])
+    names = [f.name for f in projected.schema.fields[:len(attrs)]]
+    matched_groups = projected.groupBy(*names).agg(
+        *[merge[m.kind](F.col(f"_p{i}")).alias(m.name) for i, m in enumerate(measures)])
+
+    unmatched_keys = (keyed.select("_fk")
+                      .join(dim_rows.select("_dk"), F.col("_fk") == F.col("_dk"), "left_anti"))
+    orphan_lines = fact.join(unmatched_keys, fact[key].eqNullSafe(unmatched_keys["_fk"]), "left_semi")
+    dim_types = {f.name: f.dataType for f in dim.schema.fields}
+    orphan = (orphan_lines.groupBy(F.lit(1).alias("_one")).agg(*[_direct(m) for m in measures])
+              .select(*[F.lit(None).cast(dim_types[c]).alias(c) for c in dim_columns],
+                      *[m.name for m in measures])
+              .select(*attrs, *[m.name for m in measures]))
+    return matched_groups.unionByName(orphan)
