@@ -1,4 +1,4 @@
-"""Strict parsing of one CSV text line into typed warehouse fields.
+"""Strict parsing of CSV text lines into typed warehouse fields.
 
 A delivered line, minus one trailing carriage return, must split on commas
 outside double quotes into exactly as many fields as the target table has
@@ -8,15 +8,17 @@ while ``""`` is the empty string.  Integers are decimal digits with an
 optional minus sign that fit the column type, dates are valid
 ``yyyy-mm-dd`` and text has at most 50 characters.
 
-Everything is expressed with built-in regular-expression and cast
-functions, so parsing runs inside whole-stage code generation on the
-executors.  :func:`parse_line` returns the typed values plus a ``reason``
-column that names the first rule a line breaks (NULL for a valid line).
+Parsing is staged in projections: :func:`split_fields` adds the line's
+shape problem, field count and field values as columns, and
+:func:`field_reason` / :func:`typed_values` read those columns.  Each stage
+is evaluated once per line with built-in regular-expression and cast
+functions, and every stage stays small enough for whole-stage code
+generation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,11 +44,6 @@ def strip_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
-def raw_fields(body: Column) -> Column:
-    """Array of the raw (still quoted) fields of a well-formed line."""
-    return F.regexp_extract_all(F.concat(F.lit(","), body), F.lit("," + _FIELD), 1)
-
-
 def unquote(raw: Column) -> Column:
     """Value of one raw field: quotes removed, ``""`` inside becomes ``"``,
     an empty unquoted field becomes NULL."""
@@ -56,6 +53,25 @@ def unquote(raw: Column) -> Column:
             .otherwise(raw))
 
 
+def value_col(i: int) -> str:
+    return f"_v{i}"
+
+
+def split_fields(df: DataFrame, max_fields: int, line: str = "line") -> DataFrame:
+    """Add ``_shape`` (blank line or unbalanced quotes, else NULL),
+    ``_nf`` (number of fields) and ``_v0 .. _v{max_fields-1}`` (unquoted
+    field values) for the text column ``line``."""
+    body = df.withColumn("_body", strip_cr(F.col(line)))
+    shaped = body.withColumn(
+        "_shape",
+        F.when(F.col(line).isNull() | (F.col("_body") == ""), F.lit("blank line"))
+        .when(~F.col("_body").rlike(_LINE), F.lit("unbalanced quotes")))
+    raw = shaped.withColumn(
+        "_raw", F.regexp_extract_all(F.concat(F.lit(","), F.col("_body")), F.lit("," + _FIELD), 1))
+    return raw.select(*df.columns, "_shape", F.size("_raw").alias("_nf"),
+                      *[unquote(F.get(F.col("_raw"), i)).alias(value_col(i)) for i in range(max_fields)])
+
+
 def _problem(name: str, value: Column, data_type: T.DataType) -> Column:
     """Reason text when ``value`` is not acceptable for the column, else NULL."""
     if data_type in _INT_TYPES:
@@ -70,26 +86,14 @@ def _problem(name: str, value: Column, data_type: T.DataType) -> Column:
     return F.when(F.char_length(value) > TEXT_LIMIT, F.lit(f"{name}: longer than {TEXT_LIMIT} characters"))
 
 
-def parse_line(line: Column, schema: T.StructType) -> tuple[Column, list[Column]]:
-    """Parse ``line`` against ``schema``.
-
-    Returns ``(reason, values)``: ``reason`` is NULL for a valid line and
-    otherwise names the first failed rule; ``values`` are the typed column
-    values (meaningful only when ``reason`` is NULL), aliased to the
-    schema's names.
-    """
-    body = strip_cr(line)
-    fields = raw_fields(body)
+def field_reason(schema: T.StructType) -> Column:
+    """First rule a split line breaks for ``schema``, NULL when valid."""
     n = len(schema.fields)
-    values = [unquote(F.get(fields, i)) for i in range(n)]
-    checks = [_problem(f.name, v, f.dataType) for f, v in zip(schema.fields, values)]
-    reason = (F.when(line.isNull() | (body == ""), F.lit("blank line"))
-              .when(~body.rlike(_LINE), F.lit("unbalanced quotes"))
-              .when(F.size(fields) != n,
-                    F.concat(F.lit(f"expected {n} fields, found "), F.size(fields).cast("string")))
-              .otherwise(F.coalesce(*checks)) if checks else F.lit(None))
-    typed = [_cast_value(v, f.dataType).alias(f.name) for f, v in zip(schema.fields, values)]
-    return reason, typed
+    checks = [_problem(f.name, F.col(value_col(i)), f.dataType) for i, f in enumerate(schema.fields)]
+    return (F.when(F.col("_shape").isNotNull(), F.col("_shape"))
+            .when(F.col("_nf") != n, F.concat(F.lit(f"expected {n} fields, found "),
+                                              F.col("_nf").cast("string")))
+            .otherwise(F.coalesce(*checks)))
 
 
 def _cast_value(value: Column, data_type: T.DataType) -> Column:
@@ -98,3 +102,8 @@ def _cast_value(value: Column, data_type: T.DataType) -> Column:
     if data_type == T.DateType():
         return F.when(value.rlike(_DATE), F.try_to_date(value, "yyyy-MM-dd"))
     return value.cast(data_type)
+
+
+def typed_values(schema: T.StructType) -> list[Column]:
+    """The split field values converted to ``schema``'s types and names."""
+    return [_cast_value(F.col(value_col(i)), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]

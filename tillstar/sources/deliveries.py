@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar import schemas
-from tillstar.functions.csvline import parse_line, strip_cr
+from tillstar.functions.csvline import field_reason, split_fields, strip_cr, typed_values
 
 LINEAGE = ["line_id", "file_name", "line_no", "received_at"]
 
@@ -54,9 +54,12 @@ def parse_deliveries(lines: DataFrame, kind: str) -> DataFrame:
     """
     _prefix, table = schemas.DELIVERY_KINDS[kind]
     schema = schemas.SCHEMAS[table]
-    reason, values = parse_line(F.col("line"), schema)
-    return (data_lines(of_kind(lines, kind))
-            .select(*LINEAGE, reason.alias("reason"), *values))
+    split = split_fields(data_lines(of_kind(lines, kind)).select(*LINEAGE, "line"), len(schema.fields))
+    # The parsed row is produced by a generator (one row out per line in),
+    # so the optimizer keeps later filters on ``reason`` above it instead
+    # of pushing them down and re-inlining the whole parser into the filter.
+    parsed = F.struct(field_reason(schema).alias("reason"), *typed_values(schema))
+    return split.select(*LINEAGE, F.inline(F.array(parsed)))
 
 
 def valid_rows(lines: DataFrame, kind: str) -> DataFrame:
@@ -70,18 +73,18 @@ def valid_rows(lines: DataFrame, kind: str) -> DataFrame:
 def line_problems(lines: DataFrame) -> DataFrame:
     """Every data line of a known kind with the first rule it breaks.
 
-    One scan for all kinds: the reason expression is chosen per row by the
-    file's kind.  Output: ``line_id, file_name, line_no, kind, reason``
-    (``reason`` NULL when the line is valid).
+    Output: ``line_id, file_name, line_no, kind, reason`` (``reason`` NULL
+    when the line is valid).  Each kind is parsed by its own branch (its
+    file-name filter is pushed into the scan), which keeps every generated
+    code stage small.
     """
-    kind = kind_of(F.col("file_name"))
-    reason = None
-    for name, (_prefix, table) in schemas.DELIVERY_KINDS.items():
-        r, _values = parse_line(F.col("line"), schemas.SCHEMAS[table])
-        reason = F.when(kind == name, r) if reason is None else reason.when(kind == name, r)
-    return (data_lines(lines)
-            .select("line_id", "file_name", "line_no", kind.alias("kind"), reason.alias("reason"))
-            .where(F.col("kind").isNotNull()))
+    branches = [parse_deliveries(lines, kind)
+                .select("line_id", "file_name", "line_no", F.lit(kind).alias("kind"), "reason")
+                for kind in schemas.DELIVERY_KINDS]
+    out = branches[0]
+    for branch in branches[1:]:
+        out = out.unionByName(branch)
+    return out
 
 
 def content_line(line: Column) -> Column:
