@@ -45,6 +45,17 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != 1)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer partitions than the
+    session has cores (a few small files) round-robin over all cores before
+    CPU-heavy per-line work.  Inputs already split at least that finely,
+    as any large input is, and streaming inputs are left alone."""
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+
+
 def parse_deliveries(lines: DataFrame, kind: str) -> DataFrame:
     """Typed rows of the data lines of ``kind`` files.
 
@@ -54,7 +65,8 @@ def parse_deliveries(lines: DataFrame, kind: str) -> DataFrame:
     """
     _prefix, table = schemas.DELIVERY_KINDS[kind]
     schema = schemas.SCHEMAS[table]
-    split = split_fields(data_lines(of_kind(lines, kind)).select(*LINEAGE, "line"), len(schema.fields))
+    split = split_fields(spread(data_lines(of_kind(lines, kind)).select(*LINEAGE, "line")),
+                         len(schema.fields))
     # The parsed row is produced by a generator (one row out per line in),
     # so the optimizer keeps later filters on ``reason`` above it instead
     # of pushing them down and re-inlining the whole parser into the filter.
