@@ -1,11 +1,11 @@
 """Jobs over delivered CSV files: validation, strict loads, late lines,
-resent files, dimension upserts and the incremental sales ingest.
+resent files and dimension upserts (the sales ingest is in
+``tillstar.plans.ingest``).
 
 Delivered files arrive as rows of text lines (see
 ``tillstar.sources.deliveries``).  Parsing and validation are built-in
-expressions evaluated on the executors; only bounded control values (a
-handful of rejection samples, the list of committed batch numbers) ever
-reach the Spark driver.
+expressions evaluated on the executors; only a handful of rejection
+samples ever reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -128,10 +128,12 @@ def resent_files(lines: DataFrame) -> DataFrame:
                   .where(F.col("file_name") != F.col("original_file"))
                   .select("file_name", "original_file", "data_lines"))
     # Line-by-line confirmation: lines of each candidate against the lines
-    # of its original at the same line number.
+    # of its original at the same line number.  Only lines of candidate
+    # files and of their originals take part.
     cand_lines = data.join(candidates.select("file_name", "original_file"), "file_name")
-    orig_lines = data.select(F.col("file_name").alias("original_file"), "line_no",
-                             F.col("text").alias("_orig_text"))
+    originals = candidates.select(F.col("original_file").alias("file_name")).distinct()
+    orig_lines = data.join(originals, "file_name", "left_semi").select(
+        F.col("file_name").alias("original_file"), "line_no", F.col("text").alias("_orig_text"))
     agreeing = (cand_lines.join(orig_lines, ["original_file", "line_no"])
                 .where(F.col("text") == F.col("_orig_text"))
                 .groupBy("file_name").agg(F.count(F.lit(1)).alias("_agree")))
