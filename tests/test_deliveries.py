@@ -22,7 +22,7 @@ def _type_of(data_type) -> str:
     return schemas.type_name(data_type)
 
 
-def reference_split(line: str):
+def plain_split(line: str):
     """Fields of a line by the delivery rules, or None when malformed."""
     body = line[:-1] if line.endswith("\r") else line
     if body == "":
@@ -60,9 +60,9 @@ def reference_split(line: str):
             i = j + 1
 
 
-def reference_parse(line: str, schema):
+def plain_parse(line: str, schema):
     """Typed values of a valid line, or None when a rule is broken."""
-    fields = reference_split(line)
+    fields = plain_split(line)
     if fields is None or len(fields) != len(schema.fields):
         return None
     out = []
@@ -93,14 +93,14 @@ def _inbound(data_dir):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_validation_matches_reference(spark, data_root, folder):
+def test_validation_matches_plain_parser(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     expected_bad = set()
     for line_id, file_name, line_no, _received, line in _inbound(data_dir):
         if line_no == 1:
             continue
         for kind, (prefix, table) in schemas.DELIVERY_KINDS.items():
-            if file_name.startswith(prefix) and reference_parse(line, schemas.SCHEMAS[table]) is None:
+            if file_name.startswith(prefix) and plain_parse(line, schemas.SCHEMAS[table]) is None:
                 expected_bad.add(line_id)
     got = {r.line_id for r in deliveries.validate_inbound_lines(spark, data_dir).collect()}
     assert got == expected_bad
@@ -108,14 +108,14 @@ def test_validation_matches_reference(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("kind", list(schemas.DELIVERY_KINDS))
-def test_parsed_values_match_reference(spark, data_root, kind):
+def test_parsed_values_match_plain_parser(spark, data_root, kind):
     data_dir = os.path.join(data_root, "sf0.01")
     prefix, table = schemas.DELIVERY_KINDS[kind]
     schema = schemas.SCHEMAS[table]
     expected = {}
     for line_id, file_name, line_no, _received, line in _inbound(data_dir):
         if file_name.startswith(prefix) and line_no != 1:
-            parsed = reference_parse(line, schema)
+            parsed = plain_parse(line, schema)
             if parsed is not None:
                 expected[line_id] = parsed
     lines = spark.read.parquet(os.path.join(data_dir, "inbound_lines.parquet"))
@@ -193,7 +193,7 @@ def test_upsert_latest_delivery_wins(spark, data_root):
     for line_id, file_name, line_no, received, line in sorted(
             _inbound(data_dir), key=lambda r: (r[3], r[1], r[2])):
         if file_name.startswith("inbound/customers_") and line_no != 1:
-            parsed = reference_parse(line, schema)
+            parsed = plain_parse(line, schema)
             if parsed is not None and parsed[0] is not None:
                 latest[parsed[0]] = parsed
     dim = duck_rows("SELECT * FROM dim_customers", data_dir)
@@ -206,4 +206,4 @@ def test_upsert_latest_delivery_wins(spark, data_root):
     quarantined = spark.read.parquet(os.path.join(target, "quarantine")).count()
     assert quarantined == sum(1 for r in _inbound(data_dir)
                               if r[1].startswith("inbound/customers_") and r[2] != 1
-                              and reference_parse(r[4], schema) is None)
+                              and plain_parse(r[4], schema) is None)

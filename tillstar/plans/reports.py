@@ -2,7 +2,7 @@
 
 Each report has one row per dimension-side entity that has a dated sale,
 plus one row for all lines whose key matches no dimension row.  Results
-depend on a reference date ``as_of`` (default: today, UTC) for ages and
+depend on a reporting date ``as_of`` (default: today, UTC) for ages and
 recency.  The published reports keep their original definitions, including
 the product report counting order lines as orders and the misspelled top
 tier label; the ``*_corrected`` variants fix those and add the measures the
