@@ -203,7 +203,7 @@ def test_upsert_latest_delivery_wins(spark, data_root):
     # Running again on the same target gives the same table.
     again = [tuple(r) for r in deliveries.upsert_customer_deliveries(spark, data_dir, target).collect()]
     assert sorted(again, key=repr) == sorted(expected, key=repr)
-    quarantined = spark.read.parquet(os.path.join(target, "quarantine")).count()
+    quarantined = spark.read.parquet(os.path.join(target, "quarantine")).select("line_id").distinct().count()
     assert quarantined == sum(1 for r in _inbound(data_dir)
                               if r[1].startswith("inbound/customers_") and r[2] != 1
                               and plain_parse(r[4], schema) is None)

@@ -33,14 +33,14 @@ def test_ingest_is_exactly_once(spark, data_root):
     store = DeliveryStore(spark, store_dir)
     assert sorted((tuple(r) for r in store.rows().collect()), key=repr) == _expected_ingest(spark, first_files)
 
-    # A run that stopped after writing rows but before its ledger entry
-    # leaves an uncommitted partition; readers ignore it and the next run
-    # redoes the batch under the same number.
+    # An attempt that stopped after writing rows but before its ledger
+    # entry leaves folders nobody reads; the next run redoes the batch under
+    # the same number.
     (spark.createDataFrame([], schemas.SALES_SCHEMA)
      .withColumn("file_name", F.lit("inbound/sales/partial.csv"))
      .withColumn("line_no", F.lit(2))
      .unionByName(valid_rows(lines, "sales").select(*ingest.INGESTED_COLUMNS).limit(3))
-     .write.mode("overwrite").parquet(os.path.join(store_dir, "rows", "batch_id=1")))
+     .write.parquet(os.path.join(store_dir, "rows", "batch_id=1", "attempt=astopped")))
     assert store.rows().count() == len(_expected_ingest(spark, first_files))
 
     ingest.ingest(spark, lines, store_dir)

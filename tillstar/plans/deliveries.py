@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,17 +193,21 @@ def merge_dimension(dim: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
 
 def run_dimension_upsert(spark: SparkSession, dim: DataFrame, lines: DataFrame, kind: str,
                          target_dir: str) -> DataFrame:
-    """Write the merged dimension to ``target_dir/<table>`` (replacing any
-    earlier output, so reruns give the same table) and the invalid lines of
-    ``kind`` with their reasons to ``target_dir/quarantine``; return the
-    stored table."""
+    """Write the merged dimension and the invalid lines of ``kind`` (with
+    their reasons) as a new version under ``target_dir`` and return the
+    stored table.
+
+    Each run writes ``<table>/version=<id>`` and ``quarantine/version=<id>``
+    in folders of its own and never touches earlier versions; the same
+    inputs always give the same table, so rerunning is harmless.
+    """
     _prefix, table = schemas.DELIVERY_KINDS[kind]
-    merged_path = os.path.join(target_dir, table)
-    quarantine_path = os.path.join(target_dir, "quarantine")
-    merge_dimension(dim, lines, kind).write.mode("overwrite").parquet(merged_path)
+    version = f"version=v{uuid.uuid4().hex[:12]}"
+    merged_path = os.path.join(target_dir, table, version)
+    merge_dimension(dim, lines, kind).write.parquet(merged_path)
     (parse_deliveries(lines, kind).where(F.col("reason").isNotNull())
      .select(*LINEAGE, "reason")
-     .write.mode("overwrite").parquet(quarantine_path))
+     .write.parquet(os.path.join(target_dir, "quarantine", version)))
     return spark.read.schema(schemas.SCHEMAS[table]).parquet(merged_path)
 
 
