@@ -207,3 +207,31 @@ def test_upsert_latest_delivery_wins(spark, data_root):
     assert quarantined == sum(1 for r in _inbound(data_dir)
                               if r[1].startswith("inbound/customers_") and r[2] != 1
                               and plain_parse(r[4], schema) is None)
+
+
+def _csv_field(value) -> str:
+    """One field as a delivery writes it: NULL empty, text quoted when it
+    holds a comma or a quote (and always when empty), dates ISO."""
+    if value is None:
+        return ""
+    text = value.isoformat() if isinstance(value, dt.date) else str(value)
+    if text == "" or "," in text or '"' in text:
+        return '"' + text.replace('"', '""') + '"'
+    return text
+
+
+@pytest.mark.parametrize("kind", ["customers", "products", "sales"])
+def test_csv_round_trip_is_exact(spark, data_root, kind):
+    """Tables written out as delivery lines and loaded back are unchanged."""
+    data_dir = os.path.join(data_root, "odd")
+    prefix, table = schemas.DELIVERY_KINDS[kind]
+    source = [tuple(r) for r in duck_rows(f"SELECT * FROM {table}", data_dir)]
+    name = prefix + "000.csv" if not prefix.endswith("/") else prefix + "2024-10-01_000.csv"
+    stamp = dt.datetime(2024, 10, 1, 12, 0)
+    lines = [(1, name, 1, stamp, ",".join(f.name.upper() for f in schemas.SCHEMAS[table].fields))]
+    lines += [(i + 2, name, i + 2, stamp, ",".join(_csv_field(v) for v in row) + "\r")
+              for i, row in enumerate(source)]
+    folder = write_tables(spark, {schemas.INBOUND: lines})
+    loaded = [tuple(r) for r in deliveries.strict_load(
+        spark.read.parquet(os.path.join(folder, "inbound_lines.parquet")), kind).collect()]
+    assert sorted(loaded, key=repr) == sorted(source, key=repr)
