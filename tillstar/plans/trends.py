@@ -252,3 +252,36 @@ SELECT CAST(year(order_date) AS BIGINT) AS order_year, count(*) AS dated_lines,
        count(*) FILTER (WHERE shipping_date > due_date) AS late_lines
 FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1
 """
+
+
+def basket_size_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order baskets per month: orders, lines, units and revenue, with the
+    mean lines per order and mean order value.
+
+    Dated lines with an order number are grouped into orders, and an order
+    belongs to the month of its earliest line.  Lines are first reduced to
+    one row per order, so the monthly step works on orders, not lines.
+    """
+    sales = open_warehouse(spark, data_dir).sales
+    orders = (sales.where(F.col("order_number").isNotNull() & F.col("order_date").isNotNull())
+              .groupBy("order_number")
+              .agg(F.min("order_date").alias("first_date"), F.count(F.lit(1)).alias("lines"),
+                   F.sum("quantity").alias("units"), F.sum("sales_amount").alias("revenue")))
+    return (orders.groupBy(month_start("first_date").alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"),
+                 F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+            .withColumn("avg_lines_per_order", F.col("lines") / F.col("orders"))
+            .withColumn("avg_order_value", F.col("revenue") / F.col("orders"))
+            .orderBy("month_start"))
+
+
+BASKET_SIZE_BY_MONTH_SQL = """
+WITH o AS (SELECT order_number, min(order_date) AS first_date, count(*) AS lines,
+                  sum(quantity) AS units, sum(sales_amount) AS revenue
+           FROM fact_sales WHERE order_number IS NOT NULL AND order_date IS NOT NULL GROUP BY 1)
+SELECT CAST(date_trunc('month', first_date) AS DATE) AS month_start, count(*) AS orders,
+       CAST(sum(lines) AS BIGINT) AS lines, CAST(sum(units) AS BIGINT) AS units,
+       CAST(sum(revenue) AS BIGINT) AS revenue,
+       sum(lines) / count(*) AS avg_lines_per_order, sum(revenue) / count(*) AS avg_order_value
+FROM o GROUP BY 1 ORDER BY 1
+"""
