@@ -160,12 +160,18 @@ def build_warehouse(spark: SparkSession, data_dir: str, namespace: str | None =
     return store_tables(spark, loaded, ns, location)
 
 
-def snapshot_reports(spark: SparkSession, data_dir: str, namespace: str = STANDARD_NAMESPACE,
+def snapshot_reports(spark: SparkSession, data_dir: str, namespace: str | None = None,
                      as_of: dt.date | str | None = None) -> DataFrame:
     """Store both reports for ``as_of`` as lasting tables
     ``namespace.report_customers`` and ``namespace.report_products``,
-    replacing earlier snapshots; return the stored row counts."""
+    replacing earlier snapshots; return the stored row counts.
+
+    Pass ``namespace="gold"`` for the standard namespace; without one a new
+    namespace (``gold_<id>``) is created, so the run leaves other
+    namespaces untouched.
+    """
     wh = open_warehouse(spark, data_dir)
+    namespace = namespace or f"{STANDARD_NAMESPACE}_{uuid.uuid4().hex[:8]}"
     ensure_namespace(spark, namespace)
     reports = {"report_customers": customer_report(wh.sales, wh.customers, as_of),
                "report_products": product_report(wh.sales, wh.products, as_of)}
