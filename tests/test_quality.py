@@ -76,3 +76,33 @@ def test_approx_quantiles_rank_bound(spark, data_root):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, f"{col} is not an order revenue"
             assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * n
+
+
+def test_rfm_scores_follow_cut_points(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    as_of = "2025-01-15"
+    scores = behaviour.rfm_scores(spark, data_dir, as_of).collect()
+    cuts = behaviour.rfm_cut_points(behaviour.rfm_base(
+        spark.read.parquet(os.path.join(data_dir, "fact_sales.parquet")), as_of))
+
+    def band(value, points, higher_is_better):
+        above = 0 if value is None else sum(1 for c in points if value > c)
+        return 1 + above if higher_is_better else len(points) + 1 - above
+
+    exact = {k: (d, n, m) for k, d, n, m in duck_rows(
+        "SELECT customer_key, DATE '2025-01-15' - max(order_date), count(DISTINCT order_number), "
+        "sum(sales_amount) FROM fact_sales WHERE order_date IS NOT NULL AND customer_key IS NOT NULL "
+        "GROUP BY 1", data_dir)}
+    assert len(scores) == len(exact)
+    for r in scores:
+        d, n, m = exact[r.customer_key]
+        assert (r.recency_days, r.frequency, r.monetary) == (d, n, m)
+        assert r.r_score == band(d, cuts["recency_days"], False)
+        assert r.f_score == band(n, cuts["frequency"], True)
+        assert r.m_score == band(m, cuts["monetary"], True)
+        assert r.rfm_cell == f"{r.r_score}{r.f_score}{r.m_score}"
+    recency = sorted(r.recency_days for r in scores)
+    for q, c in zip(behaviour.RFM_QUANTILES, cuts["recency_days"]):
+        assert c in recency  # boundaries are observed values
+        rank = recency.index(c) + 1
+        assert abs(rank - q * len(recency)) <= 0.01 * len(recency) + recency.count(c)

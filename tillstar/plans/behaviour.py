@@ -1,5 +1,5 @@
-"""Customer behaviour over months: first orders, returning buyers and
-cohort retention.
+"""Customer behaviour: first orders, returning buyers, cohort retention
+and recency/frequency/monetary scoring.
 
 Keys are compared as they appear on the order lines (matched or not); only
 dated lines with a customer key count.  Lines are first reduced to distinct
@@ -9,10 +9,12 @@ largest account costs no more than any other in the joins that follow.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import calendar_months, month_start
+from tillstar.functions.dates import as_of_date, calendar_months, month_start
 from tillstar.sources.warehouse import open_warehouse
 
 
@@ -69,3 +71,52 @@ SELECT f.c AS cohort_month,
        count(*) AS active_customers, any_value(s.cohort_size) AS cohort_size
 FROM a JOIN f USING (customer_key) JOIN s ON s.c = f.c GROUP BY 1, 2
 """
+
+
+RFM_QUANTILES = [0.2, 0.4, 0.6, 0.8]
+
+
+def rfm_base(sales: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per buying customer key (dated lines): days since the last order,
+    number of distinct orders and revenue."""
+    on = as_of_date(as_of)
+    per = (sales.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
+           .groupBy("customer_key")
+           .agg(F.max("order_date").alias("last_order"),
+                F.count_distinct("order_number").alias("frequency"),
+                F.sum("sales_amount").alias("monetary")))
+    return per.select("customer_key", F.datediff(on, F.col("last_order")).cast("bigint").alias("recency_days"),
+                      "frequency", "monetary")
+
+
+def rfm_cut_points(base: DataFrame, accuracy: int = 10000) -> dict[str, list[float]]:
+    """Approximate quintile boundaries of each measure: one aggregate whose
+    twelve numbers are the only values brought to the Spark driver."""
+    row = base.agg(*[F.percentile_approx(c, RFM_QUANTILES, accuracy).alias(c)
+                     for c in ("recency_days", "frequency", "monetary")]).first()
+    return {c: [float(v) for v in (row[c] or [])] for c in ("recency_days", "frequency", "monetary")}
+
+
+def _score(value: str, cuts: list[float], higher_is_better: bool):
+    above = sum((F.coalesce(F.col(value) > F.lit(c), F.lit(False))).cast("int") for c in cuts) \
+        if cuts else F.lit(0)
+    return (F.lit(1) + above) if higher_is_better else (F.lit(len(cuts) + 1) - above)
+
+
+def rfm_scores(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Recency, frequency and monetary scores from 1 (weakest) to 5 per
+    buying customer key, cut at approximate quintiles of all buyers.
+
+    A more recent last order, more distinct orders and more revenue score
+    higher; a value on a boundary takes the lower band, and missing revenue
+    scores 1.  ``rfm_cell`` joins the three scores, e.g. ``545``.
+    """
+    base = rfm_base(open_warehouse(spark, data_dir).sales, as_of)
+    cuts = rfm_cut_points(base)
+    r = _score("recency_days", cuts["recency_days"], higher_is_better=False)
+    f = _score("frequency", cuts["frequency"], higher_is_better=True)
+    m = _score("monetary", cuts["monetary"], higher_is_better=True)
+    return (base.select("*", r.cast("int").alias("r_score"), f.cast("int").alias("f_score"),
+                        m.cast("int").alias("m_score"))
+            .withColumn("rfm_cell", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
+                                             F.col("m_score").cast("string"))))
