@@ -68,6 +68,7 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark, data_root):
     _land(spark, lines, landing, names[:half])
     streams.stream_sales_deliveries(spark, landing, work, files_per_trigger=1)
     _land(spark, lines, landing, names[half:])
+    _land(spark, lines, landing, names[:3])  # the same files land again
     got = sorted((tuple(r) for r in streams.stream_sales_deliveries(spark, landing, work).collect()), key=repr)
     assert got == _expected_ingest(spark, lines)
 
@@ -81,6 +82,7 @@ def test_stream_monthly_sales_resumes(spark, data_root):
     _land(spark, lines, landing, names[:10])
     streams.stream_monthly_sales(spark, landing, work)
     _land(spark, lines, landing, names[10:])
+    _land(spark, lines, landing, names[-5:])  # the same files land again: counted once
     got = sorted((tuple(r) for r in streams.stream_monthly_sales(spark, landing, work).collect()), key=repr)
     want = sorted((tuple(r) for r in streams.monthly_sales(lines).collect()), key=repr)
     assert got == want
