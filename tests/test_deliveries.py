@@ -235,3 +235,37 @@ def test_csv_round_trip_is_exact(spark, data_root, kind):
     loaded = [tuple(r) for r in deliveries.strict_load(
         spark.read.parquet(os.path.join(folder, "inbound_lines.parquet")), kind).collect()]
     assert sorted(loaded, key=repr) == sorted(source, key=repr)
+
+
+def test_product_upsert_latest_delivery_wins(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    got = deliveries.upsert_product_deliveries(spark, data_dir, tempfile.mkdtemp(prefix="tillstar-upsert-"))
+    schema = schemas.PRODUCTS_SCHEMA
+    latest = {}
+    for _line_id, file_name, line_no, _received, line in sorted(
+            _inbound(data_dir), key=lambda r: (r[3], r[1], r[2])):
+        if file_name.startswith("inbound/products_") and line_no != 1:
+            parsed = plain_parse(line, schema)
+            if parsed is not None and parsed[0] is not None:
+                latest[parsed[0]] = parsed
+    assert latest, "the sample deliveries change some products"
+    dim = duck_rows("SELECT * FROM dim_products", data_dir)
+    expected = [tuple(r) for r in dim if r[0] not in latest] + list(latest.values())
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("allowed_days", [14, 60])
+def test_late_lines_match_plain_computation(spark, data_root, allowed_days):
+    data_dir = os.path.join(data_root, "sf0.01")
+    expected = set()
+    for line_id, file_name, line_no, received, line in _inbound(data_dir):
+        if not file_name.startswith("inbound/sales/") or line_no == 1:
+            continue
+        parsed = plain_parse(line, schemas.SALES_SCHEMA)
+        if parsed is None or parsed[3] is None:
+            continue
+        delay = (received.astimezone(dt.timezone.utc).date() - parsed[3]).days
+        if delay > allowed_days:
+            expected.add((line_id, file_name, line_no, parsed[3], delay))
+    got = {tuple(r) for r in deliveries.late_inbound_lines(spark, data_dir, allowed_days).collect()}
+    assert got == expected and expected

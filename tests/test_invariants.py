@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tillstar.plans import behaviour, explore, rankings, trends
+from tillstar.plans import behaviour, explore, rankings, runs, trends
 from conftest import duck_rows
 
 
@@ -44,3 +44,13 @@ def test_ranked_lists_extend_plain_lists(spark, data_root):
     assert [r.rank_product for r in ranked] == list(range(1, len(plain) + 1))
     assert explore.total_sales(spark, data_dir).first()[0] == \
         duck_rows("SELECT sum(sales_amount) FROM fact_sales", data_dir)[0][0]
+
+
+def test_script_runs_count_each_result_set(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    for run, steps in ((runs.exploration_run, runs.EXPLORATION_STEPS),
+                       (runs.advanced_analysis_run, runs.ANALYSIS_STEPS)):
+        counted = {r.result_set: (r.step, r.row_count) for r in run(spark, data_dir).collect()}
+        assert set(counted) == {name for name, _ in steps}
+        for i, (name, query) in enumerate(steps):
+            assert counted[name] == (i + 1, query(spark, data_dir).count())
