@@ -45,6 +45,7 @@ ORDERED = [
     (trends.category_sales_by_year, trends.CATEGORY_SALES_BY_YEAR_SQL),
     (trends.fulfillment_lead_time, trends.FULFILLMENT_LEAD_TIME_SQL),
     (trends.basket_size_by_month, trends.BASKET_SIZE_BY_MONTH_SQL),
+    (trends.monthly_seasonality, trends.MONTHLY_SEASONALITY_SQL),
 ]
 
 

@@ -9,7 +9,7 @@ aggregated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_label, month_start, order_year
@@ -285,3 +285,36 @@ SELECT CAST(date_trunc('month', first_date) AS DATE) AS month_start, count(*) AS
        sum(lines) / count(*) AS avg_lines_per_order, sum(revenue) / count(*) AS avg_order_value
 FROM o GROUP BY 1 ORDER BY 1
 """
+
+
+def monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal profile of revenue by calendar month.
+
+    For each month of the year: the number of years with dated sales in
+    that month, the mean monthly revenue over those years, and the
+    seasonality index, that mean divided by the mean revenue of all months
+    with sales (above 1 means a stronger than average month).  Built on the
+    monthly totals, so the windows see one row per month.
+    """
+    monthly = _monthly(spark, data_dir)
+    by_month = (monthly.groupBy(F.month("month_start").cast("bigint").alias("month_of_year"))
+                .agg(F.count(F.lit(1)).alias("years"), F.avg("total_sales").alias("avg_sales"),
+                     F.sum("total_sales").alias("_sum"), F.count("total_sales").alias("_n")))
+    # Mean of all month rows from the per-month sums: twelve rows at most.
+    overall = F.sum("_sum").over(Window.partitionBy()) / F.sum("_n").over(Window.partitionBy())
+    return (by_month.withColumn("seasonality_index", F.col("avg_sales") / overall)
+            .select("month_of_year",
+                    F.date_format(F.make_date(F.lit(2000), F.col("month_of_year").cast("int"), F.lit(1)), "MMM")
+                    .alias("month_name"),
+                    "years", "avg_sales", "seasonality_index")
+            .orderBy("month_of_year"))
+
+
+MONTHLY_SEASONALITY_SQL = """
+WITH m AS (SELECT date_trunc('month', order_date) AS ms, sum(sales_amount) AS total_sales
+           FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT CAST(month(ms) AS BIGINT) AS month_of_year, strftime(ms, '%b') AS month_name,
+       count(*) AS years, avg(total_sales)::DOUBLE AS avg_sales,
+       avg(total_sales)::DOUBLE / (SELECT avg(total_sales)::DOUBLE FROM m) AS seasonality_index
+FROM m GROUP BY 1, 2 ORDER BY 1
+"""
