@@ -132,8 +132,13 @@ def entity_summary(fact: DataFrame, dim: DataFrame, key: str, dim_columns: list[
     }
     keyed = fact.groupBy(F.col(key).alias("_fk")).agg(
         *[partial[m.kind](F.col(m.column)).alias(f"_p{i}") for i, m in enumerate(measures)])
-    dim_rows = dim.select(F.col(key).alias("_dk"), *[F.col(c) for c in dim_columns])
-    matched = keyed.join(dim_rows, keyed["_fk"] == dim_rows["_dk"], "inner")
+    others = [c for c in dim_columns if c != key]
+    dim_rows = dim.select(F.col(key).alias("_dk"), *[F.col(c) for c in others])
+    # On matched rows the fact key equals the dimension key; taking the key
+    # from the fact side keeps the per-key partitioning, so regrouping by
+    # the entity needs no further shuffle.
+    matched = (keyed.join(dim_rows, keyed["_fk"] == dim_rows["_dk"], "inner")
+               .withColumn(key, F.col("_fk")))
     merge = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max, "distinct": F.max}
     projected = matched.select(*attrs, *[F.col(f"_p{i}") for i in range(len(measures))])
     names = [f.name for f in projected.schema.fields[:len(attrs)]]
