@@ -18,6 +18,7 @@ from tillstar.plans import explore, parts, rankings, reports, segments, trends,
 Step = tuple[str, Callable[[SparkSession, str], DataFrame]]
 
 EXPLORATION_STEPS: list[Step] = [
+    ("table_listing", warehouse.folder_listing),
     ("column_inventory", warehouse.column_inventory),
     ("distinct_countries", explore.distinct_countries),
     ("product_hierarchy", explore.product_hierarchy),

@@ -118,6 +118,18 @@ def table_inventory(spark: SparkSession, data_dir: str,
     return namespace_inventory(spark, namespace)
 
 
+def folder_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse tables of a folder with their row counts, read without
+    touching the catalog: ``table_name, row_count``."""
+    wh = open_warehouse(spark, data_dir)
+    counts = [wh.table(n).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(n).alias("table_name"), "row_count") for n in schemas.WAREHOUSE_TABLES]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: position, declared type, nullability and the
     number of NULL rows, from one aggregate pass over the table."""
