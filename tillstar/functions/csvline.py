@@ -18,7 +18,9 @@ generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +41,25 @@ _INT_TYPES = {
 }
 
 
+_MEMO: dict[tuple, object] = {}
+
+
+def _memo(key: tuple, build: Callable[[], object]):
+    """Reuse built parser expressions within one Spark application.
+
+    The expressions are unresolved and bind to no DataFrame, but building
+    them costs hundreds of calls into the JVM; a new application (a new
+    ``applicationId``) builds them afresh.
+    """
+    session = SparkSession.getActiveSession()
+    if session is None:
+        return build()
+    full_key = (session.sparkContext.applicationId, *key)
+    if full_key not in _MEMO:
+        _MEMO[full_key] = build()
+    return _MEMO[full_key]
+
+
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return, if present."""
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
@@ -57,19 +78,23 @@ def value_col(i: int) -> str:
     return f"_v{i}"
 
 
+def _split_columns(max_fields: int, line: str) -> tuple[Column, Column, Column, list[Column]]:
+    body = strip_cr(F.col(line))
+    shape = (F.when(F.col(line).isNull() | (F.col("_body") == ""), F.lit("blank line"))
+             .when(~F.col("_body").rlike(_LINE), F.lit("unbalanced quotes")))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("_body")), F.lit("," + _FIELD), 1)
+    values = [unquote(F.get(F.col("_raw"), i)).alias(value_col(i)) for i in range(max_fields)]
+    return body, shape, raw, values
+
+
 def split_fields(df: DataFrame, max_fields: int, line: str = "line") -> DataFrame:
     """Add ``_shape`` (blank line or unbalanced quotes, else NULL),
     ``_nf`` (number of fields) and ``_v0 .. _v{max_fields-1}`` (unquoted
     field values) for the text column ``line``."""
-    body = df.withColumn("_body", strip_cr(F.col(line)))
-    shaped = body.withColumn(
-        "_shape",
-        F.when(F.col(line).isNull() | (F.col("_body") == ""), F.lit("blank line"))
-        .when(~F.col("_body").rlike(_LINE), F.lit("unbalanced quotes")))
-    raw = shaped.withColumn(
-        "_raw", F.regexp_extract_all(F.concat(F.lit(","), F.col("_body")), F.lit("," + _FIELD), 1))
-    return raw.select(*df.columns, "_shape", F.size("_raw").alias("_nf"),
-                      *[unquote(F.get(F.col("_raw"), i)).alias(value_col(i)) for i in range(max_fields)])
+    body, shape, raw, values = _memo(("split", max_fields, line),
+                                     lambda: _split_columns(max_fields, line))
+    staged = df.withColumn("_body", body).withColumn("_shape", shape).withColumn("_raw", raw)
+    return staged.select(*df.columns, "_shape", F.size("_raw").alias("_nf"), *values)
 
 
 def _problem(name: str, value: Column, data_type: T.DataType) -> Column:
@@ -88,6 +113,10 @@ def _problem(name: str, value: Column, data_type: T.DataType) -> Column:
 
 def field_reason(schema: T.StructType) -> Column:
     """First rule a split line breaks for ``schema``, NULL when valid."""
+    return _memo(("reason", schema.simpleString()), lambda: _field_reason(schema))
+
+
+def _field_reason(schema: T.StructType) -> Column:
     n = len(schema.fields)
     checks = [_problem(f.name, F.col(value_col(i)), f.dataType) for i, f in enumerate(schema.fields)]
     return (F.when(F.col("_shape").isNotNull(), F.col("_shape"))
@@ -106,4 +135,6 @@ def _cast_value(value: Column, data_type: T.DataType) -> Column:
 
 def typed_values(schema: T.StructType) -> list[Column]:
     """The split field values converted to ``schema``'s types and names."""
-    return [_cast_value(F.col(value_col(i)), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    return _memo(("typed", schema.simpleString()),
+                 lambda: [_cast_value(F.col(value_col(i)), f.dataType).alias(f.name)
+                          for i, f in enumerate(schema.fields)])
