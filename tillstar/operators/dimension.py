@@ -123,9 +123,10 @@ def entity_summary(fact: DataFrame, dim: DataFrame, key: str, dim_columns: list[
     on the map side, distinct counts included), the per-key rows join the
     dimension, and groups merge per-key values; a repeated identical
     dimension row multiplies sums and counts as the literal join would.
-    The lines of keys that match no dimension row, and lines with a NULL
-    key, are found through the (small) set of unmatched keys and aggregated
-    directly, which keeps their distinct counts exact across keys.
+    The lines of keys that match no dimension row (found through the small
+    set of such keys) and the lines with a NULL key (a plain filter) are
+    aggregated directly, which keeps their distinct counts exact across
+    keys.
     """
     partial = {
         "sum": F.sum, "count": F.count, "min": F.min, "max": F.max, "distinct": F.count_distinct,
@@ -145,9 +146,13 @@ def entity_summary(fact: DataFrame, dim: DataFrame, key: str, dim_columns: list[
     matched_groups = projected.groupBy(*names).agg(
         *[merge[m.kind](F.col(f"_p{i}")).alias(m.name) for i, m in enumerate(measures)])
 
-    unmatched_keys = (keyed.select("_fk")
+    # Lines with a NULL key need no join; lines whose key matches no
+    # dimension row are found with a semi-join on the (small) set of such
+    # keys, so no hot key and no NULL key crowds one join partition.
+    unmatched_keys = (keyed.select("_fk").where(F.col("_fk").isNotNull())
                       .join(dim_rows.select("_dk"), F.col("_fk") == F.col("_dk"), "left_anti"))
-    orphan_lines = fact.join(unmatched_keys, fact[key].eqNullSafe(unmatched_keys["_fk"]), "left_semi")
+    orphan_lines = (fact.join(unmatched_keys, fact[key] == unmatched_keys["_fk"], "left_semi")
+                    .unionByName(fact.where(F.col(key).isNull())))
     dim_types = {f.name: f.dataType for f in dim.schema.fields}
     orphan = (orphan_lines.groupBy(F.lit(1).alias("_one")).agg(*[_direct(m) for m in measures])
               .select(*[F.lit(None).cast(dim_types[c]).alias(c) for c in dim_columns],
