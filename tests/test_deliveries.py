@@ -269,3 +269,32 @@ def test_late_lines_match_plain_computation(spark, data_root, allowed_days):
             expected.add((line_id, file_name, line_no, parsed[3], delay))
     got = {tuple(r) for r in deliveries.late_inbound_lines(spark, data_dir, allowed_days).collect()}
     assert got == expected and expected
+
+
+def test_csv_files_round_trip_with_split_files(spark, data_root):
+    """Tables written as CSV files (CRLF ends, a header) and loaded back
+    from disk are unchanged, even when every file is read in many splits."""
+    data_dir = os.path.join(data_root, "odd")
+    root = tempfile.mkdtemp(prefix="tillstar-csv-")
+    expected = {}
+    for kind, (prefix, table) in schemas.DELIVERY_KINDS.items():
+        rows = [tuple(r) for r in duck_rows(f"SELECT * FROM {table}", data_dir)]
+        name = prefix + ("2024-10-01_000.csv" if prefix.endswith("/") else "202410_000.csv")
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="", encoding="utf-8") as out:
+            out.write(",".join(f.name for f in schemas.SCHEMAS[table].fields) + "\r\n")
+            for row in rows:
+                out.write(",".join(_csv_field(v) for v in row) + "\r\n")
+        expected[kind] = (name, rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = deliveries.read_delivery_files(spark, root)
+        for kind, (name, rows) in expected.items():
+            numbers = sorted(r.line_no for r in lines.where(lines.file_name == name).collect())
+            assert numbers == list(range(1, len(rows) + 2))
+            loaded = [tuple(r) for r in deliveries.load_csv_files(spark, root, kind).collect()]
+            assert sorted(loaded, key=repr) == sorted(rows, key=repr)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

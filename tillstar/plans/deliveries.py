@@ -21,7 +21,7 @@ from tillstar import schemas
 from tillstar.functions.dates import utc_date
 from tillstar.session import fresh_dir
 from tillstar.sources.deliveries import (DeliveryRejected, LINEAGE, content_line, line_problems,
-                                         parse_deliveries, valid_rows)
+                                         parse_deliveries, read_delivery_files, valid_rows)
 from tillstar.sources.warehouse import open_warehouse
 
 log = logging.getLogger(__name__)
@@ -51,6 +51,14 @@ def strict_load(lines: DataFrame, kind: str) -> DataFrame:
     return parsed.select(*schemas.SCHEMAS[table].fieldNames())
 
 
+def load_csv_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Strict typed load of the ``kind`` CSV files below ``root`` (for
+    example ``root/inbound/sales/*.csv``), the way a bulk ``COPY`` loads a
+    file: every line is validated first and one bad line raises
+    :class:`DeliveryRejected`; otherwise the typed rows are returned."""
+    return strict_load(read_delivery_files(spark, root), kind)
+
+
 def _load_or_nothing(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     lines = open_warehouse(spark, data_dir).inbound
     try:
