@@ -148,3 +148,36 @@ def test_build_warehouse_all_or_nothing(spark):
                   warehouse.build_warehouse(spark, write_tables(spark, {schemas.INBOUND: good}), ns).collect())
     assert counts == {"dim_customers": 1, "dim_products": 1, "fact_sales": 1}
     assert spark.table(f"{ns}.dim_products").first()["product_number"] == "A,1"
+
+
+def test_stream_from_csv_drops(spark, data_root):
+    """Sales CSV files dropped in two waves are ingested exactly once, with
+    line numbers exact even when a file is read in several splits."""
+    data_dir = os.path.join(data_root, "sf0.01")
+    lines = spark.read.parquet(os.path.join(data_dir, "inbound_lines.parquet"))
+    files: dict[str, list[tuple[int, str]]] = {}
+    for r in lines.where(F.col("file_name").startswith("inbound/sales/")).collect():
+        files.setdefault(r.file_name, []).append((r.line_no, r.line))
+    work = tempfile.mkdtemp(prefix="tillstar-csvstream-")
+    drop = os.path.join(work, "drop")
+    names = sorted(files)
+
+    def land(batch):
+        for name in batch:
+            path = os.path.join(drop, name)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "w", newline="", encoding="utf-8") as out:
+                out.write("\n".join(text for _, text in sorted(files[name])) + "\n")
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        land(names[: len(names) // 2])
+        streams.stream_csv_sales_deliveries(spark, drop, work, files_per_trigger=5)
+        land(names[len(names) // 2:])
+        got = streams.stream_csv_sales_deliveries(spark, drop, work).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = valid_rows(lines.where(F.col("file_name").startswith("inbound/sales/")), "sales") \
+        .select(*ingest.INGESTED_COLUMNS).collect()
+    assert sorted((tuple(r) for r in got), key=repr) == sorted((tuple(r) for r in want), key=repr)

@@ -107,37 +107,50 @@ def _relative_name(path: Column, root: str) -> Column:
     return F.when(at > 0, path.substr(at + len(base), F.length(path))).otherwise(path)
 
 
-def read_delivery_files(spark: SparkSession, root: str) -> DataFrame:
-    """Delivered CSV files under ``root`` as delivery-line rows.
-
-    Returns ``line_id, file_name, line_no, received_at, line`` like the
-    delivered-lines table: ``file_name`` is the path below ``root`` (for
-    example ``inbound/sales/2024-10-07_000.csv``), ``received_at`` the
-    file's modification time and ``line`` the text without its newline
-    (a CR before it is kept).
-
-    Files are read as text in splits of any size, so a large file is read
-    by many tasks.  Line numbers are exact nonetheless: each split counts
-    its lines, a prefix sum over the splits of each file (a handful of rows
-    per file) gives every split its first line number, and a line's number
-    is that plus its position in the split.
+def text_with_origin(text: DataFrame) -> DataFrame:
+    """Lines of a text file source (batch or streaming) with their origin:
+    ``line, _path, _block, received_at`` (the file's modification time)."""
+    return text.select(F.col("value").alias("line"),
+                       F.col("_metadata.file_path").alias("_path"),
+                       F.col("_metadata.file_block_start").alias("_block"),
+                       F.col("_metadata.file_modification_time").alias("received_at"))
+
+
+def number_lines(text: DataFrame, root: str) -> DataFrame:
+    """Delivery-line rows ``line_id, file_name, line_no, received_at, line``
+    from :func:`text_with_origin` rows of whole files below ``root``.
+
+    Each split of a file counts its lines, a prefix sum over the splits of
+    each file (a handful of rows per file) gives every split its first line
+    number, and a line's number is that plus its position in the split, so
+    a large file can be read by many tasks.  ``line_id`` is unique within
+    one read.
     """
-    text = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
-            .select(F.col("value").alias("line"),
-                    F.col("_metadata.file_path").alias("_path"),
-                    F.col("_metadata.file_block_start").alias("_block"),
-                    F.col("_metadata.file_modification_time").alias("received_at"),
-                    F.monotonically_increasing_id().alias("line_id")))
-    blocks = (text.groupBy("_path", "_block")
+    lines = text.withColumn("line_id", F.monotonically_increasing_id())
+    blocks = (lines.groupBy("_path", "_block")
               .agg(F.count(F.lit(1)).alias("_lines"), F.min("line_id").alias("_first_id")))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
     line_no = (F.col("_before") + F.col("line_id") - F.col("_first_id") + 1).cast("int")
-    return (text.join(blocks.select("_path", "_block", "_before", "_first_id"), ["_path", "_block"])
+    return (lines.join(blocks.select("_path", "_block", "_before", "_first_id"), ["_path", "_block"])
             .select("line_id", _relative_name(F.col("_path"), root).alias("file_name"),
                     line_no.alias("line_no"), "received_at", "line"))
 
 
+def read_delivery_files(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered CSV files under ``root`` as delivery-line rows.
+
+    Returns ``line_id, file_name, line_no, received_at, line`` like the
+    delivered-lines table: ``file_name`` is the path below ``root`` (for
+    example ``inbound/sales/2024-10-07_000.csv``), ``received_at`` the
+    file's modification time and ``line`` the text without its newline (a
+    CR before it is kept).  Files are read as text in splits of any size;
+    see :func:`number_lines` for the exact line numbers.
+    """
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
+    return number_lines(text_with_origin(text), root)
+
+
 def content_line(line: Column) -> Column:
     """A line's text for content comparison: one trailing CR dropped."""
     return strip_cr(line)
