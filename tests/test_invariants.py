@@ -54,3 +54,12 @@ def test_script_runs_count_each_result_set(spark, data_root):
         assert set(counted) == {name for name, _ in steps}
         for i, (name, query) in enumerate(steps):
             assert counted[name] == (i + 1, query(spark, data_dir).count())
+
+
+def test_script_run_keeps_results(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "analysis")
+    counts = {r.result_set: r.row_count for r in runs.advanced_analysis_run(spark, data_dir, out).collect()}
+    for name, query in runs.ANALYSIS_STEPS:
+        stored = spark.read.parquet(os.path.join(out, name))
+        assert stored.count() == counts[name] == query(spark, data_dir).count()

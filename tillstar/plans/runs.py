@@ -3,11 +3,13 @@
 Each run evaluates every result set of its script over the warehouse and
 returns one row per result set: its position in the script, its name and
 its number of rows.  The counts are unioned lazily, so the whole run is
-one Spark job graph whose stages Spark schedules together.
+one Spark job graph whose stages Spark schedules together; given an output
+folder, the run also keeps every result set as Parquet.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,25 +61,40 @@ ANALYSIS_STEPS: list[Step] = [
 ]
 
 
-def run_steps(spark: SparkSession, data_dir: str, steps: list[Step]) -> DataFrame:
-    """``step, result_set, row_count`` for every step, as one lazy union."""
-    counted = [fn(spark, data_dir).agg(F.count(F.lit(1)).alias("row_count"))
+def run_steps(spark: SparkSession, data_dir: str, steps: list[Step],
+              out_dir: str | None = None) -> DataFrame:
+    """``step, result_set, row_count`` for every step.
+
+    Without ``out_dir`` the counts are one lazy union.  With ``out_dir`` (a
+    folder that must not exist yet) each result set is first stored as
+    Parquet in ``out_dir/<result_set>`` and the counts are read back from
+    the stored results.
+    """
+    results = []
+    for name, fn in steps:
+        df = fn(spark, data_dir)
+        if out_dir is not None:
+            path = os.path.join(out_dir, name)
+            df.write.mode("errorifexists").parquet(path)
+            df = spark.read.parquet(path)
+        results.append((name, df))
+    counted = [df.agg(F.count(F.lit(1)).alias("row_count"))
                .select(F.lit(i + 1).cast("bigint").alias("step"), F.lit(name).alias("result_set"),
                        "row_count")
-               for i, (name, fn) in enumerate(steps)]
+               for i, (name, df) in enumerate(results)]
     out = counted[0]
     for c in counted[1:]:
         out = out.unionByName(c)
     return out
 
 
-def exploration_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exploration script end to end: catalog profile, dimension and
-    date exploration, measures, magnitude and rankings."""
-    return run_steps(spark, data_dir, EXPLORATION_STEPS)
+def exploration_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The exploration script end to end: table listing, column profile,
+    dimension and date exploration, measures, magnitude and rankings."""
+    return run_steps(spark, data_dir, EXPLORATION_STEPS, out_dir)
 
 
-def advanced_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def advanced_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The analysis script end to end: trends, running totals, yearly
     performance, part-to-whole, segmentation and both reports."""
-    return run_steps(spark, data_dir, ANALYSIS_STEPS)
+    return run_steps(spark, data_dir, ANALYSIS_STEPS, out_dir)
