@@ -65,3 +65,24 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_hot_and_repeated_keys(spark, skew_dir, query, sql):
     assert_same_rows(query(spark, skew_dir), sql, skew_dir)
+
+
+def test_null_values_in_distinct_columns(spark):
+    # Invented rows: lines without an order number or product key still add
+    # revenue, but not to the distinct counts.
+    customers = [(1, 11, "C1", "A", "B", "Spain", "Single", "Male", dt.date(1990, 1, 1), None),
+                 (2, 12, "C2", "C", "D", "France", "Single", "Male", dt.date(1980, 5, 5), None)]
+    products = [(7, 70, "P7", "Name7", "C", "Bikes", "Road", "Yes", 100, "Road", None)]
+    sales = [("SO1", 7, 1, dt.date(2023, 1, 5), None, None, 10, 1, 10),
+             (None, 7, 1, dt.date(2023, 2, 5), None, None, 20, 1, 20),
+             ("SO2", None, 1, dt.date(2023, 3, 5), None, None, 30, 1, 30),
+             (None, None, 2, dt.date(2023, 4, 5), None, None, 40, 1, 40),
+             ("SO3", 7, None, dt.date(2023, 5, 5), None, None, 50, 1, 50),
+             (None, 7, 9, dt.date(2023, 6, 5), None, None, 60, 1, 60)]
+    folder = write_tables(spark, {schemas.CUSTOMERS: customers, schemas.PRODUCTS: products,
+                                  schemas.SALES: sales})
+    for query, sql in [(reports.report_customers, reports.REPORT_CUSTOMERS_SQL),
+                       (reports.report_customers_corrected, reports.REPORT_CUSTOMERS_CORRECTED_SQL),
+                       (reports.report_products, reports.REPORT_PRODUCTS_SQL),
+                       (reports.report_products_corrected, reports.REPORT_PRODUCTS_CORRECTED_SQL)]:
+        assert_same_rows(query(spark, folder), sql, folder)
