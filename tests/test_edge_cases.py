@@ -121,6 +121,11 @@ def test_empty_tables_give_one_row(spark):
     assert tuple(explore.order_counts(spark, empty).first()) == (0, 0)
     assert tuple(explore.order_date_range(spark, empty).first()) == (None, None, None)
     assert reports.report_customers(spark, empty, AS_OF).count() == 0
+    metrics = dict(tuple(r) for r in explore.key_metrics(spark, empty).collect())
+    assert metrics == {"Total Sales": None, "Total Quantity": None, "Average Selling Price": None,
+                       "Total Number of Orders": 0.0, "Unique Number of Orders": 0.0,
+                       "Total Products": 0.0, "Total Number of Customers": 0.0,
+                       "Total Number of Customers who placed orders": 0.0}
 
 
 def test_magnitude_labels(spark, edge_dir):

@@ -167,14 +167,23 @@ _METRIC_LABELS = [
 def _key_metrics(spark: SparkSession, data_dir: str, corrected: bool) -> DataFrame:
     wh = open_warehouse(spark, data_dir)
     name_col = "measure_name" if corrected else "measuure_name"
-    # One aggregate per table (the fact is scanned once), then stacked.
-    fact = wh.sales.agg(
-        F.sum("sales_amount").cast("double").alias("m0"),
-        F.sum("quantity").cast("double").alias("m1"),
-        F.avg("price" if corrected else "quantity").cast("double").alias("m2"),
-        F.count("order_number").cast("double").alias("m3"),
-        F.count_distinct("order_number").cast("double").alias("m4"),
-        F.count_distinct("customer_key").cast("double").alias("m7"))
+    mean_of = "price" if corrected else "quantity"
+    # The fact measures roll up from one row per order number (the count of
+    # non-NULL order numbers there is the distinct order count), and the
+    # distinct customer keys come from their own distinct pass; each step
+    # groups or merges partial rows, with no per-line copies.
+    by_order = wh.sales.groupBy("order_number").agg(
+        F.sum("sales_amount").alias("s"), F.sum("quantity").alias("q"),
+        F.sum(mean_of).alias("a_sum"), F.count(mean_of).alias("a_n"),
+        F.count("order_number").alias("lines"))
+    fact = by_order.agg(
+        F.sum("s").cast("double").alias("m0"),
+        F.sum("q").cast("double").alias("m1"),
+        F.when(F.sum("a_n") > 0, F.sum("a_sum") / F.sum("a_n")).cast("double").alias("m2"),
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("double").alias("m3"),
+        F.count("order_number").cast("double").alias("m4"))
+    buyers = (wh.sales.select("customer_key").where(F.col("customer_key").isNotNull()).distinct()
+              .agg(F.count(F.lit(1)).cast("double").alias("m7")))
     prods = wh.products.agg(F.count_distinct("product_key").cast("double").alias("m5"))
     custs = wh.customers.agg(F.count_distinct("customer_id").cast("double").alias("m6"))
 
@@ -182,7 +191,8 @@ def _key_metrics(spark: SparkSession, data_dir: str, corrected: bool) -> DataFra
         pairs = ", ".join(f"'{_METRIC_LABELS[i]}', m{i}" for i in idx)
         return df.selectExpr(f"stack({len(idx)}, {pairs}) AS ({name_col}, measure_value)")
 
-    return (stacked(fact, [0, 1, 2, 3, 4, 7])
+    return (stacked(fact, [0, 1, 2, 3, 4])
+            .unionByName(stacked(buyers, [7]))
             .unionByName(stacked(prods, [5]))
             .unionByName(stacked(custs, [6])))
 
