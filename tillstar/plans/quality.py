@@ -42,15 +42,22 @@ def sales_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                 & F.col("price").isNotNull()
                 & (F.col("sales_amount").cast("bigint")
                    != F.col("quantity").cast("bigint") * F.col("price").cast("bigint")))
-    base = sales.agg(
-        F.count(F.lit(1)).alias("total_lines"),
-        F.count_if(F.col("order_date").isNull()).alias("undated_lines"),
-        F.count_if(F.col("sales_amount").isNull()).alias("null_amount_lines"),
-        F.count_if(F.col("customer_key").isNull()).alias("null_customer_lines"),
-        F.count_if(F.col("product_key").isNull()).alias("null_product_lines"),
-        F.count_if(mismatch).alias("amount_mismatch_lines"))
-    distinct_rows = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("_n")) \
-        .agg(F.count(F.lit(1)).alias("_distinct"))
+    # One grouping by the full row gives the repeated lines (rows minus
+    # distinct rows) and, weighted by each distinct row's copies, every
+    # other line count, so the fact is scanned once for all of them.
+    rows = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+    def lines_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0))
+
+    base = rows.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("total_lines"),
+        lines_where(F.col("order_date").isNull()).alias("undated_lines"),
+        lines_where(F.col("sales_amount").isNull()).alias("null_amount_lines"),
+        lines_where(F.col("customer_key").isNull()).alias("null_customer_lines"),
+        lines_where(F.col("product_key").isNull()).alias("null_product_lines"),
+        lines_where(mismatch).alias("amount_mismatch_lines"),
+        F.count(F.lit(1)).alias("_distinct"))
     unmatched_c = _orphans(sales, wh.customers, "customer_key") \
         .agg(F.coalesce(F.sum("line_count"), F.lit(0)).alias("unmatched_customer_lines"))
     unmatched_p = _orphans(sales, wh.products, "product_key") \
@@ -61,8 +68,7 @@ def sales_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         return df.selectExpr(f"stack({len(names)}, {body}) AS (metric, value)")
 
     stacked = (pairs(base, ["total_lines", "undated_lines", "null_amount_lines", "null_customer_lines",
-                            "null_product_lines", "amount_mismatch_lines"])
-               .unionByName(pairs(distinct_rows, ["_distinct"]))
+                            "null_product_lines", "amount_mismatch_lines", "_distinct"])
                .unionByName(pairs(unmatched_c, ["unmatched_customer_lines"]))
                .unionByName(pairs(unmatched_p, ["unmatched_product_lines"])))
     wide = stacked.agg(*[F.max(F.when(F.col("metric") == n, F.col("value"))).alias(n)
