@@ -298,3 +298,25 @@ def test_csv_files_round_trip_with_split_files(spark, data_root):
             assert sorted(loaded, key=repr) == sorted(rows, key=repr)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_resent_files_compare_line_sequences(spark):
+    # Invented files: B repeats A's data lines under other line numbers (a
+    # gap at line 3), C differs in one line, D repeats A with CRLF ends.
+    stamp = dt.datetime(2024, 10, 1, 8, 0)
+    rows = []
+    for i, (name, no, text, day) in enumerate([
+            ("inbound/sales/a.csv", 1, "h", 1), ("inbound/sales/a.csv", 2, "x", 1),
+            ("inbound/sales/a.csv", 3, "y", 1), ("inbound/sales/a.csv", 4, "z", 1),
+            ("inbound/sales/b.csv", 1, "H", 2), ("inbound/sales/b.csv", 2, "x", 2),
+            ("inbound/sales/b.csv", 4, "y", 2), ("inbound/sales/b.csv", 5, "z", 2),
+            ("inbound/sales/c.csv", 1, "h", 3), ("inbound/sales/c.csv", 2, "x", 3),
+            ("inbound/sales/c.csv", 3, "y", 3), ("inbound/sales/c.csv", 4, "q", 3),
+            ("inbound/sales/d.csv", 1, "h", 4), ("inbound/sales/d.csv", 2, "x\r", 4),
+            ("inbound/sales/d.csv", 3, "y\r", 4), ("inbound/sales/d.csv", 4, "z\r", 4)]):
+        rows.append((i, name, no, stamp + dt.timedelta(days=day), text))
+    folder = write_tables(spark, {schemas.INBOUND: rows})
+    got = sorted(tuple(r) for r in deliveries.redelivered_files(spark, folder).collect())
+    assert got == [("inbound/sales/b.csv", "inbound/sales/a.csv", 3),
+                   ("inbound/sales/d.csv", "inbound/sales/a.csv", 3)]
+    assert_same_rows(deliveries.redelivered_files(spark, folder), deliveries.REDELIVERED_FILES_SQL, folder)

@@ -14,7 +14,7 @@ import logging
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar import schemas
@@ -107,20 +107,40 @@ def late_inbound_lines(spark: SparkSession, data_dir: str, allowed_days: int = 1
     return late_lines(open_warehouse(spark, data_dir).inbound, allowed_days)
 
 
+def line_positions(data: DataFrame) -> DataFrame:
+    """Add ``pos``, each data line's position (1, 2, ...) in its file's
+    sequence of lines ordered by line number.
+
+    Files whose lines are numbered consecutively (the normal case) get
+    positions by arithmetic from the file's first number, which needs only
+    a per-file count; only files with gaps or repeated numbers are ranked
+    with a window over the file (ties by line id).
+    """
+    stats = data.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_lo"),
+                                          F.max("line_no").alias("_hi"))
+    tagged = data.join(stats, "file_name")
+    consecutive = F.col("_hi") - F.col("_lo") + 1 == F.col("_n")
+    regular = tagged.where(consecutive).withColumn("pos", F.col("line_no") - F.col("_lo") + 1)
+    ranked = tagged.where(~consecutive).withColumn(
+        "pos", F.row_number().over(Window.partitionBy("file_name").orderBy("line_no", "line_id")))
+    return regular.unionByName(ranked).drop("_n", "_lo", "_hi")
+
+
 def resent_files(lines: DataFrame) -> DataFrame:
     """Files whose data lines repeat an earlier file's data lines exactly.
 
-    A file's content is its lines from line 2 on, each without one trailing
-    CR, at their line numbers.  Each file gets an order-independent 128-bit
-    fingerprint (two sums of 64-bit hashes of (line number, text)), so no
-    file is ever gathered in one place; files sharing a fingerprint point
-    to the earliest of them (by arrival, then name), and every such pair is
-    then confirmed line by line with a join on (file, line number).
+    A file's content is the sequence of its lines from line 2 on, in line
+    number order, each without one trailing CR.  Each file gets an
+    order-independent 128-bit fingerprint (two sums of 64-bit hashes of
+    (position, text)), so no file is ever gathered in one place; files
+    sharing a fingerprint point to the earliest of them (by arrival, then
+    name), and every such pair is then confirmed line by line with a join
+    on (file, position).
     """
-    data = (lines.where(F.col("line_no") != 1)
-            .select("file_name", "line_no", content_line(F.col("line")).alias("text")))
-    h1 = F.xxhash64(F.col("line_no"), F.col("text")).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.col("text"), F.col("line_no"), F.lit("second")).cast("decimal(38,0)")
+    data = line_positions(lines.where(F.col("line_no") != 1)
+                          .select("file_name", "line_no", "line_id", content_line(F.col("line")).alias("text")))
+    h1 = F.xxhash64(F.col("pos"), F.col("text")).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.col("text"), F.col("pos"), F.lit("second")).cast("decimal(38,0)")
     prints = data.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines"),
                                            F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"))
     files = (lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
@@ -137,13 +157,13 @@ def resent_files(lines: DataFrame) -> DataFrame:
                   .where(F.col("file_name") != F.col("original_file"))
                   .select("file_name", "original_file", "data_lines"))
     # Line-by-line confirmation: lines of each candidate against the lines
-    # of its original at the same line number.  Only lines of candidate
-    # files and of their originals take part.
+    # of its original at the same position.  Only lines of candidate files
+    # and of their originals take part.
     cand_lines = data.join(candidates.select("file_name", "original_file"), "file_name")
     originals = candidates.select(F.col("original_file").alias("file_name")).distinct()
     orig_lines = data.join(originals, "file_name", "left_semi").select(
-        F.col("file_name").alias("original_file"), "line_no", F.col("text").alias("_orig_text"))
-    agreeing = (cand_lines.join(orig_lines, ["original_file", "line_no"])
+        F.col("file_name").alias("original_file"), "pos", F.col("text").alias("_orig_text"))
+    agreeing = (cand_lines.join(orig_lines, ["original_file", "pos"])
                 .where(F.col("text") == F.col("_orig_text"))
                 .groupBy("file_name").agg(F.count(F.lit(1)).alias("_agree")))
     return (candidates.join(agreeing, "file_name", "left")
@@ -160,9 +180,8 @@ REDELIVERED_FILES_SQL = r"""
 WITH c AS (
   SELECT file_name, min(received_at) AS received_at,
          count(*) FILTER (WHERE line_no <> 1) AS data_lines,
-         list(CASE WHEN line_no <> 1 THEN line_no::VARCHAR || ':' ||
-                   CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END END
-              ORDER BY line_no) FILTER (WHERE line_no <> 1) AS content
+         list(CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END
+              ORDER BY line_no, line_id) FILTER (WHERE line_no <> 1) AS content
   FROM inbound_lines GROUP BY file_name),
 k AS (SELECT file_name, received_at, data_lines, coalesce(content, []) AS content FROM c),
 o AS (SELECT content, arg_min(file_name, (received_at, file_name)) AS original_file FROM k GROUP BY content)
