@@ -19,6 +19,10 @@ that key exactly as it would multiply the lines.  Fact keys that match no
 dimension row (and NULL keys) keep NULL dimension columns and so merge into
 one NULL group.  Distinct counts of the fact key itself are exact as well,
 since per-key rows carry the key.
+
+:func:`entity_summary` serves the per-entity reports, whose groups hold a
+single key each, and also keeps distinct counts of other fact columns
+exact, including for the group of unmatched lines.
 """
 
 from __future__ import annotations

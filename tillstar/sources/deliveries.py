@@ -7,7 +7,9 @@ every file is a header and is skipped whatever its text.
 
 :func:`parse_deliveries` turns the data lines of one kind into typed
 warehouse rows plus a ``reason`` column (NULL when the line is valid);
-:func:`line_problems` checks all kinds in a single pass.
+:func:`line_problems` checks all kinds.  :func:`read_delivery_files` reads
+CSV files from disk into the same line rows, with exact line numbers even
+when a file is read in many splits.
 """
 
 from __future__ import annotations
