@@ -174,10 +174,14 @@ def test_stream_from_csv_drops(spark, data_root):
     try:
         land(names[: len(names) // 2])
         streams.stream_csv_sales_deliveries(spark, drop, work, files_per_trigger=5)
+        streams.stream_csv_monthly_sales(spark, drop, os.path.join(work, "months"), files_per_trigger=5)
         land(names[len(names) // 2:])
         got = streams.stream_csv_sales_deliveries(spark, drop, work).collect()
+        months = streams.stream_csv_monthly_sales(spark, drop, os.path.join(work, "months")).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-    want = valid_rows(lines.where(F.col("file_name").startswith("inbound/sales/")), "sales") \
-        .select(*ingest.INGESTED_COLUMNS).collect()
+    sales_lines = lines.where(F.col("file_name").startswith("inbound/sales/"))
+    want = valid_rows(sales_lines, "sales").select(*ingest.INGESTED_COLUMNS).collect()
     assert sorted((tuple(r) for r in got), key=repr) == sorted((tuple(r) for r in want), key=repr)
+    want_months = streams.monthly_sales(sales_lines).collect()
+    assert sorted((tuple(r) for r in months), key=repr) == sorted((tuple(r) for r in want_months), key=repr)
