@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int32).max
 # Words kept between batches before the store is emptied.
-WORD_STORE_SIZE = 800_000
+WORD_STORE_SIZE = 300_000
 # Words longer than this merge all places of their best pair in one round.
 LONG_WORD = 32
 
@@ -226,7 +226,7 @@ def _runs(text: str) -> list[str]:
     return words + [SPACE * (spaces - 1)] if spaces else words
 
 
-def _slices(texts: list, limit: int = 4_000_000) -> Iterator[list]:
+def _slices(texts: list, limit: int = 2_000_000) -> Iterator[list]:
     """Consecutive texts of about ``limit`` characters together."""
     part, size = [], 0
     for t in texts:
