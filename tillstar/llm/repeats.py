@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
@@ -195,6 +196,24 @@ def _bucketed(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
     yield from zip(bucket[starts].tolist(), *columns)
 
 
+def _short(anchors: np.ndarray, buckets: int) -> np.ndarray:
+    """What tells a bucket's anchors apart, as five bytes each.  Two anchors
+    taken for one only cause a comparison of passages that differ."""
+    return (anchors // buckets).astype("<i8").view(np.uint8).reshape(-1, 8)[:, :5]
+
+
+def _name(anchors: np.ndarray, buckets: int) -> np.ndarray:
+    """The five bytes and the bucket of each anchor as one number."""
+    return (anchors // buckets & (1 << 40) - 1) * buckets + anchors % buckets
+
+
+def _unpack_short(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    raw, row = _unpack(column, np.uint8)
+    whole = np.zeros((len(raw) // 5, 8), np.uint8)
+    whole[:, :5] = raw.reshape(-1, 5)
+    return whole.view("<i8").ravel(), row[::5]
+
+
 def _unpack(column: pa.ChunkedArray, kind=np.int64) -> tuple[np.ndarray, np.ndarray]:
     """All packed values of a binary column, and the row of each."""
     parts = [np.frombuffer(v.as_buffer(), kind) for v in column]
@@ -247,12 +266,12 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
         found = found[starts]
         block = table["block"][0].as_py()
         rows = [(b, block, a.tobytes(), t.tobytes())
-                for b, a, t in _bucketed(found % buckets, found, twice)]
+                for b, a, t in _bucketed(found % buckets, _short(found, buckets), twice)]
         return _table(rows, ANCHORS)
 
     def shared(table: pa.Table) -> pa.Table:
         """The bucket's anchors that occur in two documents, by block."""
-        found, row = _unpack(table["anchors"])
+        found, row = _unpack_short(table["anchors"])
         twice, _ = _unpack(table["twice"], np.bool_)
         order = np.argsort(found, kind="stable")
         ordered = found[order]
@@ -261,20 +280,24 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
         common[order] = np.append(False, equal) | np.append(equal, False)
         common |= twice
         block = table["block"].to_numpy()[row[common]]
-        return _table([(b, a.tobytes()) for b, a in _bucketed(block, found[common])], SHARED)
+        bucket = table["bucket"][0].as_py()
+        return _table([(b, bucket, a.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes())
+                       for b, a in _bucketed(block, found[common])], SHARED)
 
     def passages(left: pa.Table, right: pa.Table) -> pa.Table:
         """The block's distinct passages at shared anchors, with the smallest
         and largest id that has each."""
         if not (len(left) and len(right)):
             return _table([], PASSAGES)
-        wanted = np.sort(_unpack(right["anchors"])[0])
+        short, row = _unpack_short(right["anchors"])
+        wanted = np.sort(short * buckets + right["bucket"].to_numpy()[row])
         seen: dict[int, int] = {}
         low, high, prints, anchor, texts, salts = [], [], [], [], [], []
         for i, text, salt in _rows(left):
             p = Passages(text, salt, width)
-            at = np.minimum(np.searchsorted(wanted, p.anchor), len(wanted) - 1)
-            hits = np.flatnonzero(wanted[at] == p.anchor)
+            name = _name(p.anchor, buckets)
+            at = np.minimum(np.searchsorted(wanted, name), len(wanted) - 1)
+            hits = np.flatnonzero(wanted[at] == name)
             for k, start, end, key in zip(hits.tolist(), p.first[hits].tolist(),
                                           p.last[hits].tolist(), p.print[hits].tolist()):
                 known = seen.setdefault(key, len(seen))
@@ -294,18 +317,21 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
         for b, index, lo, hi, pr, sa in _bucketed(numbers[0] % buckets, np.arange(len(low)),
                                                   *numbers[1:], salt):
             own = [texts[k] for k in index.tolist()]
-            sizes = np.array([len(t) for t in own], np.int64)
-            rows.append((b, block, b"".join(own), *(x.tobytes() for x in (sizes, lo, hi, pr, sa))))
+            sizes = np.array([len(t) for t in own], np.uint16)
+            rows.append((b, block, zstandard.compress(b"".join(own), 1),
+                         *(x.tobytes() for x in (sizes, lo, hi - lo, pr, sa))))
         return _table(rows, PASSAGES)
 
     def sort_passages(table: pa.Table) -> pa.Table:
         """For each passage of the bucket, the smallest and largest id that
         has each of its windows; windows that no other document has are left
         out.  They go back to the blocks that have the passage."""
-        sizes, row = _unpack(table["sizes"])
-        low, high, prints = (_unpack(table[c])[0] for c in ("low", "high", "prints"))
+        sizes, row = _unpack(table["sizes"], np.uint16)
+        sizes = sizes.astype(np.int64)
+        low, more, prints = (_unpack(table[c])[0] for c in ("low", "more", "prints"))
+        high = low + more
         salts = _unpack(table["salts"], np.uint64)[0]
-        text = np.frombuffer(b"".join(table["texts"].to_pylist()), np.uint8)
+        text = np.frombuffer(b"".join(map(zstandard.decompress, table["texts"].to_pylist())), np.uint8)
         ends = np.cumsum(sizes)
         distinct, which, number = np.unique(prints, return_index=True, return_inverse=True)
         least, most = np.full(len(distinct), NOBODY), np.full(len(distinct), -NOBODY)
@@ -399,8 +425,8 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
 
 
 ANCHORS = "bucket long, block int, anchors binary, twice binary"
-SHARED = "block int, anchors binary"
-PASSAGES = ("bucket long, block int, texts binary, sizes binary, low binary, high binary, "
+SHARED = "block int, bucket long, anchors binary"
+PASSAGES = ("bucket long, block int, texts binary, sizes binary, low binary, more binary, "
             "prints binary, salts binary")
 MATCHES = "block int, matches binary"
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
