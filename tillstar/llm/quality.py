@@ -20,7 +20,11 @@ from tillstar.llm.components import written
 ORDER = 4
 BITS = 16  # of each character in an n-gram's number
 BLOCK_BYTES = 16 << 20
-# A document is kept between these quantiles of its language's trusted documents.
+# One in so many trusted documents sets the range instead of teaching the model,
+# which knows its own texts too well.
+MEASURING = 5
+# A document is kept between two quantiles of its language: the lower of all
+# trusted documents, the upper of the measuring ones.
 RANGE = (0.01, 0.99)
 NO_LANGUAGE = "unknown"
 
@@ -82,7 +86,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``documents`` has ``doc_id``, ``text`` and ``lang``; texts that ``labels``
     gives ``quality`` 1 are trusted.  Null and empty texts have no perplexity
-    and aren't kept.  A language without trusted documents keeps all others.
+    and aren't kept.  A language without measuring documents keeps all others.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES) + 1
@@ -90,6 +94,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                              F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), block).repartition("block")
     trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    measures = F.pmod(F.xxhash64("doc_id", F.lit("measures")), F.lit(MEASURING)) == 0
 
     def count(left: pa.Table, right: pa.Table) -> pa.Table:
         """The block's n-grams, with their counts in its trusted texts."""
@@ -103,9 +108,9 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
                          "gram": np.concatenate([grams, more]),
                          "n": np.concatenate([counts, np.zeros(len(more), np.int64)])})
 
-    held = texts.groupBy("block").cogroup(trusted.select("doc_id", block).groupBy("block")).applyInArrow(
-        count, "block int, gram long, n long")
-    every = held.groupBy("gram").agg(F.sum("n").alias("n"))
+    held = written(texts.groupBy("block").cogroup(trusted.where(~measures).select("doc_id", block).groupBy("block")).applyInArrow(
+        count, "block int, gram long, n long"), "ngrams")
+    every = written(held.groupBy("gram").agg(F.sum("n").alias("n")), "ngrams")
     chances = gram_chances(every.where("n > 0"), every.select("gram"))
     answers = held.select("block", "gram").join(chances, "gram")
 
@@ -123,8 +128,9 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     scores = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, lang string, perplexity double")
     scores = written(scores, "perplexity")
-    limits = scores.join(trusted, "doc_id").groupBy("lang").agg(
-        F.percentile_approx("perplexity", list(RANGE), 10_000).alias("range"))
+    limits = scores.join(trusted.withColumn("measures", measures), "doc_id").groupBy("lang").agg(
+        F.percentile_approx("perplexity", RANGE[0], 10_000).alias("low"),
+        F.percentile_approx(F.when(F.col("measures"), F.col("perplexity")), RANGE[1], 10_000).alias("high"))
     kept = F.col("perplexity").isNotNull() & F.coalesce(
-        F.col("perplexity").between(F.col("range")[0], F.col("range")[1]), F.lit(True))
+        F.col("perplexity").between(F.col("low"), F.col("high")), F.lit(True))
     return scores.join(limits, "lang", "left").select("doc_id", "lang", "perplexity", kept.alias("kept"))

@@ -27,8 +27,8 @@ LABELLED_DOCUMENTS = 20_000
 # At most so many stems are looked at for the lexicon.
 STEMS = 50_000
 STEM_SIZES = range(3, 11)
-# How unlikely chance must make a stem's toxic documents: about one in e**12.
-EVIDENCE = 12.0
+# How unlikely chance must make a stem's toxic documents: about one in e**16.
+EVIDENCE = 16.0
 
 # Function words of the four languages that the clause grammar reads.
 TARGETS = "you your youre he she they them du ihr euch dich er sie ihn tu toi vous il elle ils eux tú usted ellos ella"
