@@ -161,7 +161,8 @@ def test_strict_load_accepts_clean_files(spark):
 def test_strict_load_rejects_any_bad_line(spark):
     bad = CLEAN_LINES + [(9, "inbound/sales/2024-10-01_000.csv", 4, "SO3,10,20,2024-11-31,,,1,1,1")]
     folder = _lines_table(spark, bad)
-    assert deliveries.load_sales_csv(spark, folder).count() == 0
+    with pytest.raises(DeliveryRejected):
+        deliveries.load_sales_csv(spark, folder)
     lines = spark.read.parquet(os.path.join(folder, "inbound_lines.parquet"))
     with pytest.raises(DeliveryRejected):
         deliveries.strict_load(lines, "sales")
@@ -320,3 +321,21 @@ def test_resent_files_compare_line_sequences(spark):
     assert got == [("inbound/sales/b.csv", "inbound/sales/a.csv", 3),
                    ("inbound/sales/d.csv", "inbound/sales/a.csv", 3)]
     assert_same_rows(deliveries.redelivered_files(spark, folder), deliveries.REDELIVERED_FILES_SQL, folder)
+
+
+def test_very_long_lines_are_invalid_not_fatal(spark):
+    # Invented lines with one huge quoted field and with very many commas.
+    long = [(1, "inbound/sales/a.csv", 2, 'SO1,1,1,2024-01-01,,,1,1,"' + 'x""' * 70_000 + '"'),
+            (2, "inbound/sales/a.csv", 3, "," * 50_000)]
+    found = deliveries.validate_inbound_lines(spark, _lines_table(spark, long)).collect()
+    assert {r.line_id for r in found} == {1, 2}
+
+
+def test_resent_file_is_found_whatever_its_line_numbers(spark):
+    # Invented lines; the first file repeats a number and leaves one out.
+    rows = [(i + 10 * k, name, n, f"SO{i}") for k, (name, numbers) in enumerate(
+        [("inbound/sales/a.csv", (2, 2, 4)), ("inbound/sales/b.csv", (2, 3, 4)), ("inbound/sales/c.csv", (2, 70000, 140000))])
+        for i, n in enumerate(numbers)]
+    found = deliveries.redelivered_files(spark, _lines_table(spark, rows)).collect()
+    assert sorted(r.file_name for r in found) == ["inbound/sales/b.csv", "inbound/sales/c.csv"]
+    assert {r.original_file for r in found} == {"inbound/sales/a.csv"}

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillstar import schemas
+from tillstar.functions.dates import completed_months
 from tillstar.plans import ingest, warehouse
 from tillstar.plans.ingest import DeliveryStore
 from tillstar.sources.deliveries import DeliveryRejected, valid_rows
@@ -84,7 +85,7 @@ def test_stream_monthly_sales_resumes(spark, data_root):
     _land(spark, lines, landing, names[10:])
     _land(spark, lines, landing, names[-5:])  # the same files land again: counted once
     got = sorted((tuple(r) for r in streams.stream_monthly_sales(spark, landing, work).collect()), key=repr)
-    want = sorted((tuple(r) for r in streams.monthly_sales(lines).collect()), key=repr)
+    want = sorted((tuple(r) for r in streams.monthly_sales(valid_rows(lines, "sales")).collect()), key=repr)
     assert got == want
     assert sum(r[2] for r in got) == valid_rows(lines, "sales").where("order_date IS NOT NULL").count()
 
@@ -140,8 +141,7 @@ def test_build_warehouse_all_or_nothing(spark):
     bad = [(i, f, n, stamp, t.replace("7,1,", "P7,1,", 1) if i == 4 else t) for i, f, n, t in lines]
     ns = f"b_{uuid.uuid4().hex[:8]}"
     with pytest.raises(DeliveryRejected):
-        warehouse.build_warehouse(spark, write_tables(spark, {schemas.INBOUND: bad}), ns, strict=True)
-    assert warehouse.build_warehouse(spark, write_tables(spark, {schemas.INBOUND: bad}), ns).count() == 0
+        warehouse.build_warehouse(spark, write_tables(spark, {schemas.INBOUND: bad}), ns)
     assert not spark.catalog.databaseExists(ns) or not spark.catalog.listTables(ns)
     good = [(i, f, n, stamp, t) for i, f, n, t in lines]
     counts = dict(tuple(r) for r in
@@ -183,5 +183,36 @@ def test_stream_from_csv_drops(spark, data_root):
     sales_lines = lines.where(F.col("file_name").startswith("inbound/sales/"))
     want = valid_rows(sales_lines, "sales").select(*ingest.INGESTED_COLUMNS).collect()
     assert sorted((tuple(r) for r in got), key=repr) == sorted((tuple(r) for r in want), key=repr)
-    want_months = streams.monthly_sales(sales_lines).collect()
+    want_months = streams.monthly_sales(valid_rows(sales_lines, "sales")).collect()
     assert sorted((tuple(r) for r in months), key=repr) == sorted((tuple(r) for r in want_months), key=repr)
+
+
+def test_file_in_parts_loses_and_repeats_no_line(spark, data_root):
+    """A file split over two micro-batches, landed twice, with a stop before
+    the commit in between."""
+    data_dir = os.path.join(data_root, "sf0.001")
+    lines = spark.read.parquet(os.path.join(data_dir, "inbound_lines.parquet")).where("file_name like 'inbound/sales/%'")
+    store, months = (make(spark, tempfile.mkdtemp(prefix="tillstar-parts-")) for make in (DeliveryStore, streams.MonthlySalesStore))
+    for target in (store, months):
+        target.write_batch(lines.where("line_no % 2 = 0"), 0)
+        commit, target.commit = target.commit, lambda *a: None
+        target.write_batch(lines, 1)  # stops before its commit
+        target.commit = commit
+        target.write_batch(lines, 1)
+        target.write_batch(lines, 1)
+        target.write_batch(lines, 2)
+    assert sorted(map(repr, map(tuple, store.rows().collect()))) == sorted(map(repr, _expected_ingest(spark, lines)))
+    want = streams.monthly_sales(valid_rows(lines, "sales")).collect()
+    assert sorted(map(tuple, months.current().collect())) == sorted(map(tuple, want))
+
+
+def test_inventory_counts_the_given_folder(spark, data_root):
+    for folder in ("sf0.001", "sf0.01", "sf0.001"):
+        data_dir = os.path.join(data_root, folder)
+        found = {r.table_name: r.row_count for r in warehouse.table_inventory(spark, data_dir, "inventory_of_two").collect()}
+        assert found == {n: spark.read.parquet(os.path.join(data_dir, f"{n}.parquet")).count() for n in schemas.WAREHOUSE_TABLES}
+
+
+def test_completed_months_to_an_earlier_date(spark):
+    row = spark.range(1).select(completed_months(F.lit("2024-06-20").cast("date"), F.lit("2023-01-09").cast("date"))).first()
+    assert row[0] == -18

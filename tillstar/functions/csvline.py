@@ -27,10 +27,11 @@ from pyspark.sql import types as T
 from tillstar.schemas import TEXT_LIMIT
 
 # One field: a quoted run with doubled quotes inside, or unquoted text
-# without commas or quotes.
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
+# without commas or quotes.  Possessive repeats never backtrack, so a line of
+# any length needs no stack.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 # A whole line made only of such fields (\z: the very end of the text).
-_LINE = r'^' + _FIELD + r'(?:,' + _FIELD + r')*\z'
+_LINE = r'^' + _FIELD + r'(?:,' + _FIELD + r')*+\z'
 _INTEGER = r'^-?[0-9]+\z'
 _DATE = r'^[0-9]{4}-[0-9]{2}-[0-9]{2}\z'
 

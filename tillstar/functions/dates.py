@@ -24,9 +24,10 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def as_of_date(as_of: _dt.date | str | None) -> Column:
-    """A literal date for ``as_of``; ``None`` means today's date in UTC."""
+    """A literal date for ``as_of``; ``None`` means the UTC date on which the
+    query runs, also when a view is read later."""
     if as_of is None:
-        as_of = _dt.datetime.now(_dt.timezone.utc).date()
+        return utc_date(F.current_timestamp())
     if isinstance(as_of, str):
         as_of = _dt.date.fromisoformat(as_of)
     return F.lit(as_of)
@@ -41,13 +42,11 @@ def calendar_months(start: ColumnOrName, end: ColumnOrName) -> Column:
 def completed_months(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole months from ``start`` to ``end``; negative when ``end`` is earlier.
 
-    Calendar months, one fewer when the later date's day of month is smaller
-    than the earlier date's.
+    Calendar months, one fewer when ``end``'s day of month is smaller than
+    ``start``'s.
     """
     s, e = _col(start), _col(end)
-    forward = calendar_months(s, e) - F.when(F.dayofmonth(e) < F.dayofmonth(s), 1).otherwise(0)
-    backward = calendar_months(e, s) - F.when(F.dayofmonth(s) < F.dayofmonth(e), 1).otherwise(0)
-    return F.when(e >= s, forward).otherwise(-backward).cast("bigint")
+    return (calendar_months(s, e) - F.when(F.dayofmonth(e) < F.dayofmonth(s), 1).otherwise(0)).cast("bigint")
 
 
 def completed_years(start: ColumnOrName, end: ColumnOrName) -> Column:

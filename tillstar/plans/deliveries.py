@@ -10,7 +10,6 @@ samples ever reach the Spark driver.
 
 from __future__ import annotations
 
-import logging
 import os
 import uuid
 
@@ -24,9 +23,6 @@ from tillstar.sources.deliveries import (DeliveryRejected, LINEAGE, content_line
                                          parse_deliveries, read_delivery_files, valid_rows)
 from tillstar.sources.warehouse import open_warehouse
 
-log = logging.getLogger(__name__)
-
-
 def validate_inbound_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered data line a strict typed load would reject, with its
     kind and the first rule it breaks, so it can be quarantined."""
@@ -59,37 +55,26 @@ def load_csv_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
     return strict_load(read_delivery_files(spark, root), kind)
 
 
-def _load_or_nothing(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    lines = open_warehouse(spark, data_dir).inbound
-    try:
-        return strict_load(lines, kind)
-    except DeliveryRejected as rejected:
-        log.warning("%s", rejected)
-        _prefix, table = schemas.DELIVERY_KINDS[kind]
-        return spark.createDataFrame([], schemas.SCHEMAS[table])
-
-
 def load_customers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict typed load of all customer files into dim_customers rows.
 
-    Fields bind by position whatever the header says.  When any data line
-    is invalid the load fails as a whole: it returns no rows and logs the
-    first rejected lines (``validate_inbound_lines`` lists all of them);
-    use :func:`strict_load` to get the failure as an exception.
+    Fields bind by position whatever the header says.  When any data line is
+    invalid, the load raises :class:`DeliveryRejected`, which names the first
+    rejected lines; ``validate_inbound_lines`` lists all of them.
     """
-    return _load_or_nothing(spark, data_dir, "customers")
+    return strict_load(open_warehouse(spark, data_dir).inbound, "customers")
 
 
 def load_products_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict typed load of all product files into dim_products rows (see
     :func:`load_customers_csv` for the failure rule)."""
-    return _load_or_nothing(spark, data_dir, "products")
+    return strict_load(open_warehouse(spark, data_dir).inbound, "products")
 
 
 def load_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict typed load of all sales files into fact_sales rows (see
     :func:`load_customers_csv` for the failure rule)."""
-    return _load_or_nothing(spark, data_dir, "sales")
+    return strict_load(open_warehouse(spark, data_dir).inbound, "sales")
 
 
 def late_lines(lines: DataFrame, allowed_days: int = 14) -> DataFrame:
@@ -107,23 +92,24 @@ def late_inbound_lines(spark: SparkSession, data_dir: str, allowed_days: int = 1
     return late_lines(open_warehouse(spark, data_dir).inbound, allowed_days)
 
 
+# Line numbers ranked together; a larger file is ranked in several parts.
+LINES_A_PART = 65536
+
+
 def line_positions(data: DataFrame) -> DataFrame:
     """Add ``pos``, each data line's position (1, 2, ...) in its file's
-    sequence of lines ordered by line number.
+    sequence of lines ordered by line number, then line id.
 
-    Files whose lines are numbered consecutively (the normal case) get
-    positions by arithmetic from the file's first number, which needs only
-    a per-file count; only files with gaps or repeated numbers are ranked
-    with a window over the file (ties by line id).
+    Lines are ranked within parts of the number range, and the lines of a
+    file's earlier parts are added, so no task ranks a whole large file.
     """
-    stats = data.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_lo"),
-                                          F.max("line_no").alias("_hi"))
-    tagged = data.join(stats, "file_name")
-    consecutive = F.col("_hi") - F.col("_lo") + 1 == F.col("_n")
-    regular = tagged.where(consecutive).withColumn("pos", F.col("line_no") - F.col("_lo") + 1)
-    ranked = tagged.where(~consecutive).withColumn(
-        "pos", F.row_number().over(Window.partitionBy("file_name").orderBy("line_no", "line_id")))
-    return regular.unionByName(ranked).drop("_n", "_lo", "_hi")
+    parted = data.withColumn("_part", F.floor(F.col("line_no") / LINES_A_PART))
+    counts = parted.groupBy("file_name", "_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("file_name", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    rank = F.row_number().over(Window.partitionBy("file_name", "_part").orderBy("line_no", "line_id"))
+    return (parted.withColumn("_rank", rank).join(before, ["file_name", "_part"])
+            .withColumn("pos", F.col("_before") + F.col("_rank")).drop("_part", "_rank", "_before"))
 
 
 def resent_files(lines: DataFrame) -> DataFrame:

@@ -1,21 +1,21 @@
 """End-to-end runs of the two analysis scripts.
 
-Each run evaluates every result set of its script over the warehouse and
-returns one row per result set: its position in the script, its name and
-its number of rows.  The counts are unioned lazily, so the whole run is
-one Spark job graph whose stages Spark schedules together; given an output
-folder, the run also keeps every result set as Parquet.
+Each run stores every result set of its script as Parquet and returns one row
+per result set: its position in the script, its name, its number of rows and
+where it lies.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.plans import explore, parts, rankings, reports, segments, trends, warehouse
+from tillstar.session import fresh_dir
 
 Step = tuple[str, Callable[[SparkSession, str], DataFrame]]
 
@@ -63,29 +63,21 @@ ANALYSIS_STEPS: list[Step] = [
 
 def run_steps(spark: SparkSession, data_dir: str, steps: list[Step],
               out_dir: str | None = None) -> DataFrame:
-    """``step, result_set, row_count`` for every step.
+    """Store every step's result set as Parquet in ``out_dir/<result_set>``
+    and return ``step, result_set, row_count, path``.
 
-    Without ``out_dir`` the counts are one lazy union.  With ``out_dir`` (a
-    folder that must not exist yet) each result set is first stored as
-    Parquet in ``out_dir/<result_set>`` and the counts are read back from
-    the stored results.
+    ``out_dir`` must not hold such results yet; by default it is a new folder
+    in the shared folder.
     """
-    results = []
-    for name, fn in steps:
-        df = fn(spark, data_dir)
-        if out_dir is not None:
-            path = os.path.join(out_dir, name)
-            df.write.mode("errorifexists").parquet(path)
-            df = spark.read.parquet(path)
-        results.append((name, df))
-    counted = [df.agg(F.count(F.lit(1)).alias("row_count"))
-               .select(F.lit(i + 1).cast("bigint").alias("step"), F.lit(name).alias("result_set"),
-                       "row_count")
-               for i, (name, df) in enumerate(results)]
-    out = counted[0]
-    for c in counted[1:]:
-        out = out.unionByName(c)
-    return out
+    out_dir = out_dir or fresh_dir(spark, "script-run")
+    counted = []
+    for i, (name, fn) in enumerate(steps):
+        path = os.path.join(out_dir, name)
+        fn(spark, data_dir).write.mode("errorifexists").parquet(path)
+        counted.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(i + 1).cast("bigint").alias("step"), F.lit(name).alias("result_set"), "row_count",
+            F.lit(path).alias("path")))
+    return reduce(DataFrame.unionByName, counted)
 
 
 def exploration_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

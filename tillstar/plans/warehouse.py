@@ -10,7 +10,6 @@ stored files are on the cluster's shared file system.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 import os
 import uuid
 
@@ -21,11 +20,8 @@ from tillstar import schemas
 from tillstar.plans.deliveries import strict_load
 from tillstar.plans.reports import customer_report, product_report
 from tillstar.session import shared_dir
-from tillstar.sources.deliveries import DeliveryRejected
 from tillstar.sources.warehouse import open_warehouse
 
-log = logging.getLogger(__name__)
-
 STANDARD_NAMESPACE = "gold"
 
 
@@ -108,16 +104,34 @@ def table_inventory(spark: SparkSession, data_dir: str,
                     namespace: str = STANDARD_NAMESPACE) -> DataFrame:
     """Profile the warehouse namespace: its tables and views with kind and
     row count.  The warehouse tables are stored there first when the
-    namespace does not hold them yet."""
+    namespace does not hold them yet, and again when an earlier call stored
+    those of another folder."""
     ensure_namespace(spark, namespace)
+    wh = open_warehouse(spark, data_dir)
     existing = {t.name.lower() for t in spark.catalog.listTables(namespace)}
     missing = [n for n in schemas.WAREHOUSE_TABLES if n not in existing]
     if missing:
-        wh = open_warehouse(spark, data_dir)
         store_tables(spark, {n: wh.table(n) for n in missing}, namespace)
+    for name in schemas.WAREHOUSE_TABLES:
+        table = f"`{namespace}`.`{name}`"
+        source = None if name in missing else _source_of(spark, table)
+        if name not in missing and source in (None, data_dir):
+            continue  # stored by another job, or from this folder
+        if source is not None:
+            wh.table(name).write.insertInto(table, overwrite=True)
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{data_dir}')")
     return namespace_inventory(spark, namespace)
 
 
+SOURCE_PROPERTY = "profiled.folder"
+
+
+def _source_of(spark: SparkSession, table: str) -> str | None:
+    """The folder whose rows :func:`table_inventory` stored in the table."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {table}").collect()
+    return next((r["value"] for r in rows if r["key"] == SOURCE_PROPERTY), None)
+
+
 def folder_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse tables of a folder with their row counts, read without
     touching the catalog: ``table_name, row_count``."""
@@ -150,43 +164,35 @@ def column_inventory(spark: SparkSession, data_dir: str, table: str = schemas.CU
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, namespace: str | None = None,
-                    location: str | None = None, strict: bool = False) -> DataFrame:
+                    location: str | None = None) -> DataFrame:
     """Whole setup job: strictly load the customer, product and sales CSV
     deliveries and store them as three typed tables in ``namespace``.
 
-    Every line of every file is validated before anything is stored; one
-    bad line fails the job and stores nothing.  The failure raises
-    :class:`DeliveryRejected` with ``strict=True``; otherwise it is logged
-    and the job returns no rows.
+    Every line of every file is validated before anything is stored; one bad
+    line raises :class:`~tillstar.sources.deliveries.DeliveryRejected`.
     """
     lines = open_warehouse(spark, data_dir).inbound
-    try:
-        loaded = {table: strict_load(lines, kind)
-                  for kind, (_prefix, table) in schemas.DELIVERY_KINDS.items()}
-    except DeliveryRejected as rejected:
-        if strict:
-            raise
-        log.warning("%s", rejected)
-        return spark.createDataFrame([], "table_name string, row_count bigint")
+    loaded = {table: strict_load(lines, kind)
+              for kind, (_prefix, table) in schemas.DELIVERY_KINDS.items()}
     ns = namespace or f"{STANDARD_NAMESPACE}_{uuid.uuid4().hex[:8]}"
     return store_tables(spark, loaded, ns, location)
 
 
-def snapshot_reports(spark: SparkSession, data_dir: str, namespace: str | None = None,
+def snapshot_reports(spark: SparkSession, data_dir: str, namespace: str = STANDARD_NAMESPACE,
                      as_of: dt.date | str | None = None) -> DataFrame:
     """Store both reports for ``as_of`` as lasting tables
     ``namespace.report_customers`` and ``namespace.report_products``,
-    replacing earlier snapshots; return the stored row counts.
-
-    Pass ``namespace="gold"`` for the standard namespace; without one a new
-    namespace (``gold_<id>``) is created, so the run leaves other
-    namespaces untouched.
+    replacing earlier snapshots; return the stored row counts.  An earlier
+    snapshot stays readable until the new one is complete.
     """
     wh = open_warehouse(spark, data_dir)
-    namespace = namespace or f"{STANDARD_NAMESPACE}_{uuid.uuid4().hex[:8]}"
     ensure_namespace(spark, namespace)
     reports = {"report_customers": customer_report(wh.sales, wh.customers, as_of),
                "report_products": product_report(wh.sales, wh.products, as_of)}
     for name, df in reports.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"`{namespace}`.`{name}`")
+        table = f"`{namespace}`.`{name}`"
+        if spark.catalog.tableExists(table):
+            df.write.insertInto(table, overwrite=True)
+        else:
+            df.write.format("parquet").saveAsTable(table)
     return row_counts(spark, namespace, list(reports))
