@@ -226,7 +226,7 @@ def _runs(text: str) -> list[str]:
     return words + [SPACE * (spaces - 1)] if spaces else words
 
 
-def _slices(texts: list, limit: int = 2_000_000) -> Iterator[list]:
+def _slices(texts: list, limit: int = 500_000) -> Iterator[list]:
     """Consecutive texts of about ``limit`` characters together."""
     part, size = [], 0
     for t in texts:
@@ -263,8 +263,8 @@ def decode_pieces(ids: str | Column, model: bytes) -> Column:
         vocabulary = PieceVocabulary(model)
         for batch in batches:
             texts = []
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000).fill_null([]) if batch.null_count else batch.slice(start, 1000)
+            for start in range(0, len(batch), 250):
+                part = batch.slice(start, 250).fill_null([]) if batch.null_count else batch.slice(start, 250)
                 offsets = part.offsets.to_numpy().astype(np.int64)
                 texts += vocabulary.decode(part.flatten().to_numpy(), offsets - offsets[0])
             yield pa.array(texts, pa.string())

@@ -243,7 +243,8 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
         raise ValueError(f"width must be at least {2 * GRAM}")
     size = documents.agg(F.sum(F.octet_length("content"))).first()[0] or 0
     blocks = int(size // block_bytes) + 1
-    buckets = 4 * blocks
+    # Sorting takes a hundred times a bucket's text in memory, so buckets are small.
+    buckets = 16 * blocks
     documents = documents.select(
         "id", F.coalesce("content", F.lit(b"")).alias("content"), "salt", "carried",
         F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")).repartition("block")
