@@ -134,14 +134,15 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
 
 def _gram_hashes(text: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the GRAM bytes at every position."""
-    h = (text.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    h ^= h >> np.uint64(29)
-    size = 1
-    while size < GRAM:
-        step = min(size, GRAM - size)
-        h = h[:-step] * np.uint64(0xBF58476D1CE4E5B9) + h[step:] * np.uint64(0x94D049BB133111EB)
-        h ^= h >> np.uint64(31)
-        size += step
+    words = _words(text, 0)[:len(text) - STEP + 1]
+    words *= np.uint64(0x9E3779B97F4A7C15)
+    words ^= words >> np.uint64(32)
+    count = len(text) - GRAM + 1
+    h = words[:count] * np.uint64(0xBF58476D1CE4E5B9)
+    # The last of the words that cover a gram overlaps the one before it.
+    for at, factor in ((8, 0x94D049BB133111EB), (16, 0xD6E8FEB86659FD93), (GRAM - STEP, 0xA0761D6478BD642F)):
+        h += words[at:at + count] * np.uint64(factor)
+    h ^= h >> np.uint64(31)
     return h
 
 
@@ -161,7 +162,7 @@ class Passages:
     def __init__(self, text: bytes, salt: int, width: int):
         raw = np.frombuffer(text, np.uint8)
         if len(raw) < width:
-            self.first = self.last = self.anchor = self.print = np.empty(0, np.int64)
+            self.first = self.last = self.anchor = np.empty(0, np.int64)
             return
         h = _gram_hashes(raw)
         low = _slide_min(h, width - GRAM + 1)
@@ -176,13 +177,19 @@ class Passages:
         self.first = starts
         self.last = np.append(starts[1:], len(low)) - 1
         self.anchor = (low[starts] ^ np.uint64(salt)).view(np.int64)
+        self._hashes, self._salt, self._width = h, np.uint64(salt), width
+
+    def prints(self, which: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Hashes that tell the texts of passages apart."""
+        if not len(self.first):
+            return self.first
+        first, last = self.first[which], self.last[which]
+        mix, final = np.uint64(0xD6E8FEB86659FD93), self._width - GRAM
+        p = self._hashes[first]
         # Every byte of a passage lies in one of these grams.
-        mix = np.uint64(0xD6E8FEB86659FD93)
-        p = h[starts]
-        for at in (np.minimum(starts + GRAM, starts + width - GRAM), starts + width - GRAM,
-                   self.last + width - GRAM):
-            p = (p ^ p >> np.uint64(32)) * mix + h[at]
-        self.print = (p * mix + (self.last - starts).astype(np.uint64) ^ np.uint64(salt)).view(np.int64)
+        for at in (np.minimum(first + GRAM, first + final), first + final, last + final):
+            p = (p ^ p >> np.uint64(32)) * mix + self._hashes[at]
+        return (p * mix + (last - first).astype(np.uint64) ^ self._salt).view(np.int64)
 
 
 def _bucketed(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
@@ -300,7 +307,7 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
             at = np.minimum(np.searchsorted(wanted, name), len(wanted) - 1)
             hits = np.flatnonzero(wanted[at] == name)
             for k, start, end, key in zip(hits.tolist(), p.first[hits].tolist(),
-                                          p.last[hits].tolist(), p.print[hits].tolist()):
+                                          p.last[hits].tolist(), p.prints(hits).tolist()):
                 known = seen.setdefault(key, len(seen))
                 if known == len(low):
                     low.append(i)
@@ -383,17 +390,19 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
         """Join the matches to the block's documents and merge their spans."""
         matches = _unpack(right["matches"])[0].reshape(-1, 5) if len(right) else np.empty((0, 5), np.int64)
         matches = matches[np.argsort(matches[:, 0], kind="stable")]
+        keys = matches[:, 0].copy()
         sizes, kept, starts, ends = [], [], [], []
         for i, text, salt in _rows(left):
             p = Passages(text, salt, width) if len(matches) else None
             sizes.append(len(text))
-            if p is None or not len(p.print):
+            if p is None or not len(p.first):
                 kept.append(text)
                 starts.append([])
                 ends.append([])
                 continue
-            begin = np.searchsorted(matches[:, 0], p.print)
-            counts = np.searchsorted(matches[:, 0], p.print, "right") - begin
+            prints = p.prints()
+            begin = np.searchsorted(keys, prints)
+            counts = np.searchsorted(keys, prints, "right") - begin
             pick = np.repeat(begin - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
             found, base = matches[pick], np.repeat(p.first, counts)
             other = found[:, 3] < i
