@@ -16,7 +16,7 @@ from tillstar.llm.components import connected_components
 from tillstar.llm.decontaminate import contamination
 from tillstar.llm.near_duplicates import near_duplicates
 from tillstar.llm.order_minhash import fingerprint, fingerprint_edits, likeness
-from tillstar.llm.pieces import decode_pieces, encode_pieces, read_model
+from tillstar.llm.pieces import decode_pieces, encode_and_decode, encode_pieces, read_model
 from tillstar.llm.quality import score_quality
 from tillstar.llm.repeats import common_prefixes, remove_repeats, repeated_windows, suffix_array
 from tillstar.llm.toxicity import NOTHING_FOUND, Grammar, learn_grammar, score_toxicity
@@ -51,7 +51,10 @@ def test_pieces_equal_the_librarys(spark, documents, rows):
         "text", decode_pieces("ids", model)).collect()
     expected = {i: library.encode(t or "") for i, t, *_ in rows}
     assert {r.doc_id: r.ids for r in found} == expected
-    assert {r.doc_id: r.text for r in found} == {i: library.decode(ids) for i, ids in expected.items()}
+    decoded = {i: library.decode(ids) for i, ids in expected.items()}
+    assert {r.doc_id: r.text for r in found} == decoded
+    both = documents.select("doc_id", encode_and_decode("text", model).alias("pieces")).select("doc_id", "pieces.*")
+    assert {r.doc_id: (r.ids, r.decoded) for r in both.collect()} == {i: (expected[i], decoded[i]) for i in expected}
 
 
 @pytest.mark.parametrize("seed", range(20))

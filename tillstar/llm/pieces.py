@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import codecs
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int32).max
 # Words kept between batches before the store is emptied.
-WORD_STORE_SIZE = 300_000
+WORD_STORE_SIZE = 100_000
 # Words longer than this merge all places of their best pair in one round.
 LONG_WORD = 32
 
@@ -226,10 +226,11 @@ def _runs(text: str) -> list[str]:
     return words + [SPACE * (spaces - 1)] if spaces else words
 
 
-def _slices(texts: list, limit: int = 500_000) -> Iterator[list]:
+def _slices(texts: pa.Array, limit: int = 500_000) -> Iterator[list]:
     """Consecutive texts of about ``limit`` characters together."""
     part, size = [], 0
     for t in texts:
+        t = t.as_py()
         part.append(t)
         size += len(t) if t is not None else 0
         if size >= limit:
@@ -239,35 +240,54 @@ def _slices(texts: list, limit: int = 500_000) -> Iterator[list]:
         yield part
 
 
-def encode_pieces(text: str | Column, model: bytes) -> Column:
-    """The text's piece ids, without begin or end ids, as ``array<int>``."""
+def _encoded(vocabulary: PieceVocabulary, texts: pa.Array) -> pa.Array:
+    parts = [pa.array([], pa.list_(pa.int32()))]
+    for some in _slices(texts):
+        ids, offsets = vocabulary.encode(some)
+        parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
+    return pa.concat_arrays(parts)
+
+
+def _decoded(vocabulary: PieceVocabulary, ids: pa.Array) -> pa.Array:
+    texts = [pa.array([], pa.string())]
+    for start in range(0, len(ids), 250):
+        part = ids.slice(start, 250).fill_null([]) if ids.null_count else ids.slice(start, 250)
+        offsets = part.offsets.to_numpy().astype(np.int64)
+        texts.append(pa.array(vocabulary.decode(part.flatten().to_numpy(), offsets - offsets[0]), pa.string()))
+    return pa.concat_arrays(texts)
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+
+def _column(work: Callable[[PieceVocabulary, pa.Array], pa.Array], kind: str, model: bytes,
+            argument: str | Column) -> Column:
+    """Apply ``work`` to the batches of a column, with one vocabulary a task."""
+
+    def over(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = PieceVocabulary(model)
         for batch in batches:
-            parts = []
-            for texts in _slices(batch.to_pylist()):
-                ids, offsets = vocabulary.encode(texts)
-                parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            yield work(vocabulary, batch)
 
-    encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(encode, "array<int>")(text)
+    over.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(over, kind)(argument)
+
+
+def encode_pieces(text: str | Column, model: bytes) -> Column:
+    """The text's piece ids, without begin or end ids, as ``array<int>``."""
+    return _column(_encoded, "array<int>", model, text)
 
 
 def decode_pieces(ids: str | Column, model: bytes) -> Column:
     """The text that a list of piece ids stands for; a null list gives an
     empty text."""
+    return _column(_decoded, "string", model, ids)
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = PieceVocabulary(model)
-        for batch in batches:
-            texts = []
-            for start in range(0, len(batch), 250):
-                part = batch.slice(start, 250).fill_null([]) if batch.null_count else batch.slice(start, 250)
-                offsets = part.offsets.to_numpy().astype(np.int64)
-                texts += vocabulary.decode(part.flatten().to_numpy(), offsets - offsets[0])
-            yield pa.array(texts, pa.string())
-
-    decode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(decode, "string")(ids)
+
+def encode_and_decode(text: str | Column, model: bytes) -> Column:
+    """The text's piece ids and the text they decode to, as a struct of
+    ``ids`` and ``decoded``.  One Python worker does both, so a task holds one
+    vocabulary instead of two."""
+
+    def both(vocabulary: PieceVocabulary, texts: pa.Array) -> pa.Array:
+        ids = _encoded(vocabulary, texts)
+        return pa.StructArray.from_arrays([ids, _decoded(vocabulary, ids)], names=["ids", "decoded"])
+
+    return _column(both, "ids array<int>, decoded string", model, text)

@@ -10,7 +10,7 @@ from tillstar.llm.near_duplicates import near_duplicates
 from tillstar.llm.order_minhash import fingerprint_edits, likeness
 from tillstar.llm.page_text import page_texts
 from tillstar.llm.perspectives import perspectives
-from tillstar.llm.pieces import decode_pieces, encode_pieces, read_model
+from tillstar.llm.pieces import encode_and_decode, read_model
 from tillstar.llm.quality import score_quality
 from tillstar.llm.repeats import repeated_windows
 from tillstar.llm.toxicity import learn_grammar, score_toxicity
@@ -24,11 +24,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document and the text they decode to, as digests."""
-    model = read_model()
-    encoded = table(spark, folder, "documents").select("doc_id", encode_pieces("text", model).alias("ids"))
+    encoded = table(spark, folder, "documents").select(
+        "doc_id", encode_and_decode("text", read_model()).alias("pieces")).select("doc_id", "pieces.*")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                          F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
