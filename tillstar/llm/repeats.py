@@ -19,7 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 WIDTH = 50
 GRAM = 25
@@ -124,8 +124,10 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
         same = differing == 0
         length[alive[same]] += STEP
         rest, at = differing[~same], alive[~same]
+        equal = np.zeros(len(rest), np.uint8)
         for k in range(1, STEP):
-            length[at[rest >> np.uint64(8 * (STEP - k)) == 0]] += 1
+            equal += rest < np.uint64(1 << 8 * (STEP - k))
+        length[at] += equal
         alive = alive[same]
     return np.minimum(length, limit)
 
@@ -235,7 +237,7 @@ def _rows(table: pa.Table) -> Iterator[tuple[int, bytes, int]]:
 
 
 def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: bool = True,
-                     block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                     block_bytes: int = BLOCK_BYTES, whole_characters: bool = False) -> DataFrame:
     """Which bytes of each document lie in a string of ``width`` bytes that
     also starts in another document of its group.
 
@@ -245,6 +247,8 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
     ``id``, ``carried``, ``n_bytes``, ``kept`` (the content without such bytes)
     and ``starts`` and ``ends`` of their maximal runs.  Null contents count as
     empty; rows with equal ids count as one document, but each is returned.
+    With ``whole_characters``, UTF-8 characters of which only a part is left
+    are taken out of ``kept``.
     """
     if width < 2 * GRAM:
         raise ValueError(f"width must be at least {2 * GRAM}")
@@ -299,35 +303,33 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
             return _table([], PASSAGES)
         short, row = _unpack_short(right["anchors"])
         wanted = np.sort(short * buckets + right["bucket"].to_numpy()[row])
-        seen: dict[int, int] = {}
-        low, high, prints, anchor, texts, salts = [], [], [], [], [], []
+        found, texts, behind = [], [], 0
         for i, text, salt in _rows(left):
             p = Passages(text, salt, width)
             name = _name(p.anchor, buckets)
             at = np.minimum(np.searchsorted(wanted, name), len(wanted) - 1)
             hits = np.flatnonzero(wanted[at] == name)
-            for k, start, end, key in zip(hits.tolist(), p.first[hits].tolist(),
-                                          p.last[hits].tolist(), p.prints(hits).tolist()):
-                known = seen.setdefault(key, len(seen))
-                if known == len(low):
-                    low.append(i)
-                    high.append(i)
-                    prints.append(key)
-                    anchor.append(int(p.anchor[k]))
-                    texts.append(text[start:end + width])
-                    salts.append(salt)
-                else:
-                    low[known], high[known] = min(low[known], i), max(high[known], i)
+            if len(hits):
+                first = p.first[hits]
+                found.append(np.stack([p.prints(hits), p.anchor[hits], first + behind, p.last[hits] - first + width,
+                                       np.full(len(hits), i), np.full(len(hits), salt, np.uint64).view(np.int64)]))
+                texts.append(text)
+                behind += len(text)
+        if not found:
+            return _table([], PASSAGES)
+        prints, anchor, start, size, ids, salts = np.concatenate(found, axis=1)
+        joined = np.frombuffer(b"".join(texts), np.uint8)
+        order = np.argsort(prints, kind="stable")
+        starts = np.flatnonzero(np.append(True, np.diff(prints[order]) != 0))
+        low, high = (least.reduceat(ids[order], starts) for least in (np.minimum, np.maximum))
+        which = order[starts]
         block = left["block"][0].as_py()
-        numbers = [np.array(x, np.int64) for x in (anchor, low, high, prints)]
-        salt = np.array(salts, np.uint64)
         rows = []
-        for b, index, lo, hi, pr, sa in _bucketed(numbers[0] % buckets, np.arange(len(low)),
-                                                  *numbers[1:], salt):
-            own = [texts[k] for k in index.tolist()]
-            sizes = np.array([len(t) for t in own], np.uint16)
-            rows.append((b, block, zstandard.compress(b"".join(own), 1),
-                         *(x.tobytes() for x in (sizes, lo, hi - lo, pr, sa))))
+        for b, begin, n, lo, hi, pr, sa in _bucketed(anchor[which] % buckets, start[which], size[which], low, high,
+                                                     prints[which], salts[which]):
+            content = joined[np.repeat(begin - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+            rows.append((b, block, zstandard.compress(content.tobytes(), 1),
+                         *(x.tobytes() for x in (n.astype(np.uint16), lo, hi - lo, pr, sa))))
         return _table(rows, PASSAGES)
 
     def sort_passages(table: pa.Table) -> pa.Table:
@@ -390,7 +392,7 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
         """Join the matches to the block's documents and merge their spans."""
         matches = _unpack(right["matches"])[0].reshape(-1, 5) if len(right) else np.empty((0, 5), np.int64)
         matches = matches[np.argsort(matches[:, 0], kind="stable")]
-        keys = matches[:, 0].copy()
+        keys, first_match, n_matches = np.unique(matches[:, 0], return_index=True, return_counts=True)
         sizes, kept, starts, ends = [], [], [], []
         for i, text, salt in _rows(left):
             p = Passages(text, salt, width) if len(matches) else None
@@ -401,10 +403,12 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
                 ends.append([])
                 continue
             prints = p.prints()
-            begin = np.searchsorted(keys, prints)
-            counts = np.searchsorted(keys, prints, "right") - begin
-            pick = np.repeat(begin - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-            found, base = matches[pick], np.repeat(p.first, counts)
+            at = np.minimum(np.searchsorted(keys, prints), len(keys) - 1)
+            matched = keys[at] == prints
+            at = at[matched]
+            counts = n_matches[at]
+            pick = np.repeat(first_match[at] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+            found, base = matches[pick], np.repeat(p.first[matched], counts)
             other = found[:, 3] < i
             if not earlier_only:
                 other |= found[:, 4] > i
@@ -417,7 +421,8 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
                 start, end = start[new], reach[last]
             starts.append(start.tolist())
             ends.append(end.tolist())
-            kept.append(b"".join(text[a:b] for a, b in zip([0, *ends[-1]], [*starts[-1], len(text)])))
+            rest = b"".join(text[a:b] for a, b in zip([0, *ends[-1]], [*starts[-1], len(text)]))
+            kept.append(rest.decode("utf-8", "ignore").encode() if whole_characters and ends[-1] else rest)
         numbers = pa.list_(pa.int64())
         return pa.table({"id": left["id"], "carried": left["carried"], "n_bytes": pa.array(sizes, pa.int64()),
                          "kept": pa.array(kept, pa.binary()), "starts": pa.array(starts, numbers),
@@ -462,14 +467,8 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     found = repeated_windows(documents.select(
         F.col("doc_id").cast("long").alias("id"), F.encode("text", "utf-8").alias("content"),
         F.lit(0).cast("long").alias("salt"),
-        F.struct(*others, F.col("text").isNull().alias("had no text")).alias("carried")), width)
+        F.struct(*others, F.col("text").isNull().alias("had no text")).alias("carried")), width, whole_characters=True)
     return found.select(*[
         F.col("carried").getField(c).alias(c) if c != "text" else
-        F.when(~F.col("carried").getField("had no text"), whole_characters("kept")).alias("text")
+        F.when(~F.col("carried").getField("had no text"), F.col("kept").cast("string")).alias("text")
         for c in documents.columns])
-
-
-@F.arrow_udf(StringType())
-def whole_characters(content: pa.Array) -> pa.Array:
-    """Decode UTF-8, leaving out incomplete characters."""
-    return pa.array([None if c is None else c.decode("utf-8", "ignore") for c in content.to_pylist()], pa.string())
