@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.components import written
 from tillstar.llm.decontaminate import contamination
 from tillstar.llm.near_duplicates import near_duplicates
-from tillstar.llm.pieces import decode_pieces, encode_pieces, read_model
+from tillstar.llm.pieces import encode_and_decode, read_model
 from tillstar.llm.queries import is_held_out, table
 from tillstar.llm.repeats import remove_repeats
 from tillstar.llm.toxicity import learn_grammar, score_toxicity
@@ -46,9 +46,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' piece ids, beside the text to which they decode."""
-    model = read_model()
-    encoded = docs.withColumn("piece_ids", encode_pieces("text", model))
-    return encoded.withColumn("text", decode_pieces("piece_ids", model))
+    others = [c for c in docs.columns if c not in ("text", "piece_ids")]
+    encoded = docs.select(F.struct(*others).alias("carried"), encode_and_decode("text", read_model()).alias("pieces"))
+    return encoded.select(*[F.col("pieces.decoded").alias(c) if c == "text" else F.col("carried").getField(c).alias(c)
+                            for c in docs.columns if c != "piece_ids"], F.col("pieces.ids").alias("piece_ids"))
 
 
 STAGES = [
