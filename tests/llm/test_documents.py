@@ -67,6 +67,10 @@ def test_suffix_array_sorts_all_suffixes(seed):
     assert sorted(order.tolist()) == list(range(200)) and starts == sorted(starts)
     for a, b, n in zip(starts, starts[1:], common_prefixes(text, order, depth)[1:]):
         assert a[:n] == b[:n] and (a[n:n + 1] != b[n:n + 1] or n >= min(len(a), len(b)))
+    wanted = r.random(200) < 0.2
+    some = suffix_array(text, depth, wanted)
+    assert sorted(some.tolist()) == np.flatnonzero(wanted).tolist()
+    assert [raw[i:i + depth] for i in some] == sorted(raw[i:i + depth] for i in some)
 
 
 def plain_repeats(rows: list[tuple]) -> dict[int, bytes]:

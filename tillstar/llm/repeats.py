@@ -61,8 +61,9 @@ def _sort_directly(words: np.ndarray, suffixes: np.ndarray, depth: int) -> np.nd
     return order
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of a byte array in the order of their first ``depth`` bytes.
+def suffix_array(text: np.ndarray, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Positions of a byte array in the order of their first ``depth`` bytes;
+    with a mask ``wanted``, only the positions that it marks.
 
     Only suffixes smaller than their successor are sorted directly.  A scan
     over the first-byte buckets in ascending order places every other suffix:
@@ -77,11 +78,21 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     next_change = np.flatnonzero(change)
     falls = np.append(text[next_change[:-1] + 1] < text[next_change[:-1]], True)
     larger = np.repeat(falls, np.diff(np.append(-1, next_change)))
-    direct = _sort_directly(_words(text, depth), np.flatnonzero(~larger), depth)
+    smaller = ~larger
+    if wanted is not None:
+        # A larger suffix is placed by its successor, so the suffixes from a
+        # wanted one up to the next that is sorted directly are needed.
+        at = np.arange(n)
+        behind_smaller = np.append(0, np.maximum.accumulate(np.where(smaller, at, -1))[:-1] + 1)
+        needed = np.maximum.accumulate(np.where(wanted, at, -1)) >= behind_smaller
+        larger &= needed
+        smaller &= needed
+    direct = _sort_directly(_words(text, depth), np.flatnonzero(smaller), depth)
     cuts = np.searchsorted(text[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
-    induced[text[-1]].append(np.array([n - 1]))  # the end of the text is smaller than all
-    out = []
+    if larger[-1]:
+        induced[text[-1]].append(np.array([n - 1]))  # the end of the text is smaller than all
+    out = [np.empty(0, np.int64)]
     for byte in range(256):
         waiting = induced[byte]
         while waiting:
@@ -93,7 +104,8 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
             out.append(part)
             _induce(text, larger, part, byte, induced)
         induced[byte] = []
-    return np.concatenate(out)
+    order = np.concatenate(out)
+    return order if wanted is None else order[wanted[order]]
 
 
 def _induce(text, larger, scanned, byte, induced) -> list[np.ndarray]:
@@ -354,15 +366,13 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
         source = np.repeat((ends - sizes)[which] - start, size)
         target = np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
         joined[target] = text[target + source] + 1
-        order = suffix_array(joined, width + STEP)
-        prefix = common_prefixes(joined, order, width)
+        # Windows: suffixes that do not reach beyond their passage.
+        windows = np.repeat(np.tile([True, False], len(distinct)),
+                            np.stack([size - width + 1, np.full(len(size), width)], axis=1).ravel())
+        order = suffix_array(joined, width, windows)
+        run = np.cumsum(common_prefixes(joined, order, width) < width)
         owner = np.repeat(np.arange(len(distinct)), size + 1)[order]
         place = order - start[owner]
-        # Windows: suffixes that do not reach beyond their passage.
-        new = prefix < width
-        run = np.cumsum(new)
-        whole = place <= size[owner] - width
-        run, owner, place = run[whole], owner[whole], place[whole]
         # Windows of different groups never match.
         _, run = np.unique(np.stack([run.astype(np.uint64), salts[which][owner]]), axis=1, return_inverse=True) \
             if len(np.unique(salts)) > 1 else (None, run)
