@@ -20,6 +20,8 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstar.llm.workers import release_memory
+
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int32).max
 # Words kept between batches before the store is emptied.
@@ -262,6 +264,7 @@ def _column(work: Callable[[PieceVocabulary, pa.Array], pa.Array], kind: str, mo
     """Apply ``work`` to the batches of a column, with one vocabulary a task."""
 
     def over(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         vocabulary = PieceVocabulary(model)
         for batch in batches:
             yield work(vocabulary, batch)

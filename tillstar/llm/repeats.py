@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
+from tillstar.llm.workers import release_memory
+
 WIDTH = 50
 GRAM = 25
 STEP = 8  # bytes compared at a time
@@ -237,9 +239,13 @@ def _unpack_short(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 def _unpack(column: pa.ChunkedArray, kind=np.int64) -> tuple[np.ndarray, np.ndarray]:
     """All packed values of a binary column, and the row of each."""
-    parts = [np.frombuffer(v.as_buffer(), kind) for v in column]
-    sizes = [len(p) for p in parts]
-    return np.concatenate(parts) if parts else np.empty(0, kind), np.repeat(np.arange(len(parts)), sizes)
+    sizes = [len(v.as_buffer()) // np.dtype(kind).itemsize for v in column]
+    return _values(column, kind), np.repeat(np.arange(len(sizes)), sizes)
+
+
+def _values(column: pa.ChunkedArray, kind=np.int64) -> np.ndarray:
+    """All packed values of a binary column."""
+    return np.concatenate([np.empty(0, kind), *(np.frombuffer(v.as_buffer(), kind) for v in column)])
 
 
 def _rows(table: pa.Table) -> Iterator[tuple[int, bytes, int]]:
@@ -275,6 +281,7 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
     def anchors(table: pa.Table) -> pa.Table:
         """The block's distinct anchors by bucket; ``twice`` marks those that
         two of its documents have."""
+        release_memory()
         found, owners = [], []
         for i, text, salt in _rows(table):
             anchor = np.unique(Passages(text, salt, width).anchor)
@@ -311,6 +318,7 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
     def passages(left: pa.Table, right: pa.Table) -> pa.Table:
         """The block's distinct passages at shared anchors, with the smallest
         and largest id that has each."""
+        release_memory()
         if not (len(left) and len(right)):
             return _table([], PASSAGES)
         short, row = _unpack_short(right["anchors"])
@@ -348,11 +356,12 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
         """For each passage of the bucket, the smallest and largest id that
         has each of its windows; windows that no other document has are left
         out.  They go back to the blocks that have the passage."""
+        release_memory()
         sizes, row = _unpack(table["sizes"], np.uint16)
         sizes = sizes.astype(np.int64)
-        low, more, prints = (_unpack(table[c])[0] for c in ("low", "more", "prints"))
+        low, more, prints = (_values(table[c]) for c in ("low", "more", "prints"))
         high = low + more
-        salts = _unpack(table["salts"], np.uint64)[0]
+        salts = _values(table["salts"], np.uint64)
         text = np.frombuffer(b"".join(map(zstandard.decompress, table["texts"].to_pylist())), np.uint8)
         ends = np.cumsum(sizes)
         distinct, which, number = np.unique(prints, return_index=True, return_inverse=True)
@@ -380,15 +389,17 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
         np.minimum.at(smallest, run, least[owner])
         np.maximum.at(largest, run, most[owner])
         smallest, largest = smallest[run], largest[run]
-        # Runs of windows of a passage with the same ids become one entry.
-        by_place = np.lexsort((place, owner))
-        owner, place, smallest, largest = (x[by_place] for x in (owner, place, smallest, largest))
-        cut = np.append(True, (owner[1:] != owner[:-1]) | (smallest[1:] != smallest[:-1])
-                        | (largest[1:] != largest[:-1]))[:len(owner)]
+        # Runs of windows of a passage with the same ids become one entry; the
+        # largest id only matters where a later document counts too.
+        ids = [smallest] if earlier_only else [smallest, largest]
+        found = np.stack([owner, place, *ids])[:, smallest < largest]
+        found = found[:, np.lexsort((found[1], found[0]))]
+        steps = np.diff(found, axis=1)
+        cut = np.append(True, (steps[0] != 0) | (steps[1] != 1) | (steps[2:] != 0).any(axis=0))[:found.shape[1]]
         first = np.flatnonzero(cut)
-        last = np.append(first[1:], len(owner)) - 1 if len(first) else first
-        entries = np.stack([owner[first], place[first], place[last], smallest[first], largest[first]])
-        entries = entries[:, entries[3] < entries[4]]
+        last = np.append(first[1:], found.shape[1])[:len(first)] - 1
+        entries = found[:, first]
+        entries[1] = entries[1] << 16 | found[1, last]
         starts = np.searchsorted(entries[0], np.arange(len(distinct) + 1))
         blocks_of = table["block"].to_numpy()[row]
         counts = (starts[1:] - starts[:-1])[number]
@@ -400,7 +411,9 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
 
     def mark(left: pa.Table, right: pa.Table) -> pa.Table:
         """Join the matches to the block's documents and merge their spans."""
-        matches = _unpack(right["matches"])[0].reshape(-1, 5) if len(right) else np.empty((0, 5), np.int64)
+        release_memory()
+        columns = 3 if earlier_only else 4
+        matches = (_values(right["matches"]) if len(right) else np.empty(0, np.int64)).reshape(-1, columns)
         matches = matches[np.argsort(matches[:, 0], kind="stable")]
         keys, first_match, n_matches = np.unique(matches[:, 0], return_index=True, return_counts=True)
         sizes, kept, starts, ends = [], [], [], []
@@ -419,10 +432,10 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
             counts = n_matches[at]
             pick = np.repeat(first_match[at] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
             found, base = matches[pick], np.repeat(p.first[matched], counts)
-            other = found[:, 3] < i
+            other = found[:, 2] < i
             if not earlier_only:
-                other |= found[:, 4] > i
-            start, end = (base + found[:, 1])[other], (base + found[:, 2])[other] + width
+                other |= found[:, 3] > i
+            start, end = (base + (found[:, 1] >> 16))[other], (base + (found[:, 1] & 0xFFFF))[other] + width
             if len(start):
                 order = np.argsort(start, kind="stable")
                 start, reach = start[order], np.maximum.accumulate(end[order])
