@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
+from tillstar.llm.workers import release_memory
+
 WINDOW = 10
 # Windows in one automaton; more windows are scanned for in further passes.
 WINDOWS_A_PASS = 500_000
@@ -99,6 +101,7 @@ def _pass(documents: DataFrame, windows: list[tuple[bytes, list[str]]]) -> DataF
     """Scan for some of the windows and add what they match to the rows."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         automaton = _automaton(windows) if windows else None
         for batch in batches:
             words, runs, items = [], [], []

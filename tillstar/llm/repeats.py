@@ -21,8 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from tillstar.llm.workers import release_memory
-
 WIDTH = 50
 GRAM = 25
 STEP = 8  # bytes compared at a time
@@ -281,7 +279,6 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
     def anchors(table: pa.Table) -> pa.Table:
         """The block's distinct anchors by bucket; ``twice`` marks those that
         two of its documents have."""
-        release_memory()
         found, owners = [], []
         for i, text, salt in _rows(table):
             anchor = np.unique(Passages(text, salt, width).anchor)
@@ -318,7 +315,6 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
     def passages(left: pa.Table, right: pa.Table) -> pa.Table:
         """The block's distinct passages at shared anchors, with the smallest
         and largest id that has each."""
-        release_memory()
         if not (len(left) and len(right)):
             return _table([], PASSAGES)
         short, row = _unpack_short(right["anchors"])
@@ -356,7 +352,6 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
         """For each passage of the bucket, the smallest and largest id that
         has each of its windows; windows that no other document has are left
         out.  They go back to the blocks that have the passage."""
-        release_memory()
         sizes, row = _unpack(table["sizes"], np.uint16)
         sizes = sizes.astype(np.int64)
         low, more, prints = (_values(table[c]) for c in ("low", "more", "prints"))
@@ -411,7 +406,6 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
 
     def mark(left: pa.Table, right: pa.Table) -> pa.Table:
         """Join the matches to the block's documents and merge their spans."""
-        release_memory()
         columns = 3 if earlier_only else 4
         matches = (_values(right["matches"]) if len(right) else np.empty(0, np.int64)).reshape(-1, columns)
         matches = matches[np.argsort(matches[:, 0], kind="stable")]
