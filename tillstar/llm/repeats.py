@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ GRAM = 25
 STEP = 8  # bytes compared at a time
 # Bytes of text that one block of documents holds, about.
 BLOCK_BYTES = 16 << 20
+# Bytes of text hashed at a time: few enough for a processor's cache.
+TOGETHER = 256 << 10
 NOBODY = np.iinfo(np.int64).max
 
 
@@ -146,16 +149,17 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
 
 # Anchors and passages -------------------------------------------------------
 
-def _gram_hashes(text: np.ndarray) -> np.ndarray:
+def _gram_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of the GRAM bytes at every position."""
-    words = _words(text, 0)[:len(text) - STEP + 1]
-    words *= np.uint64(0x9E3779B97F4A7C15)
+    # The eight bytes at every position, read as overlapping numbers.
+    words = np.ndarray((len(text) - STEP + 1,), "<u8", text, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
     words ^= words >> np.uint64(32)
-    count = len(text) - GRAM + 1
-    h = words[:count] * np.uint64(0xBF58476D1CE4E5B9)
-    # The last of the words that cover a gram overlaps the one before it.
-    for at, factor in ((8, 0x94D049BB133111EB), (16, 0xD6E8FEB86659FD93), (GRAM - STEP, 0xA0761D6478BD642F)):
-        h += words[at:at + count] * np.uint64(factor)
+    double = words[:-STEP] * np.uint64(0xBF58476D1CE4E5B9)
+    double += words[STEP:]
+    # Two strings of sixteen bytes cover a gram; they overlap.
+    rest = GRAM - 2 * STEP
+    h = double[:-rest] * np.uint64(0x94D049BB133111EB)
+    h += double[rest:]
     h ^= h >> np.uint64(31)
     return h
 
@@ -170,28 +174,49 @@ def _slide_min(h: np.ndarray, width: int) -> np.ndarray:
 
 
 class Passages:
-    """The passages of one document: for each anchor, the run of windows of
-    ``width`` bytes whose smallest gram hash it is."""
+    """The passages of some documents: for each anchor, the run of windows of
+    ``width`` bytes of a document whose smallest gram hash it is.
 
-    def __init__(self, text: bytes, salt: int, width: int):
-        raw = np.frombuffer(text, np.uint8)
-        if len(raw) < width:
-            self.first = self.last = self.anchor = np.empty(0, np.int64)
+    ``first`` and ``last`` are the starts of a passage's first and last window
+    in the joined ``text``; ``document`` says which document it lies in, and
+    ``begins`` where each document begins.
+    """
+
+    def __init__(self, texts: list[bytes], salts: np.ndarray, width: int):
+        self.text = b"".join(texts)
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        ends = np.cumsum(sizes)
+        self.begins = ends - sizes
+        long = sizes >= width
+        if not long.any():
+            self.first = self.last = self.anchor = self.document = np.empty(0, np.int64)
             return
-        h = _gram_hashes(raw)
+        h = _gram_hashes(self.text)
         low = _slide_min(h, width - GRAM + 1)
-        starts = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
+        new = np.empty(len(low) + 1, bool)
+        new[0] = True
+        np.not_equal(low[1:], low[:-1], out=new[1:-1])
+        # Windows that reach into the next document form runs of their own.
+        new[self.begins[long]] = new[ends[long] - width + 1] = True
+        new[-1] = False
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(low)) - 1
+        document = np.searchsorted(ends, first, "right")
+        inside = last + width <= ends[document]
+        first, last, document = first[inside], last[inside], document[inside]
         # No run is longer than the windows that can share one gram.
         longest = width - GRAM + 1
-        sizes = np.diff(np.append(starts, len(low)))
-        if sizes.max() > longest:
-            pieces = -(-sizes // longest)
+        runs = last - first + 1
+        if runs.max() > longest:
+            pieces = -(-runs // longest)
             index = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            starts = np.repeat(starts, pieces) + index * longest
-        self.first = starts
-        self.last = np.append(starts[1:], len(low)) - 1
-        self.anchor = (low[starts] ^ np.uint64(salt)).view(np.int64)
-        self._hashes, self._salt, self._width = h, np.uint64(salt), width
+            first = np.repeat(first, pieces) + index * longest
+            last = np.minimum(first + longest - 1, np.repeat(last, pieces))
+            document = np.repeat(document, pieces)
+        self.first, self.last, self.document = first, last, document
+        self.salt = salts[document]
+        self.anchor = low[first].view(np.int64) ^ self.salt
+        self._hashes, self._width = h, width
 
     def prints(self, which: np.ndarray | slice = slice(None)) -> np.ndarray:
         """Hashes that tell the texts of passages apart."""
@@ -203,7 +228,7 @@ class Passages:
         # Every byte of a passage lies in one of these grams.
         for at in (np.minimum(first + GRAM, first + final), first + final, last + final):
             p = (p ^ p >> np.uint64(32)) * mix + self._hashes[at]
-        return (p * mix + (last - first).astype(np.uint64) ^ self._salt).view(np.int64)
+        return (p * mix + (last - first).astype(np.uint64)).view(np.int64) ^ self.salt[which]
 
 
 def _bucketed(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
@@ -246,10 +271,18 @@ def _values(column: pa.ChunkedArray, kind=np.int64) -> np.ndarray:
     return np.concatenate([np.empty(0, kind), *(np.frombuffer(v.as_buffer(), kind) for v in column)])
 
 
-def _rows(table: pa.Table) -> Iterator[tuple[int, bytes, int]]:
-    for batch in table.select(["id", "content", "salt"]).to_batches(500):
-        for i, text, salt in zip(*(c.to_pylist() for c in batch.columns)):
-            yield i, text, salt & 0xFFFFFFFFFFFFFFFF
+def _some_rows(table: pa.Table) -> Iterator[tuple[np.ndarray, list[bytes], np.ndarray]]:
+    """Ids, contents and salts of consecutive rows that hold about
+    ``TOGETHER`` bytes of text.  A null id counts as larger than all others."""
+    ids = table["id"].fill_null(NOBODY).to_numpy()
+    salts = table["salt"].to_numpy()
+    texts, size, begin = [], 0, 0
+    for at, text in enumerate(table["content"], 1):
+        texts.append(text.as_py())
+        size += len(texts[-1])
+        if size >= TOGETHER or at == len(table):
+            yield ids[begin:at], texts, salts[begin:at]
+            texts, size, begin = [], 0, at
 
 
 def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: bool = True,
@@ -280,17 +313,17 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
         """The block's distinct anchors by bucket; ``twice`` marks those that
         two of its documents have."""
         found, owners = [], []
-        for i, text, salt in _rows(table):
-            anchor = np.unique(Passages(text, salt, width).anchor)
-            found.append(anchor)
-            owners.append(np.full(len(anchor), i))
-        found, owners = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (found, owners))
-        order = np.lexsort((owners, found))
+        for ids, texts, salts in _some_rows(table):
+            p = Passages(texts, salts, width)
+            found.append(p.anchor)
+            owners.append(ids[p.document])
+        found, owners = np.concatenate(found), np.concatenate(owners)
+        if not len(found):
+            return _table([], ANCHORS)
+        order = np.argsort(found)
         found, owners = found[order], owners[order]
-        first = np.append(True, found[1:] != found[:-1])[:len(found)]
-        starts = np.flatnonzero(first)
-        lasts = np.append(starts[1:], len(found)) - 1 if len(starts) else starts
-        twice = owners[starts] != owners[lasts]
+        starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        twice = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
         found = found[starts]
         block = table["block"][0].as_py()
         rows = [(b, block, a.tobytes(), t.tobytes())
@@ -320,17 +353,17 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
         short, row = _unpack_short(right["anchors"])
         wanted = np.sort(short * buckets + right["bucket"].to_numpy()[row])
         found, texts, behind = [], [], 0
-        for i, text, salt in _rows(left):
-            p = Passages(text, salt, width)
+        for ids, some, salts in _some_rows(left):
+            p = Passages(some, salts, width)
             name = _name(p.anchor, buckets)
             at = np.minimum(np.searchsorted(wanted, name), len(wanted) - 1)
             hits = np.flatnonzero(wanted[at] == name)
             if len(hits):
                 first = p.first[hits]
                 found.append(np.stack([p.prints(hits), p.anchor[hits], first + behind, p.last[hits] - first + width,
-                                       np.full(len(hits), i), np.full(len(hits), salt, np.uint64).view(np.int64)]))
-                texts.append(text)
-                behind += len(text)
+                                       ids[p.document[hits]], p.salt[hits]]))
+                texts.append(p.text)
+                behind += len(p.text)
         if not found:
             return _table([], PASSAGES)
         prints, anchor, start, size, ids, salts = np.concatenate(found, axis=1)
@@ -410,40 +443,47 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
         matches = (_values(right["matches"]) if len(right) else np.empty(0, np.int64)).reshape(-1, columns)
         matches = matches[np.argsort(matches[:, 0], kind="stable")]
         keys, first_match, n_matches = np.unique(matches[:, 0], return_index=True, return_counts=True)
-        sizes, kept, starts, ends = [], [], [], []
-        for i, text, salt in _rows(left):
-            p = Passages(text, salt, width) if len(matches) else None
-            sizes.append(len(text))
-            if p is None or not len(p.first):
-                kept.append(text)
-                starts.append([])
-                ends.append([])
+        kept, counted, starts, ends = [], [], [], []
+        for ids, texts, salts in _some_rows(left):
+            if not len(matches):
+                kept += texts
                 continue
+            p = Passages(texts, salts, width)
             prints = p.prints()
             at = np.minimum(np.searchsorted(keys, prints), len(keys) - 1)
-            matched = keys[at] == prints
+            matched = np.flatnonzero(keys[at] == prints)
             at = at[matched]
             counts = n_matches[at]
             pick = np.repeat(first_match[at] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-            found, base = matches[pick], np.repeat(p.first[matched], counts)
-            other = found[:, 2] < i
+            found, passage = matches[pick], np.repeat(matched, counts)
+            base, document = p.first[passage], p.document[passage]
+            other = found[:, 2] < ids[document]
             if not earlier_only:
-                other |= found[:, 3] > i
-            start, end = (base + (found[:, 1] >> 16))[other], (base + (found[:, 1] & 0xFFFF))[other] + width
-            if len(start):
-                order = np.argsort(start, kind="stable")
-                start, reach = start[order], np.maximum.accumulate(end[order])
-                new = np.append(True, start[1:] > reach[:-1])
-                last = np.append(np.flatnonzero(new)[1:], len(start)) - 1
-                start, end = start[new], reach[last]
-            starts.append(start.tolist())
-            ends.append(end.tolist())
-            rest = b"".join(text[a:b] for a, b in zip([0, *ends[-1]], [*starts[-1], len(text)]))
-            kept.append(rest.decode("utf-8", "ignore").encode() if whole_characters and ends[-1] else rest)
-        numbers = pa.list_(pa.int64())
-        return pa.table({"id": left["id"], "carried": left["carried"], "n_bytes": pa.array(sizes, pa.int64()),
-                         "kept": pa.array(kept, pa.binary()), "starts": pa.array(starts, numbers),
-                         "ends": pa.array(ends, numbers)})
+                other |= found[:, 3] > ids[document]
+            start = (base + (found[:, 1] >> 16))[other]
+            end = (base + (found[:, 1] & 0xFFFF))[other] + width
+            order = np.argsort(start, kind="stable")
+            start, reach, document = start[order], np.maximum.accumulate(end[order]), document[other][order]
+            new = np.append(True, (start[1:] > reach[:-1]) | (document[1:] != document[:-1]))[:len(start)]
+            first = np.flatnonzero(new)
+            last = np.append(first[1:], len(start))[:len(first)] - 1
+            document = document[first]
+            start, end = start[first] - p.begins[document], reach[last] - p.begins[document]
+            counted.append(np.bincount(document, minlength=len(texts)))
+            starts.append(start)
+            ends.append(end)
+            bounds = np.append(0, np.cumsum(counted[-1]))
+            for k in np.flatnonzero(counted[-1]).tolist():
+                a, b = start[bounds[k]:bounds[k + 1]].tolist(), end[bounds[k]:bounds[k + 1]].tolist()
+                rest = b"".join(texts[k][i:j] for i, j in zip([0, *b], [*a, len(texts[k])]))
+                texts[k] = rest.decode("utf-8", "ignore").encode() if whole_characters else rest
+            kept += texts
+        offsets = np.append(0, np.cumsum(np.concatenate(counted))) if counted else np.zeros(len(left) + 1)
+        starts, ends = (pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(
+            np.concatenate([np.empty(0, np.int64), *x]))) for x in (starts, ends))
+        return pa.table({"id": left["id"], "carried": left["carried"],
+                         "n_bytes": pc.binary_length(left["content"]).cast(pa.int64()),
+                         "kept": pa.array(kept, pa.binary()), "starts": starts, "ends": ends})
 
     found = documents.groupBy("block").applyInArrow(anchors, ANCHORS)
     common = found.groupBy("bucket").applyInArrow(shared, SHARED)
