@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 
+import pytest
+
 from tillstar.llm.page_text import blocks_of, page_texts
 from tillstar.llm.perspectives import perspectives
-from tillstar.llm.warc import read_archives, write_archives
+from tillstar.llm.warc import archive, read_archives, records_of, write_archives
 from tillstar.session import fresh_dir
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body>
@@ -50,6 +52,16 @@ def test_archives_give_back_all_payloads(spark):
         assert r.payload == (None if revisit else payload)
 
 
+def test_records_of_any_length_are_read_and_a_cut_one_is_noticed():
+    # Digests as invented text that hardly compresses.
+    records = ["".join(hashlib.sha256(f"{n} {k}".encode()).hexdigest() for k in range(n)).encode()
+               for n in (1, 0, 50, 127, 128, 2000, 3)]
+    content = b"".join(archive(iter(records)))
+    assert list(records_of(content)) == records
+    with pytest.raises(ValueError, match="cut off"):
+        list(records_of(content[:-1]))
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     # Made-up dialogue turns.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, "ann", "Bye"),

@@ -24,6 +24,8 @@ SMALLEST_SHARED = 100
 DICTIONARY_BYTES = 64 << 10
 # The dictionary is trained on the records that begin an archive, up to this many bytes.
 TRAINING_BYTES = 4 << 20
+# A reader takes so many bytes at a time; what lies behind a record is copied.
+READ_BYTES = 4 << 10
 DICTIONARY_FRAME = 0x184D2A5D
 EMPTY_FRAME = "P*M\x18\x00\x00\x00\x00"
 DATE = "1970-01-01T00:00:00Z"
@@ -82,9 +84,15 @@ def records_of(content: bytes) -> Iterator[bytes]:
         if magic & 0xFFFFFFF0 == 0x184D2A50:
             at += 8 + size
             continue
-        frame = reader.decompressobj()
-        yield frame.decompress(memoryview(content)[at:])
-        at = len(content) - len(frame.unused_data)
+        frame, parts = reader.decompressobj(), []
+        while not frame.eof:
+            if at >= len(content):
+                raise ValueError("the archive's last record is cut off")
+            part = content[at:at + READ_BYTES]
+            parts.append(frame.decompress(part))
+            at += len(part)
+        at -= len(frame.unused_data)
+        yield b"".join(parts)
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
