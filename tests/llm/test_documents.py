@@ -181,6 +181,19 @@ def test_quality_tells_junk_from_prose(spark):
     assert sum(found[i].kept for i in range(200)) >= 170
 
 
+def test_quality_sees_word_order(spark):
+    """Words that begin and end alike: only their order tells prose from junk."""
+    r = random.Random(8)
+    ring = [f"naa{c}naa" for c in "bcdfghjklmpqrstvwxyz"]
+    prose = [" ".join(ring[(start + k) % 20] for k in range(40)) for start in (r.randrange(20) for _ in range(150))]
+    junk = [" ".join(r.sample(ring * 2, 40)) for _ in range(5)]
+    rows = [(i, t, "en") for i, t in enumerate(prose + junk)]
+    labels = spark.createDataFrame([(i, 1) for i in range(120)], "doc_id long, quality int")
+    found = {r.doc_id: r.kept for r in score_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()}
+    assert not any(found[150 + i] for i in range(5))
+    assert sum(found[i] for i in range(150)) >= 140
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
