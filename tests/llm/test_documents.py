@@ -194,6 +194,31 @@ def test_quality_sees_word_order(spark):
     assert sum(found[i] for i in range(150)) >= 140
 
 
+def test_quality_limits_for_languages_with_little_trusted_text(spark):
+    r = random.Random(9)
+    known = words(1, 100).split()
+    junk = "".join(r.choice("#*%$&| ") for _ in range(300))
+    rows = [(i, " ".join(r.choices(known, k=60)), "de" if i in (200, 201) else "fr" if i == 203 else "en") for i in range(204)]
+    rows += [(300, junk, "de"), (301, junk, "fr")]
+    labels = spark.createDataFrame([(i, 1) for i in [*range(150), 200]], "doc_id long, quality int")
+    found = {r.doc_id: r.kept for r in score_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()}
+    assert [found[i] for i in (200, 201, 203, 300, 301)] == [True, True, True, False, False]
+
+
+def test_quality_of_a_trusted_text_equals_that_of_a_model_without_it(spark):
+    """Counts taken out one text at a time, compared with counting the others."""
+    r = random.Random(10)
+    rows = [(i, " ".join(r.choice("abcdefghijklmnopqrst") for _ in range(60)), "en") for i in range(100)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+
+    def perplexity(trusted):
+        labels = spark.createDataFrame([(i, 1) for i in trusted], "doc_id long, quality int")
+        return {r.doc_id: r.perplexity for r in score_quality(documents, labels).collect()}[0]
+
+    # Only the discounts, which come from all trusted texts, may differ a little.
+    assert perplexity(range(100)) == pytest.approx(perplexity(range(1, 100)), rel=0.03)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

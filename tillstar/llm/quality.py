@@ -25,6 +25,9 @@ BLOCK_BYTES = 16 << 20
 TOGETHER = 1 << 20
 # A document is kept between these quantiles of its language's trusted documents.
 RANGE = (0.01, 0.99)
+# Fewer trusted documents don't show a language's range; it is widened to that
+# of all languages.
+ENOUGH = 100
 NO_LANGUAGE = "unknown"
 START = 1  # stands before the first word
 WORD_BITS, KEY_BITS = 40, 48
@@ -235,7 +238,8 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``documents`` has ``doc_id``, ``text`` and ``lang``; texts that ``labels``
     gives ``quality`` 1 are trusted.  Texts without words have no perplexity
-    and aren't kept.  A language without trusted documents keeps all others.
+    and aren't kept.  Languages with few or no trusted documents are measured
+    by those of all languages too; without any, all texts with words are kept.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES) + 1
@@ -297,7 +301,10 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
         score, "doc_id long, lang string, trusted boolean, perplexity double"), "perplexity")
     ends = [F.percentile_approx("perplexity", q, 10_000).alias(name) for q, name in zip(RANGE, ("low", "high"))]
     measured = scores.where("trusted and perplexity is not null")
-    limits = measured.groupBy("lang").agg(*ends)
-    kept = F.col("perplexity").isNotNull() & F.coalesce(
-        F.col("perplexity").between(F.col("low"), F.col("high")), F.lit(True))
-    return scores.join(limits, "lang", "left").select("doc_id", "lang", "perplexity", kept.alias("kept"))
+    limits = measured.groupBy("lang").agg(F.count("*").alias("n"), *ends)
+    overall = measured.agg(*[e.alias(f"any_{name}") for e, name in zip(ends, ("low", "high"))])
+    few = F.coalesce(F.col("n") < ENOUGH, F.lit(True))
+    low = F.when(few, F.least("low", "any_low")).otherwise(F.col("low"))
+    high = F.when(few, F.greatest("high", "any_high")).otherwise(F.col("high"))
+    kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity").between(low, high), F.lit(True))
+    return scores.join(limits, "lang", "left").join(F.broadcast(overall)).select("doc_id", "lang", "perplexity", kept.alias("kept"))
