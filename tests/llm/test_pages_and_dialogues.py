@@ -26,6 +26,22 @@ def test_article_text_is_kept_and_the_rest_dropped():
     assert blocks_of("1 < 2 and <!-- open") == (["1 < 2 and"], False)
 
 
+def test_names_of_topics_are_no_boilerplate():
+    page = """<div class="sidebar">Left</div><article class="post category-social tag-search"><h2 id="related-work">Work</h2>
+        <section id="search-methods"><p>Methods</p></section><h3 id="comments">On comments</h3>
+        <div class="wide share-buttons">Share</div><div data-id="ad" title="class=ad">Kept</div></article>"""
+    assert blocks_of(page) == (["Work", "Methods", "On comments", "Kept"], True)
+
+
+def test_skipped_elements_end_without_their_end_tag():
+    for page in ("<ul><li>a<li class=ad>x<ul><li>y</ul>z<li>b</ul>c", "<ul><li>a<li>b<li class=ad>x<ol><li>y</li></ol></ul>c",
+                 "<table><tr><td>a<td class=ad>x<table><tr><td>y</table><td>b</table>c",
+                 "<table><tr><td>a<td class=ad>x<tr><td>b<tr class=ad><td>y</table>c",
+                 "<dl><dt>a<dd class=ad>x<dt>b<dd class=ad>y</dl>c", "a<p>b<p class=ad>x<div>c</div>",
+                 "<section>a<p>b</p><div class=ad><div>x</div>y</section>c"):
+        assert blocks_of(f"<article>{page}</article>after") == (["a", "b", "c"], True), page
+
+
 def test_repeated_text_of_a_host_is_dropped(spark):
     menu = "<div>Home of the finest invented gardening advice on this whole site</div>"
     pages = [(i, f"https://a.example/{i}", f"{menu}<div>{'unique words of page number ' + str(i) * 9}</div>") for i in range(4)]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,13 +33,38 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cente
           "header", "hr", "html", "li", "main", "menu", "nav", "ol", "option", "p", "pre", "section", "summary",
           "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-# Words in class, id or role that mark boilerplate, unless "has-" or the like stands before.
-NAMED = re.compile(r"""(?:class|id|role)\s*=\s*["']?(?:[^"'>]*?[\s"'_-])?(?<!has-)(?<!with-)(?<!no-)
-    (?:ad|ads|advert|adverts|advertisement|advertising|alert|banner|breadcrumb|breadcrumbs|comment|comments|
-    complementary|consent|contentinfo|cookie|cookies|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|
-    newsletter|notice|pagination|popup|promo|promoted|related|replies|search|share|sharing|sidebar|social|sponsor|
-    sponsored|subscribe|widget)(?=[\s"'>_-]|\d|\Z)""", re.I | re.X)
-HEADER = re.compile(r"""(?:class|id)\s*=\s*["']?(?:[^"'>]*?[\s"'_-])?header(?=[\s"'>_-]|\Z)""", re.I)
+# Elements whose end tag may be left out, and the tags that end them as well.
+CELLS = {"td", "th", "tr", "tbody", "tfoot", "thead"}
+ENDED = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": CELLS, "th": CELLS,
+         "tr": CELLS - {"td", "th"}, **dict.fromkeys(("tbody", "tfoot", "thead"), {"tbody", "tfoot", "thead"})}
+# Elements with items of their own, whose tags don't end an item around them.
+LISTS = {"ul", "ol", "menu", "dl", "table"}
+PAIRED = (BLOCKS | DROPPED) - ENDED.keys() - VOID
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]++))?+""")
+# Names in class, id or role that mark boilerplate, alone or with words that say
+# nothing of a topic: "share-buttons" is boilerplate, "search-methods" isn't.
+NAMED = set("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo promoted related replies search share sharing sidebar social sponsor
+    sponsored subscribe widget""".split())
+NEUTRAL = set("""area articles bar block bottom box button buttons container content form global header icons inner item
+    items left links list main outer overlay page panel policy post posts primary right secondary section signup site
+    slot text title top unit wrap wrapper""".split())
+# Inside an article, ids of other elements are targets of links to its parts.
+BOXES = {"div", "ul", "ol"}
+
+
+def _is_boilerplate(name: str, more: str, inside: bool) -> bool:
+    """Whether an element's class, id or role marks it as boilerplate."""
+    named = NAMED if inside else NAMED | {"header"}
+    for key, value in ATTRIBUTE.findall(more):
+        key = key.lower()
+        if key in ("class", "role") or key == "id" and not (inside and name not in BOXES):
+            for label in value.strip("\"'").lower().split():
+                parts = {w.rstrip("0123456789") for w in re.split("[-_]+", label)} - {""}
+                if parts & named and parts <= named | NEUTRAL:
+                    return True
+    return False
 
 
 def blocks_of(page: str | None) -> tuple[list[str], bool]:
@@ -48,7 +74,9 @@ def blocks_of(page: str | None) -> tuple[list[str], bool]:
     blocks: list[tuple[str, bool]] = []
     text: list[str] = []
     inside: list[str] = []
-    skipped, depth, at = "", 0, 0
+    skipped, at = "", 0
+    opened: Counter = Counter()  # elements around the current one
+    within: Counter = Counter()  # elements inside the skipped one, itself included
 
     def close() -> None:
         block = " ".join("".join(text).split())
@@ -72,14 +100,21 @@ def blocks_of(page: str | None) -> tuple[list[str], bool]:
             at = close_tag.end() if close_tag else len(page)
             continue
         if skipped:
-            if skipped == "p" and name in BLOCKS:
-                skipped = ""  # a paragraph ends where another block begins
-            elif name == skipped:
-                depth += -1 if ends else 1
-                if not depth:
+            in_table = within["table"] or skipped in CELLS
+            if name in ENDED.get(skipped, ()) and not any(within[x] for x in LISTS):
+                skipped = ""
+            elif name not in PAIRED:
+                continue
+            elif not ends:
+                within[name] += 1
+                continue
+            elif within[name]:
+                within[name] -= 1
+                if name == skipped and not within[name]:
                     skipped = ""
-                    continue
                 continue
+            elif opened[name] and (name == "table" or not in_table):
+                skipped = ""  # an element around the skipped one ends, and it with it
             else:
                 continue
         if name in BLOCKS:
@@ -87,14 +122,18 @@ def blocks_of(page: str | None) -> tuple[list[str], bool]:
         elif name == "br":
             text.append(" ")
         if ends:
+            opened[name] -= opened[name] > 0
             if name in inside:
                 del inside[len(inside) - 1 - inside[::-1].index(name):]
             continue
-        drop = name in DROPPED or bool(more) and name not in {"html", "body", "main"} and bool(NAMED.search(more))
-        drop = drop or not inside and (name == "header" or bool(more) and name != "body" and bool(HEADER.search(more)))
+        drop = name in DROPPED or not inside and name == "header" or bool(more) and name not in {
+            "html", "body", *MAIN} and _is_boilerplate(name, more, bool(inside))
         if drop and name not in VOID:
-            skipped, depth = name, 1
-        elif name in MAIN:
+            skipped, within = name, Counter({name: 1} if name in PAIRED else {})
+            continue
+        if name in PAIRED:
+            opened[name] += 1
+        if name in MAIN:
             inside.append(name)
     close()
     main = [b for b, is_inside in blocks if is_inside]
