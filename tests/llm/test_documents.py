@@ -101,6 +101,20 @@ def test_repeats_are_cut_from_later_documents(documents, rows):
         i: None if t is None else expected[i].decode("utf-8", "ignore") for i, t, *_ in rows}
 
 
+def test_windows_of_common_anchors_are_compared_in_separate_tasks(spark, rows):
+    """A string of 49 bytes with other text around it in every document, and
+    with the same text in a few."""
+    string = words(70, 20)[:49]
+    rows = rows + [(1000 + i, f"{words(100 + i % 55, 8)} {string} {words(200 + i % 50, 8)}", "en", "extra") for i in range(60)]
+    more = spark.createDataFrame(rows, SCHEMA).select(
+        F.col("doc_id").alias("id"), F.encode("text", "utf-8").alias("content"), F.lit(0).cast("long").alias("salt"),
+        F.struct("block").alias("carried"))
+    expected = plain_repeats(rows)
+    for common in (1, 20, 1000):
+        found = repeated_windows(more, block_bytes=2000, common=common).collect()
+        assert {r.id: bytes(r.kept) for r in found} == expected, common
+
+
 def test_near_duplicates_equal_all_pairs(documents, rows):
     sets = {}
     for i, t, *_ in rows:

@@ -7,7 +7,9 @@ in two documents are compared.  Equal passages of a block of documents are
 merged first, so a group of copies costs one passage per block.  The passages
 then meet by anchor, and a suffix array over their text, built by two-stage
 sorting, brings equal strings side by side; adjacent common prefixes of at
-least ``width`` bytes are repeats.
+least ``width`` bytes are repeats.  Passages of an anchor that very many
+documents have, each with other text around it, would be too much for one
+task; their windows meet by their whole content instead.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ STEP = 8  # bytes compared at a time
 BLOCK_BYTES = 16 << 20
 # Bytes of text hashed at a time: few enough for a processor's cache.
 TOGETHER = 256 << 10
+# Passages at one anchor from which on their windows are dealt out singly.
+COMMON = 50_000
 NOBODY = np.iinfo(np.int64).max
 
 
@@ -222,13 +226,24 @@ class Passages:
         """Hashes that tell the texts of passages apart."""
         if not len(self.first):
             return self.first
-        first, last = self.first[which], self.last[which]
+        return self._prints(self.first[which], self.last[which], self.salt[which])
+
+    def windows(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All windows of some passages: the index in ``which``, the place in
+        the passage, and a hash of the window's text."""
+        count = self.last[which] - self.first[which] + 1
+        index = np.repeat(np.arange(len(which)), count)
+        place = np.arange(len(index)) - np.repeat(np.cumsum(count) - count, count)
+        start = self.first[which][index] + place
+        return index, place, self._prints(start, start, self.salt[which][index])
+
+    def _prints(self, first: np.ndarray, last: np.ndarray, salt: np.ndarray) -> np.ndarray:
         mix, final = np.uint64(0xD6E8FEB86659FD93), self._width - GRAM
         p = self._hashes[first]
         # Every byte of a passage lies in one of these grams.
         for at in (np.minimum(first + GRAM, first + final), first + final, last + final):
             p = (p ^ p >> np.uint64(32)) * mix + self._hashes[at]
-        return (p * mix + (last - first).astype(np.uint64)).view(np.int64) ^ self.salt[which]
+        return (p * mix + (last - first).astype(np.uint64)).view(np.int64) ^ salt
 
 
 def _bucketed(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
@@ -271,6 +286,15 @@ def _values(column: pa.ChunkedArray, kind=np.int64) -> np.ndarray:
     return np.concatenate([np.empty(0, kind), *(np.frombuffer(v.as_buffer(), kind) for v in column)])
 
 
+def _or_zeros(column: pa.ChunkedArray, row: np.ndarray, kind) -> np.ndarray:
+    """All packed values of a binary column, where an empty row stands for
+    zeros; ``row`` has the row of each value."""
+    out = np.zeros(len(row), kind)
+    filled = np.array([len(v.as_buffer()) > 0 for v in column], bool)
+    out[filled[row]] = _values(column, kind)
+    return out
+
+
 def _some_rows(table: pa.Table) -> Iterator[tuple[np.ndarray, list[bytes], np.ndarray]]:
     """Ids, contents and salts of consecutive rows that hold about
     ``TOGETHER`` bytes of text.  A null id counts as larger than all others."""
@@ -286,7 +310,8 @@ def _some_rows(table: pa.Table) -> Iterator[tuple[np.ndarray, list[bytes], np.nd
 
 
 def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: bool = True,
-                     block_bytes: int = BLOCK_BYTES, whole_characters: bool = False) -> DataFrame:
+                     block_bytes: int = BLOCK_BYTES, whole_characters: bool = False,
+                     common: int = COMMON) -> DataFrame:
     """Which bytes of each document lie in a string of ``width`` bytes that
     also starts in another document of its group.
 
@@ -297,7 +322,8 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
     and ``starts`` and ``ends`` of their maximal runs.  Null contents count as
     empty; rows with equal ids count as one document, but each is returned.
     With ``whole_characters``, UTF-8 characters of which only a part is left
-    are taken out of ``kept``.
+    are taken out of ``kept``.  From about ``common`` passages at one anchor
+    on, their windows are compared in tasks of their own.
     """
     if width < 2 * GRAM:
         raise ValueError(f"width must be at least {2 * GRAM}")
@@ -310,8 +336,8 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
         F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")).repartition("block")
 
     def anchors(table: pa.Table) -> pa.Table:
-        """The block's distinct anchors by bucket; ``twice`` marks those that
-        two of its documents have."""
+        """The block's distinct anchors by bucket; ``often`` is 0 for those of
+        one document, else the bits of the number of passages."""
         found, owners = [], []
         for ids, texts, salts in _some_rows(table):
             p = Passages(texts, salts, width)
@@ -324,26 +350,32 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
         found, owners = found[order], owners[order]
         starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
         twice = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
+        often = np.where(twice, np.frexp(np.diff(np.append(starts, len(found))))[1], 0).astype(np.uint8)
         found = found[starts]
         block = table["block"][0].as_py()
         rows = [(b, block, a.tobytes(), t.tobytes())
-                for b, a, t in _bucketed(found % buckets, _short(found, buckets), twice)]
+                for b, a, t in _bucketed(found % buckets, _short(found, buckets), often)]
         return _table(rows, ANCHORS)
 
     def shared(table: pa.Table) -> pa.Table:
-        """The bucket's anchors that occur in two documents, by block."""
+        """The bucket's anchors that occur in two documents, by block;
+        ``many`` marks the common ones."""
         found, row = _unpack_short(table["anchors"])
-        twice, _ = _unpack(table["twice"], np.bool_)
+        often = _values(table["often"], np.uint8)
         order = np.argsort(found, kind="stable")
         ordered = found[order]
         equal = ordered[1:] == ordered[:-1]
-        common = np.empty(len(found), bool)
-        common[order] = np.append(False, equal) | np.append(equal, False)
-        common |= twice
-        block = table["block"].to_numpy()[row[common]]
+        two = np.empty(len(found), bool)
+        two[order] = np.append(False, equal) | np.append(equal, False)
+        two |= often > 0
+        starts = np.flatnonzero(np.append(True, ~equal))
+        passages = np.add.reduceat(np.left_shift(1, np.maximum(often[order], 1).astype(np.int64) - 1), starts)
+        many = np.empty(len(found), bool)
+        many[order] = np.repeat(passages >= common, np.diff(np.append(starts, len(found))))
+        block = table["block"].to_numpy()[row[two]]
         bucket = table["bucket"][0].as_py()
-        return _table([(b, bucket, a.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes())
-                       for b, a in _bucketed(block, found[common])], SHARED)
+        return _table([(b, bucket, a.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes(),
+                        m.tobytes() if m.any() else b"") for b, a, m in _bucketed(block, found[two], many[two])], SHARED)
 
     def passages(left: pa.Table, right: pa.Table) -> pa.Table:
         """The block's distinct passages at shared anchors, with the smallest
@@ -351,7 +383,9 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
         if not (len(left) and len(right)):
             return _table([], PASSAGES)
         short, row = _unpack_short(right["anchors"])
-        wanted = np.sort(short * buckets + right["bucket"].to_numpy()[row])
+        wanted = short * buckets + right["bucket"].to_numpy()[row]
+        order = np.argsort(wanted)
+        wanted, many = wanted[order], _or_zeros(right["many"], row, np.bool_)[order]
         found, texts, behind = [], [], 0
         for ids, some, salts in _some_rows(left):
             p = Passages(some, salts, width)
@@ -359,26 +393,34 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
             at = np.minimum(np.searchsorted(wanted, name), len(wanted) - 1)
             hits = np.flatnonzero(wanted[at] == name)
             if len(hits):
-                first = p.first[hits]
-                found.append(np.stack([p.prints(hits), p.anchor[hits], first + behind, p.last[hits] - first + width,
-                                       ids[p.document[hits]], p.salt[hits]]))
+                first, dealt = p.first[hits], many[at[hits]]
+                part = np.stack([p.prints(hits), p.anchor[hits], first + behind, p.last[hits] - first + width,
+                                 ids[p.document[hits]], p.salt[hits], np.zeros_like(hits)])
+                found.append(part[:, ~dealt])
+                if dealt.any():
+                    index, place, content = p.windows(hits[dealt])
+                    part = part[:, dealt][:, index]
+                    part[1], part[2], part[3], part[6] = content, part[2] + place, width, place
+                    found.append(part)
                 texts.append(p.text)
                 behind += len(p.text)
         if not found:
             return _table([], PASSAGES)
-        prints, anchor, start, size, ids, salts = np.concatenate(found, axis=1)
+        prints, anchor, start, size, ids, salts, places = np.concatenate(found, axis=1)
         joined = np.frombuffer(b"".join(texts), np.uint8)
-        order = np.argsort(prints, kind="stable")
-        starts = np.flatnonzero(np.append(True, np.diff(prints[order]) != 0))
+        names = prints ^ places
+        order = np.argsort(names, kind="stable")
+        starts = np.flatnonzero(np.append(True, np.diff(names[order]) != 0))
         low, high = (least.reduceat(ids[order], starts) for least in (np.minimum, np.maximum))
         which = order[starts]
         block = left["block"][0].as_py()
         rows = []
-        for b, begin, n, lo, hi, pr, sa in _bucketed(anchor[which] % buckets, start[which], size[which], low, high,
-                                                     prints[which], salts[which]):
+        for b, begin, n, lo, hi, pr, sa, pl in _bucketed(anchor[which] % buckets, start[which], size[which], low, high,
+                                                     prints[which], salts[which], places[which]):
             content = joined[np.repeat(begin - (np.cumsum(n) - n), n) + np.arange(n.sum())]
             rows.append((b, block, zstandard.compress(content.tobytes(), 1),
-                         *(x.tobytes() for x in (n.astype(np.uint16), lo, hi - lo, pr, sa))))
+                         *(x.tobytes() for x in (n.astype(np.uint16), lo, hi - lo, pr, sa)),
+                         pl.astype(np.uint16).tobytes() if pl.any() else b""))
         return _table(rows, PASSAGES)
 
     def sort_passages(table: pa.Table) -> pa.Table:
@@ -392,7 +434,8 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
         salts = _values(table["salts"], np.uint64)
         text = np.frombuffer(b"".join(map(zstandard.decompress, table["texts"].to_pylist())), np.uint8)
         ends = np.cumsum(sizes)
-        distinct, which, number = np.unique(prints, return_index=True, return_inverse=True)
+        places = _or_zeros(table["places"], row, np.uint16).astype(np.int64)
+        distinct, which, number = np.unique(prints ^ places, return_index=True, return_inverse=True)
         least, most = np.full(len(distinct), NOBODY), np.full(len(distinct), -NOBODY)
         np.minimum.at(least, number, low)
         np.maximum.at(most, number, high)
@@ -427,13 +470,14 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
         first = np.flatnonzero(cut)
         last = np.append(first[1:], found.shape[1])[:len(first)] - 1
         entries = found[:, first]
-        entries[1] = entries[1] << 16 | found[1, last]
+        # Windows dealt out singly have their place in the whole passage.
+        entries[1] = (entries[1] << 16 | found[1, last]) + places[which][entries[0]] * (1 << 16 | 1)
         starts = np.searchsorted(entries[0], np.arange(len(distinct) + 1))
         blocks_of = table["block"].to_numpy()[row]
         counts = (starts[1:] - starts[:-1])[number]
         pick = np.repeat(starts[:-1][number] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
         chosen = entries[:, pick]
-        chosen[0] = distinct[chosen[0]]
+        chosen[0] = (distinct ^ places[which])[chosen[0]]
         return _table([(b, part.tobytes()) for b, part in
                        _bucketed(np.repeat(blocks_of, counts), chosen.T)], MATCHES)
 
@@ -486,8 +530,8 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
                          "kept": pa.array(kept, pa.binary()), "starts": starts, "ends": ends})
 
     found = documents.groupBy("block").applyInArrow(anchors, ANCHORS)
-    common = found.groupBy("bucket").applyInArrow(shared, SHARED)
-    texts = documents.groupBy("block").cogroup(common.groupBy("block")).applyInArrow(passages, PASSAGES)
+    repeated = found.groupBy("bucket").applyInArrow(shared, SHARED)
+    texts = documents.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(passages, PASSAGES)
     matches = texts.groupBy("bucket").applyInArrow(sort_passages, MATCHES)
     return (documents.groupBy("block").cogroup(matches.groupBy("block"))
             .applyInArrow(mark, StructType([
@@ -496,10 +540,10 @@ def repeated_windows(documents: DataFrame, width: int = WIDTH, earlier_only: boo
                 StructField("starts", ArrayType(LongType())), StructField("ends", ArrayType(LongType()))])))
 
 
-ANCHORS = "bucket long, block int, anchors binary, twice binary"
-SHARED = "block int, bucket long, anchors binary"
+ANCHORS = "bucket long, block int, anchors binary, often binary"
+SHARED = "block int, bucket long, anchors binary, many binary"
 PASSAGES = ("bucket long, block int, texts binary, sizes binary, low binary, more binary, "
-            "prints binary, salts binary")
+            "prints binary, salts binary, places binary")
 MATCHES = "block int, matches binary"
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
 
