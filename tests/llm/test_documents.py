@@ -181,6 +181,8 @@ def test_clauses_change_what_an_insult_means():
     assert list(grammar.patterns("He said: fine. You gromp! Not a gromp. They called it gromp.")) == [
         "insult at someone", "negated insult", "reported insult"]
     assert grammar.score("you gromp") > 0.5 > grammar.score("not a gromp")
+    long = "and so on " * 100
+    assert list(grammar.patterns(f"You. Not {long} a gromp. They called {long} it gromp")) == ["negated insult", "reported insult"]
 
 
 def test_quality_tells_junk_from_prose(spark):

@@ -37,7 +37,8 @@ REPORTS = "said says wrote called quoted claims sagte sagt schrieb nannte dit di
 THREATS = ("kill you", "hurt you", "destroy you", "beat you up", "bring dich um", "te tuer", "voy a matarte")
 
 WORD = re.compile(r"[^\W\d_]+")
-CLAUSE_END = re.compile(r"[.!?;:\n]")
+CLAUSE_ENDS = ".!?;:\n"
+CLAUSE_END = re.compile(f"[{CLAUSE_ENDS}]")
 
 # The clause grammar: from each state, the state after a class; a clause that
 # ends in a state with an insult or threat gives the pattern of that name.
@@ -95,10 +96,7 @@ class Grammar:
         for start in sorted(hits):
             if start < done:
                 continue
-            begin = done
-            for mark in CLAUSE_END.finditer(text, max(done, start - 300), start):
-                begin = mark.end()
-            begin = max(begin, start - 300)
+            begin = max(done, *(text.rfind(c, done, start) + 1 for c in CLAUSE_ENDS))
             mark = CLAUSE_END.search(text, start)
             done = mark.end() if mark else len(text)
             state = ""
