@@ -18,6 +18,9 @@ from tillstar.llm.queries import is_held_out, table
 from tillstar.llm.repeats import remove_repeats
 from tillstar.llm.toxicity import learn_grammar, score_toxicity
 
+# Words in the runs by which documents are compared.
+SHINGLE = 5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity grammar doesn't reject."""
@@ -27,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
+    kept = near_duplicates(docs, shingle=SHINGLE).where("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 

@@ -1,6 +1,6 @@
 """Near-duplicate documents by circulant MinHash.
 
-A document's set holds its distinct four-word shingles.  Two permutations of
+A document's set holds its distinct shingles, runs of a few words.  Two permutations of
 the 32-bit numbers give the whole signature: the first scatters the shingles,
 the second, shifted by one place for each coordinate, ranks them.  Documents
 that agree on all coordinates of a band are candidates, and candidates are
@@ -65,11 +65,11 @@ SKETCH = pa.struct([("n_shingles", pa.int64()), ("fingerprint", pa.binary()), ("
 
 @F.arrow_udf(StructType([StructField("n_shingles", LongType()), StructField("fingerprint", BinaryType()),
                          StructField("bands", ArrayType(LongType()))]))
-def sketch(text: pa.Array) -> pa.Array:
+def sketch(text: pa.Array, shingle: pa.Array) -> pa.Array:
     """Size of the text's set, a 128-bit hash of it and a hash of each band."""
     rows = []
-    for value in text:
-        shingles = shingle_set(value.as_py())
+    for value, size in zip(text, shingle):
+        shingles = shingle_set(value.as_py(), size.as_py())
         bands = []
         if len(shingles):
             coordinates = signature(shingles, BANDS * ROWS).reshape(BANDS, ROWS)
@@ -81,9 +81,9 @@ def sketch(text: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(BinaryType())
-def packed_set(text: pa.Array) -> pa.Array:
+def packed_set(text: pa.Array, shingle: pa.Array) -> pa.Array:
     """The text's shingle hashes as packed 64-bit numbers."""
-    return pa.array([shingle_set(t.as_py()).tobytes() for t in text], pa.binary())
+    return pa.array([shingle_set(t.as_py(), size.as_py()).tobytes() for t, size in zip(text, shingle)], pa.binary())
 
 
 def links_within(table: pa.Table) -> pa.Table:
@@ -124,12 +124,13 @@ def links_within(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(leaves, pa.int64()), "b": pa.array(roots, pa.int64())})
 
 
-def near_duplicates(documents: DataFrame, block: int = 1000) -> DataFrame:
+def near_duplicates(documents: DataFrame, block: int = 1000, shingle: int = SHINGLE) -> DataFrame:
     """The near-duplicate component of each document.
 
     Takes ``doc_id`` long and ``text``; returns ``doc_id``, ``n_shingles`` and
     ``component_id``: the smallest id that can be reached over links between
-    documents of which ``PERCENT`` of all their shingles are common.  Texts
+    documents of which ``PERCENT`` of all their shingles, runs of ``shingle``
+    words, are common.  Texts
     that are null or have no words are linked with nothing.
 
     Documents with equal sets form a class, compared once.  Classes that share
@@ -137,7 +138,7 @@ def near_duplicates(documents: DataFrame, block: int = 1000) -> DataFrame:
     sets are compared ``block`` against ``block``, so that no task holds a
     whole large group, and only links leave a task.
     """
-    sketches = written(documents.select(F.col("doc_id").cast("long").alias("doc_id"), sketch("text").alias("s"))
+    sketches = written(documents.select(F.col("doc_id").cast("long").alias("doc_id"), sketch("text", F.lit(shingle)).alias("s"))
                        .select("doc_id", "s.*"), "sketches")
     classes = (sketches.where("n_shingles > 0").groupBy("fingerprint")
                .agg(F.min("doc_id").alias("class"), F.first("bands").alias("bands")))
@@ -150,7 +151,7 @@ def near_duplicates(documents: DataFrame, block: int = 1000) -> DataFrame:
     members = (groups.join(blocks, "component")
                .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks"))))
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").dropDuplicates(["id"])
-    sets = members.join(texts, "id").withColumn("shingles", packed_set("text")).drop("text")
+    sets = members.join(texts, "id").withColumn("shingles", packed_set("text", F.lit(shingle))).drop("text")
     # Each block meets every other block of its group once.
     met = (sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
            .select("component", "id", "shingles", F.least("own", "other").alias("first"),
