@@ -29,16 +29,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    kept = near_duplicates(docs, shingle=SHINGLE).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each near-duplicate group, and all
+    documents without an id."""
+    copies = near_duplicates(docs, shingle=SHINGLE).where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; those of which
-    nothing remains are dropped."""
-    cut = remove_repeats(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.where("text is null or text != ''")
+    nothing remains are dropped.  Texts that were null or empty before stay."""
+    cut = remove_repeats(docs.withColumn("had text", F.col("text") != "")).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.where("text is null or text != '' or not `had text`").drop("had text")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

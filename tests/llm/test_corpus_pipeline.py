@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import drop_near_duplicates
+from corpus_pipeline import cut_repeats, drop_near_duplicates
 
 SCHEMA = "doc_id long, text string, n_chars long"
 
@@ -15,3 +15,14 @@ def test_documents_below_the_limit_on_five_words_stay(spark):
     assert {r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()} == {1, 2}
     docs = spark.createDataFrame([(1, " ".join(text), 0), (2, " ".join(one_edit), 0)], SCHEMA)
     assert {r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()} == {1}
+
+
+def test_rows_without_id_or_text_stay(spark):
+    text = " ".join(f"word{k}" for k in range(30))
+    docs = spark.createDataFrame([(None, "no id", 5), (None, None, None), (1, text, 0), (2, text, 0), (3, "", 0), (4, None, None)], SCHEMA)
+    kept = drop_near_duplicates(spark, docs, "")
+    assert sorted(map(str, (r.doc_id for r in kept.collect()))) == ["1", "3", "4", "None", "None"]
+    cut = cut_repeats(spark, docs, "")
+    assert cut.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in cut.collect()), key=str) == sorted(
+        [(None, "no id"), (None, None), (1, text), (3, ""), (4, None)], key=str)
