@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.components import connected_components
 from tillstar.llm.decontaminate import contamination
 from tillstar.llm.near_duplicates import near_duplicates
-from tillstar.llm.order_minhash import fingerprint, fingerprint_edits, likeness
+from tillstar.llm.order_minhash import GRAM, SKETCHES, TUPLE, likeness, order_minhash
 from tillstar.llm.pieces import decode_pieces, encode_and_decode, encode_pieces, read_model
 from tillstar.llm.quality import score_quality
 from tillstar.llm.repeats import common_prefixes, remove_repeats, repeated_windows, suffix_array
@@ -151,17 +151,48 @@ def test_benchmark_windows_are_found(spark, documents, rows):
         assert texts[i][span.start:span.end] in item[:120] and found[i].n_hit == len(texts[i][span.start:span.end].split())
 
 
-def test_fingerprints_follow_edits(spark, documents, rows):
-    found = {r.doc_id: r for r in fingerprint_edits(documents.repartition(5)).withColumn(
-        "near", likeness("fingerprint", "edited_fingerprint")).collect()}
-    texts = [t or "" for _, t, *_ in rows]
-    for k, (i, *_) in enumerate(rows):
-        text, other = texts[k], texts[(k + 1) % len(texts)]
-        cut = len(text) // 4
-        assert found[i].edited == text[:len(text) - cut] + other[:cut]
-        assert (found[i].fingerprint, found[i].next_fingerprint) == (fingerprint(text), fingerprint(other))
-        assert 0 <= found[i].near <= 1
-    assert fingerprint(None) == fingerprint("") != fingerprint("a")
+def plain_fingerprint(text: str) -> list[int]:
+    """Order MinHash with lists and loops instead of arrays."""
+    def mix(x):
+        x = (x ^ x >> 16) * 0x7FEB352D % 2**32
+        x = (x ^ x >> 15) * 0x846CA68B % 2**32
+        return x ^ x >> 16
+
+    size = min(GRAM, len(text))
+    keys, seen = [], Counter()
+    for start in range(len(text) - size + 1):
+        gram = text[start:start + size]
+        h = 0
+        for k, c in enumerate(gram, 1):
+            h = (mix((h + ord(c)) % 2**32) + k) % 2**32
+        keys.append(mix((h + seen[gram] * 0x9E3779B1) % 2**32))
+        seen[gram] += 1
+    out = []
+    for s in range(1, SKETCHES + 1):
+        odd = s * 0x9E3779B97F4A7C15 % 2**64 >> 32 | 1
+        chosen = sorted(sorted(range(len(keys)), key=lambda i: (keys[i] * odd % 2**32, i))[:TUPLE])
+        h = 0
+        for k, i in enumerate(chosen):
+            h = mix((h * 31 + keys[i] + k) % 2**32)
+        out.append(h)
+    return out
+
+
+def test_fingerprints_equal_a_plain_version(documents, rows):
+    texts = {i: t or "" for i, t, *_ in rows}
+    found = {r.doc_id: r.f for r in documents.select("doc_id", order_minhash("text").alias("f")).collect()}
+    for i, text in texts.items():
+        assert [int(found[i][k:k + 8], 16) for k in range(0, 8 * SKETCHES, 8)] == plain_fingerprint(text)
+
+
+def test_fingerprints_follow_edits_and_order(spark):
+    text = words(60, 400)
+    half = len(text) // 2
+    edits = [text, text[:-40] + words(61, 8), text[half:] + text[:half], words(62, 400)]
+    pairs = spark.createDataFrame([(text, e) for e in edits], "a string, b string")
+    near = [r.n for r in pairs.select(order_minhash("a").alias("a"), order_minhash("b").alias("b")).select(
+        likeness("a", "b").alias("n")).collect()]
+    assert near[0] == 1 > near[1] > near[2] > near[3] and near[1] > 0.7 and near[3] < 0.1
 
 
 def test_toxicity_is_learned_from_labels(spark):
@@ -242,6 +273,6 @@ def test_empty_tables_give_empty_results(spark):
     assert near_duplicates(none).count() == 0
     assert remove_repeats(none).count() == 0
     assert contamination(none, benchmark).count() == 0
-    assert fingerprint_edits(none).count() == 0
+    assert none.select(order_minhash("text")).count() == 0
     assert score_quality(none, labels).count() == 0
     assert learn_grammar(none, labels).stems == []

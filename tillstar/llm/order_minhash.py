@@ -7,17 +7,11 @@ in which they stand in the text, they are hashed to one coordinate.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-from tillstar.llm.components import written
+from pyspark.sql.types import StringType
 
 GRAM = 5
 TUPLE = 2
@@ -87,86 +81,3 @@ def likeness(a: str | Column, b: str | Column) -> Column:
     same = F.aggregate(F.sequence(F.lit(0), F.lit(SKETCHES - 1)), F.lit(0), lambda n, k: n + F.when(
         F.substring(a, k * 8 + 1, 8) == F.substring(b, k * 8 + 1, 8), 1).otherwise(0))
     return same / F.lit(float(SKETCHES))
-
-
-def with_following(documents: DataFrame, compute: Callable[[tuple, tuple], tuple], schema: StructType) -> DataFrame:
-    """Apply ``compute(row, following)`` to every document and the one with
-    the next larger ``doc_id``; the first document follows the last.
-
-    Rows are ``(doc_id, text)`` and null texts count as empty.  The documents
-    are sorted in ranges, and each range is one stream through a task.  A
-    range's last document needs the first of the next range: both leave the
-    task with their texts and meet in a join over one row for each range.
-    """
-    border = StructType([StructField("part", LongType()), StructField("head_id", LongType()),
-                         StructField("head_text", StringType()), StructField("last_id", LongType()),
-                         StructField("last_text", StringType())])
-    both = StructType([*schema, *border])
-    arrow = to_arrow_schema(both)
-
-    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head = last = None
-        for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                row = (doc_id.as_py(), text.as_py() or "")
-                if last is None:
-                    head = row
-                else:
-                    out.append((*compute(last, row), *[None] * len(border)))
-                last = row
-            if out:
-                yield _batch(out, arrow)
-        if last is not None:
-            part = TaskContext.get().partitionId()
-            yield _batch([(*[None] * len(schema), part, *head, *last)], arrow)
-
-    done = written(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                   .repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(stream, both), "following")
-    borders = done.where("part is not null").select(*border.names)
-    # Only the numbers of the ranges pass through one task.
-    parts = borders.select("part", F.coalesce(F.lead("part").over(Window.orderBy("part")),
-                                              F.min("part").over(Window.partitionBy())).alias("next"))
-    heads = borders.select(F.col("part").alias("next"), "head_id", "head_text")
-    pairs = borders.drop("head_id", "head_text").join(parts, "part").join(heads, "next")
-
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _batch([compute((r["last_id"], r["last_text"]), (r["head_id"], r["head_text"]))
-                          for r in batch.to_pylist()], to_arrow_schema(schema))
-
-    return done.where("part is null").select(*schema.names).union(pairs.mapInArrow(close, schema))
-
-
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [()] * len(schema)
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
-
-
-EDITED = StructType([StructField("doc_id", LongType()), StructField("n_chars", LongType()),
-                     StructField("edited", StringType()), StructField("fingerprint", StringType()),
-                     StructField("edited_fingerprint", StringType()), StructField("next_fingerprint", StringType())])
-
-
-def fingerprint_edits(documents: DataFrame) -> DataFrame:
-    """Fingerprint each text, the next document's text and an edited text, to
-    show how likeness falls with editing: the last quarter of the text gives
-    way to the beginning of the next document."""
-    known: list[tuple[str, str]] = []
-
-    def own(text: str) -> str:
-        # The next document's fingerprint is wanted again one row later.
-        for t, f in known:
-            if t == text:
-                return f
-        known.append((text, fingerprint(text)))
-        del known[:-2]
-        return known[-1][1]
-
-    def compute(row: tuple[int, str], following: tuple[int, str]) -> tuple:
-        text, other = row[1], following[1]
-        cut = len(text) // 4
-        edited = text[:len(text) - cut] + other[:cut]
-        return row[0], len(text), edited, own(text), fingerprint(edited), own(other)
-
-    return with_following(documents, compute, EDITED)

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.decontaminate import contamination
+from tillstar.llm.fill_in_middle import fill_in_middle, restored
 from tillstar.llm.near_duplicates import near_duplicates
-from tillstar.llm.order_minhash import fingerprint_edits, likeness
 from tillstar.llm.page_text import page_texts
 from tillstar.llm.perspectives import perspectives
 from tillstar.llm.pieces import encode_and_decode, read_model
 from tillstar.llm.quality import score_quality
 from tillstar.llm.repeats import repeated_windows
+from tillstar.llm.secret_scan import BASE_RULES, find_secrets
 from tillstar.llm.toxicity import learn_grammar, score_toxicity
 from tillstar.llm.warc import read_archives, write_archives
 from tillstar.session import fresh_dir
@@ -63,14 +64,6 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
 
 
-def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of each document and an edited text, and their likeness."""
-    found = fingerprint_edits(table(spark, folder, "documents"))
-    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
-                        "edited_fingerprint", likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-                        likeness("fingerprint", "next_fingerprint").alias("near_next"))
-
-
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return page_texts(table(spark, folder, "pages")).select(
@@ -100,3 +93,28 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def speaker_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as each of its speakers would have led it."""
     return perspectives(table(spark, folder, "conversations"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens: the numbers of the
+    base kinds, a digest of their spans, and the spans of all kinds."""
+    found = table(spark, folder, "documents").select("doc_id", find_secrets("text").alias("found"))
+    base = [r.kind for r in BASE_RULES]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("found", lambda s: s["kind"].isin(*kinds))
+
+    def listed(spans: str | Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+                        F.sha2(listed(of(*base)), 256).alias("base_sha256"),
+                        listed("found").alias("spans"))
+
+
+def middle_last_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is reordered to learn filling in its middle, with
+    digests of the reordered text and of the text rebuilt from it."""
+    found = table(spark, folder, "documents").select("doc_id", fill_in_middle("text", "doc_id").alias("cut")).select("doc_id", "cut.*")
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored("output", "form"), 256).alias("restored_sha256"))
