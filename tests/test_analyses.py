@@ -28,6 +28,7 @@ UNORDERED = [
     (reports.customer_segment_summary, reports.CUSTOMER_SEGMENT_SUMMARY_SQL),
     (reports.product_segment_summary, reports.PRODUCT_SEGMENT_SUMMARY_SQL),
     (reports.publish_reports, reports.PUBLISH_REPORTS_SQL),
+    (reports.customer_lifetime_value, reports.CUSTOMER_LIFETIME_VALUE_SQL),
 ]
 
 ORDERED = [

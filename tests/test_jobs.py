@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar import schemas
 from tillstar.functions.dates import completed_months
-from tillstar.plans import ingest, warehouse
+from tillstar.plans import ingest, reports, warehouse
 from tillstar.plans.ingest import DeliveryStore
 from tillstar.sources.deliveries import DeliveryRejected, valid_rows
 from tillstar.streaming import deliveries as streams
@@ -103,7 +103,7 @@ def test_write_warehouse_round_trip_and_refusal(spark, data_root):
     with pytest.raises(warehouse.TableExists):
         warehouse.write_warehouse(spark, data_dir, ns)
     inventory = {r.table_name: (r.table_schema, r.table_type, r.row_count)
-                 for r in warehouse.namespace_inventory(spark, ns).collect()}
+                 for r in warehouse.table_inventory(spark, ns).collect()}
     assert inventory == {n: (ns, "BASE TABLE", counts[n]) for n in schemas.WAREHOUSE_TABLES}
 
 
@@ -206,11 +206,51 @@ def test_file_in_parts_loses_and_repeats_no_line(spark, data_root):
     assert sorted(map(tuple, months.current().collect())) == sorted(map(tuple, want))
 
 
-def test_inventory_counts_the_given_folder(spark, data_root):
-    for folder in ("sf0.001", "sf0.01", "sf0.001"):
-        data_dir = os.path.join(data_root, folder)
-        found = {r.table_name: r.row_count for r in warehouse.table_inventory(spark, data_dir, "inventory_of_two").collect()}
-        assert found == {n: spark.read.parquet(os.path.join(data_dir, f"{n}.parquet")).count() for n in schemas.WAREHOUSE_TABLES}
+# Invented tables with one buyer.
+ANN = (1, 101, "C1", "Ann", "Lee", "Spain", "Single", "Female", dt.date(1990, 1, 1), dt.date(2020, 1, 1))
+TYRE = (7, 71, "T7", "Tyre", "AC", "Parts", "Road", "Yes", 10, "Road", dt.date(2020, 1, 1))
+
+
+def _sale(order: str, amount: int, customer: int = 1) -> tuple:
+    return order, 7, customer, dt.date(2024, 5, 1), None, None, amount, 1, amount
+
+
+def test_lasting_views_follow_the_tables_in_other_sessions(spark):
+    data_dir = write_tables(spark, {schemas.CUSTOMERS: [ANN], schemas.PRODUCTS: [TYRE], schemas.SALES: [_sale("A", 30)]})
+    ns = f"v_{uuid.uuid4().hex[:8]}"
+    warehouse.write_warehouse(spark, data_dir, ns)
+    for _ in range(2):  # views are replaced
+        made = {tuple(r) for r in warehouse.create_report_views(spark, ns).collect()}
+        assert made == {("report_customers", 1, 30), ("report_products", 1, 30)}
+    spark.createDataFrame([_sale("B", 12), _sale("C", 5, customer=99)], schemas.SALES_SCHEMA).write.insertInto(f"{ns}.fact_sales")
+    other = spark.newSession()
+    rows = other.table(f"{ns}.report_customers").select("customer_key", "total_orders", "total_sales").collect()
+    assert {tuple(r) for r in rows} == {(1, 2, 42), (None, 1, 5)}
+    assert other.table(f"{ns}.report_products").first().total_sales == 47
+    kinds = {r.table_name: r.table_type for r in warehouse.table_inventory(spark, ns).collect()}
+    assert kinds == {**dict.fromkeys(schemas.WAREHOUSE_TABLES, "BASE TABLE"), "report_customers": "VIEW", "report_products": "VIEW"}
+
+
+def test_published_reports_see_appended_sales(spark):
+    data_dir = write_tables(spark, {schemas.CUSTOMERS: [ANN], schemas.PRODUCTS: [TYRE], schemas.SALES: [_sale("A", 30)]})
+    assert reports.publish_reports(spark, data_dir).first().total_sales == 30
+    spark.createDataFrame([_sale("B", 12)], schemas.SALES_SCHEMA).write.mode("append").parquet(f"{data_dir}/fact_sales.parquet")
+    assert spark.table("report_customers").first().total_sales == 42
+    assert spark.table("report_products").first().total_sales == 42
+
+
+def test_a_failing_snapshot_keeps_the_earlier_one(spark, monkeypatch):
+    data_dir = write_tables(spark, {schemas.CUSTOMERS: [ANN], schemas.PRODUCTS: [TYRE], schemas.SALES: [_sale("A", 30)]})
+    ns = f"k_{uuid.uuid4().hex[:8]}"
+    warehouse.snapshot_reports(spark, data_dir, ns, "2025-01-15")
+    before = spark.table(f"{ns}.report_customers").collect()
+    with monkeypatch.context() as broken:
+        broken.setattr(warehouse, "product_report", lambda *args: spark.range(1).select(F.raise_error(F.lit("stopped"))))
+        with pytest.raises(Exception, match="stopped"):
+            warehouse.snapshot_reports(spark, data_dir, ns, "2026-01-15")
+    assert spark.table(f"{ns}.report_customers").collect() == before
+    warehouse.snapshot_reports(spark, data_dir, ns, "2026-01-15")
+    assert spark.table(f"{ns}.report_customers").first().recency == before[0].recency + 12
 
 
 def test_completed_months_to_an_earlier_date(spark):

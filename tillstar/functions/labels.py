@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Product revenue tiers, highest first.  "High-Perfomer" is the spelling of
+# The highest product revenue tier.  "High-Perfomer" is the spelling of
 # the published report; the corrected report uses "High-Performer".
 HIGH_PERFORMER = "High-Perfomer"
 HIGH_PERFORMER_CORRECTED = "High-Performer"
-MID_PERFORMER = "Mid-Performer"
-LOW_PERFORMER = "Low-Performer"
 
 # Customer segments.
 VIP = "VIP"
@@ -89,10 +87,3 @@ def age_group(age: ColumnOrName) -> Column:
             .when(a.between(30, 39), AGE_30S)
             .when(a.between(40, 49), AGE_40S)
             .otherwise(AGE_50_PLUS))
-
-
-def product_segment(revenue: ColumnOrName, high: int = 50000, mid: int = 10000,
-                    corrected: bool = False) -> Column:
-    r = _col(revenue)
-    top = HIGH_PERFORMER_CORRECTED if corrected else HIGH_PERFORMER
-    return F.when(r > high, top).when(r >= mid, MID_PERFORMER).otherwise(LOW_PERFORMER)

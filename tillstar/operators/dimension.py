@@ -19,10 +19,6 @@ that key exactly as it would multiply the lines.  Fact keys that match no
 dimension row (and NULL keys) keep NULL dimension columns and so merge into
 one NULL group.  Distinct counts of the fact key itself are exact as well,
 since per-key rows carry the key.
-
-:func:`entity_summary` serves the per-entity reports, whose groups hold a
-single key each, and also keeps distinct counts of other fact columns
-exact, including for the group of unmatched lines.
 """
 
 from __future__ import annotations
@@ -100,97 +96,3 @@ def measure_by_dimension(fact: DataFrame, dim: DataFrame, key: str,
     joined = keyed.join(attrs, keyed["_fk"] == attrs["_dk"], "left")
     merged = [_merge(m, i) for i, m in enumerate(measures)]
     return joined.groupBy(*groups, *fact_groups).agg(*merged)
-
-
-def _direct(m: Measure) -> Column:
-    col = F.col(m.column)
-    return {
-        "sum": F.sum(col),
-        "count": F.count(col),
-        "min": F.min(col),
-        "max": F.max(col),
-        "distinct": F.count_distinct(col),
-    }[m.kind].alias(m.name)
-
-
-def _per_key_summary(fact: DataFrame, key: str, measures: list[Measure]) -> DataFrame:
-    """One row per non-NULL fact key (``_fk``) with a partial ``_p<i>`` for
-    every measure; distinct measures hold exact distinct counts.
-
-    Distinct counts avoid Spark's generic rewrite, which copies every line
-    once per distinct column: the plain measures are aggregated at the
-    grain of (key, first distinct column) and rolled up to the key, where
-    counting the grain values gives that column's distinct count; each
-    further distinct column is counted from its own distinct (key, value)
-    pairs.  Every step groups on two columns or merges partial rows, so a
-    key with a third of all lines is spread over many tasks.
-    """
-    partial = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
-    rollup = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
-    keyed_lines = fact.where(F.col(key).isNotNull()).withColumn("_fk", F.col(key))
-    distinct = [(i, m) for i, m in enumerate(measures) if m.kind == "distinct"]
-    plain = [(i, m) for i, m in enumerate(measures) if m.kind != "distinct"]
-    if not distinct:
-        return keyed_lines.groupBy("_fk").agg(
-            *[partial[m.kind](F.col(m.column)).alias(f"_p{i}") for i, m in plain])
-    first_i, first = distinct[0]
-    grain = (keyed_lines.groupBy("_fk", F.col(first.column).alias("_grain"))
-             .agg(*[partial[m.kind](F.col(m.column)).alias(f"_p{i}") for i, m in plain], F.count(F.lit(1)).alias("_lines")))
-    keyed = grain.groupBy("_fk").agg(F.count("_grain").alias(f"_p{first_i}"),
-                                     *[rollup[m.kind](F.col(f"_p{i}")).alias(f"_p{i}") for i, m in plain])
-    for i, m in distinct[1:]:
-        counts = (keyed_lines.where(F.col(m.column).isNotNull())
-                  .select("_fk", F.col(m.column).alias("_value")).distinct()
-                  .groupBy("_fk").agg(F.count(F.lit(1)).alias(f"_p{i}")))
-        keyed = (keyed.join(counts, "_fk", "left")
-                 .withColumn(f"_p{i}", F.coalesce(F.col(f"_p{i}"), F.lit(0).cast("bigint"))))
-    return keyed
-
-
-def entity_summary(fact: DataFrame, dim: DataFrame, key: str, dim_columns: list[str],
-                   attrs: list[Column], measures: list[Measure]) -> DataFrame:
-    """One row per dimension-side entity, and one row for all unmatched lines.
-
-    Semantics equal ``fact LEFT JOIN dim ON key GROUP BY attrs`` where
-    ``attrs`` are expressions over ``dim_columns`` that include the
-    dimension's key, so every matched group holds exactly one key.  Measure
-    kinds: ``sum``, ``count``, ``min``, ``max`` and ``distinct`` (distinct
-    non-NULL values of a fact column).
-
-    Plan: the fact is reduced to one row per key first (partial aggregation
-    on the map side, distinct counts included; see
-    :func:`_per_key_summary`), the per-key rows join the dimension, and
-    groups merge per-key values; a repeated identical
-    dimension row multiplies sums and counts as the literal join would.
-    The lines of keys that match no dimension row (found through the small
-    set of such keys) and the lines with a NULL key (a plain filter) are
-    aggregated directly, which keeps their distinct counts exact across
-    keys.
-    """
-    keyed = _per_key_summary(fact, key, measures)
-    others = [c for c in dim_columns if c != key]
-    dim_rows = dim.select(F.col(key).alias("_dk"), *[F.col(c) for c in others])
-    # On matched rows the fact key equals the dimension key; taking the key
-    # from the fact side keeps the per-key partitioning, so regrouping by
-    # the entity needs no further shuffle.
-    matched = (keyed.join(dim_rows, keyed["_fk"] == dim_rows["_dk"], "inner")
-               .withColumn(key, F.col("_fk")))
-    merge = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max, "distinct": F.max}
-    projected = matched.select(*attrs, *[F.col(f"_p{i}") for i in range(len(measures))])
-    names = [f.name for f in projected.schema.fields[:len(attrs)]]
-    matched_groups = projected.groupBy(*names).agg(
-        *[merge[m.kind](F.col(f"_p{i}")).alias(m.name) for i, m in enumerate(measures)])
-
-    # Lines with a NULL key need no join; lines whose key matches no
-    # dimension row are found with a semi-join on the (small) set of such
-    # keys, so no hot key and no NULL key crowds one join partition.
-    unmatched_keys = (keyed.select("_fk").where(F.col("_fk").isNotNull())
-                      .join(dim_rows.select("_dk"), F.col("_fk") == F.col("_dk"), "left_anti"))
-    orphan_lines = (fact.join(unmatched_keys, fact[key] == unmatched_keys["_fk"], "left_semi")
-                    .unionByName(fact.where(F.col(key).isNull())))
-    dim_types = {f.name: f.dataType for f in dim.schema.fields}
-    orphan = (orphan_lines.groupBy(F.lit(1).alias("_one")).agg(*[_direct(m) for m in measures])
-              .select(*[F.lit(None).cast(dim_types[c]).alias(c) for c in dim_columns],
-                      *[m.name for m in measures])
-              .select(*attrs, *[m.name for m in measures]))
-    return matched_groups.unionByName(orphan)

@@ -16,90 +16,118 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import as_of_date, calendar_months, completed_months, completed_years
-from tillstar.functions.labels import age_group, customer_segment, product_segment
-from tillstar.functions.numbers import int_div
-from tillstar.functions.text import full_name
-from tillstar.operators.dimension import Measure, entity_summary
-from tillstar.sources.warehouse import Warehouse, open_warehouse
-
-CUSTOMER_REPORT_COLUMNS = [
-    "customer_key", "customer_number", "customer_name", "age", "age_group", "customer_segment",
-    "first_order", "last_order", "recency", "total_orders", "total_sales", "total_products",
-    "lifespan_months", "avg_order_value", "avg_monthly_value",
-]
-
-PRODUCT_REPORT_COLUMNS = [
-    "product_key", "product_name", "category", "subcategory", "cost", "total_orders", "total_sales",
-    "product_segment", "total_quantity", "total_unique_customers", "first_order", "last_order",
-    "recency_months", "avg_order_revenue", "avg_monthly_revenue",
-]
-
-
-def _monthly_rate(total: str, months: str):
-    return F.when(F.col(months) == 0, F.col(total).cast("double")) \
-        .otherwise(F.col(total) / F.col(months))
-
-
-def customer_report(sales: DataFrame, customers: DataFrame, as_of: dt.date | str | None = None,
-                    min_months: int = 12, vip_spend: int = 5000,
-                    corrected: bool = False) -> DataFrame:
-    """The customer report over DataFrames (see :func:`report_customers`)."""
-    on = as_of_date(as_of)
-    dated = sales.where(F.col("order_date").isNotNull())
-    measures = [
-        Measure("total_orders", "distinct", "order_number"),
-        Measure("total_sales", "sum", "sales_amount"),
-        Measure("total_products", "distinct", "product_key"),
-        Measure("first_order", "min", "order_date"),
-        Measure("last_order", "max", "order_date"),
-        Measure("total_quantity", "sum", "quantity"),
-    ]
-    attrs = [F.col("customer_key"), F.col("customer_number"),
-             full_name("first_name", "last_name").alias("customer_name"),
-             completed_years("birthdate", on).alias("age")]
-    grouped = entity_summary(dated, customers, "customer_key",
-                             ["customer_key", "customer_number", "first_name", "last_name", "birthdate"],
-                             attrs, measures)
-    report = (grouped
-              .withColumn("lifespan_months", calendar_months("first_order", "last_order"))
-              .withColumn("recency", completed_months("last_order", on))
-              .withColumn("age_group", age_group("age"))
-              .withColumn("customer_segment",
-                          customer_segment("lifespan_months", "total_sales", min_months, vip_spend))
-              .withColumn("avg_order_value", int_div("total_sales", "total_orders"))
-              .withColumn("avg_monthly_value", _monthly_rate("total_sales", "lifespan_months")))
-    columns = CUSTOMER_REPORT_COLUMNS + (["total_quantity"] if corrected else [])
-    return report.select(*columns)
-
-
-def product_report(sales: DataFrame, products: DataFrame, as_of: dt.date | str | None = None,
-                   high: int = 50000, mid: int = 10000, corrected: bool = False) -> DataFrame:
-    """The product report over DataFrames (see :func:`report_products`)."""
-    on = as_of_date(as_of)
-    dated = sales.where(F.col("order_date").isNotNull())
-    measures = [
-        Measure("total_orders", "distinct" if corrected else "count", "order_number"),
-        Measure("total_sales", "sum", "sales_amount"),
-        Measure("total_quantity", "sum", "quantity"),
-        Measure("total_unique_customers", "distinct", "customer_key"),
-        Measure("first_order", "min", "order_date"),
-        Measure("last_order", "max", "order_date"),
-    ]
-    attrs = [F.col(c) for c in ("product_key", "product_name", "category", "subcategory", "cost")]
-    grouped = entity_summary(dated, products, "product_key",
-                             ["product_key", "product_name", "category", "subcategory", "cost"],
-                             attrs, measures)
-    report = (grouped
-              .withColumn("lifespan_months", calendar_months("first_order", "last_order"))
-              .withColumn("recency_months", calendar_months("last_order", on))
-              .withColumn("product_segment", product_segment("total_sales", high, mid, corrected))
-              .withColumn("avg_order_revenue",
-                          F.when(F.col("total_orders") == 0, F.lit(0).cast("bigint"))
-                          .otherwise(int_div("total_sales", "total_orders")))
-              .withColumn("avg_monthly_revenue", _monthly_rate("total_sales", "lifespan_months")))
-    columns = PRODUCT_REPORT_COLUMNS + (["lifespan_months"] if corrected else [])
-    return report.select(*columns)
+from tillstar import schemas
+from tillstar.functions.labels import HIGH_PERFORMER, HIGH_PERFORMER_CORRECTED
+from tillstar.sources.warehouse import open_warehouse, table_path
+
+UTC_TODAY = "date_from_unix_date(CAST(unix_seconds(current_timestamp()) DIV 86400 AS INT))"
+
+
+def _date_sql(as_of: dt.date | str | None) -> str:
+    """``as_of`` in SQL; None is the UTC date on which a query or view is read."""
+    return UTC_TODAY if as_of is None else f"DATE'{as_of}'"
+
+
+def _months_sql(start: str, end: str) -> str:
+    return f"CAST((year({end}) - year({start})) * 12 + month({end}) - month({start}) AS BIGINT)"
+
+
+# Both reports reduce the dated lines to one row for each key and each value
+# that is counted, before they look up which keys the dimension has.  The lines
+# of all other keys share the key NULL, where their values are counted once.
+
+def customer_report_sql(sales: str, customers: str, as_of: dt.date | str | None = None,
+                        min_months: int = 12, vip_spend: int = 5000, corrected: bool = False) -> str:
+    """The customer report over two relations named in SQL (see
+    :func:`report_customers`)."""
+    on = _date_sql(as_of)
+    return f"""
+WITH lines AS (SELECT * FROM {sales} WHERE order_date IS NOT NULL),
+known AS (SELECT DISTINCT customer_key AS buyer FROM {customers}),
+orders AS (
+  SELECT customer_key, order_number, min(order_date) AS first_order, max(order_date) AS last_order,
+         sum(sales_amount) AS total_sales, sum(quantity) AS total_quantity
+  FROM lines GROUP BY customer_key, order_number),
+by_order AS (
+  SELECT buyer, count(DISTINCT order_number) AS total_orders, min(first_order) AS first_order, max(last_order) AS last_order,
+         sum(total_sales) AS total_sales, sum(total_quantity) AS total_quantity
+  FROM orders LEFT JOIN known ON customer_key = buyer GROUP BY buyer),
+by_product AS (
+  SELECT buyer AS product_buyer, count(DISTINCT product_key) AS total_products
+  FROM (SELECT DISTINCT customer_key, product_key FROM lines) LEFT JOIN known ON customer_key = buyer GROUP BY buyer),
+people AS (
+  SELECT by_order.*, total_products, customer_key, customer_number, concat_ws('', first_name, ' ', last_name) AS customer_name,
+         CAST(year({on}) - year(birthdate) - CASE WHEN month({on}) < month(birthdate)
+              OR month({on}) = month(birthdate) AND day({on}) < day(birthdate) THEN 1 ELSE 0 END AS BIGINT) AS age
+  FROM by_order JOIN by_product ON buyer <=> product_buyer LEFT JOIN {customers} ON buyer = customer_key),
+entities AS (
+  SELECT customer_key, customer_number, customer_name, age, min(first_order) AS first_order, max(last_order) AS last_order,
+         max(total_orders) AS total_orders, sum(total_sales) AS total_sales, max(total_products) AS total_products,
+         sum(total_quantity) AS total_quantity, {_months_sql("min(first_order)", "max(last_order)")} AS lifespan_months
+  FROM people GROUP BY customer_key, customer_number, customer_name, age)
+SELECT customer_key, customer_number, customer_name, age,
+       CASE WHEN age < 20 THEN 'Under 20' WHEN age < 30 THEN '20-29' WHEN age < 40 THEN '30-39'
+            WHEN age < 50 THEN '40-49' ELSE '50 and Above' END AS age_group,
+       CASE WHEN lifespan_months >= {min_months} AND total_sales > {vip_spend} THEN 'VIP'
+            WHEN lifespan_months >= {min_months} AND total_sales <= {vip_spend} THEN 'Regular' ELSE 'New' END AS customer_segment,
+       first_order, last_order,
+       {_months_sql("last_order", on)} - CASE WHEN day({on}) < day(last_order) THEN 1 ELSE 0 END AS recency,
+       total_orders, total_sales, total_products, lifespan_months,
+       CASE WHEN total_orders > 0 THEN total_sales DIV total_orders END AS avg_order_value,
+       CASE WHEN lifespan_months = 0 THEN CAST(total_sales AS DOUBLE) ELSE total_sales / lifespan_months END AS avg_monthly_value
+       {", total_quantity" if corrected else ""}
+FROM entities"""
+
+
+def product_report_sql(sales: str, products: str, as_of: dt.date | str | None = None,
+                       high: int = 50000, mid: int = 10000, corrected: bool = False) -> str:
+    """The product report over two relations named in SQL (see
+    :func:`report_products`)."""
+    distinct_orders = """
+  JOIN (SELECT product AS ordered_product, count(DISTINCT order_number) AS total_orders
+        FROM (SELECT DISTINCT product_key, order_number FROM lines) LEFT JOIN known ON product_key = product
+        GROUP BY product) ON product <=> ordered_product""" if corrected else ""
+    return f"""
+WITH lines AS (SELECT * FROM {sales} WHERE order_date IS NOT NULL),
+known AS (SELECT DISTINCT product_key AS product FROM {products}),
+buyers AS (
+  SELECT product_key, customer_key, count(order_number) AS order_lines, min(order_date) AS first_order,
+         max(order_date) AS last_order, sum(sales_amount) AS total_sales, sum(quantity) AS total_quantity
+  FROM lines GROUP BY product_key, customer_key),
+by_buyer AS (
+  SELECT product, count(DISTINCT customer_key) AS total_unique_customers, sum(order_lines) AS order_lines,
+         min(first_order) AS first_order, max(last_order) AS last_order,
+         sum(total_sales) AS total_sales, sum(total_quantity) AS total_quantity
+  FROM buyers LEFT JOIN known ON product_key = product GROUP BY product),
+entities AS (
+  SELECT product_key, product_name, category, subcategory, cost,
+         {"max(total_orders)" if corrected else "sum(order_lines)"} AS total_orders, sum(total_sales) AS total_sales,
+         sum(total_quantity) AS total_quantity, max(total_unique_customers) AS total_unique_customers,
+         min(first_order) AS first_order, max(last_order) AS last_order,
+         {_months_sql("min(first_order)", "max(last_order)")} AS lifespan_months
+  FROM by_buyer {distinct_orders} LEFT JOIN {products} ON product = product_key
+  GROUP BY product_key, product_name, category, subcategory, cost)
+SELECT product_key, product_name, category, subcategory, cost, total_orders, total_sales,
+       CASE WHEN total_sales > {high} THEN '{HIGH_PERFORMER_CORRECTED if corrected else HIGH_PERFORMER}'
+            WHEN total_sales >= {mid} THEN 'Mid-Performer' ELSE 'Low-Performer' END AS product_segment,
+       total_quantity, total_unique_customers, first_order, last_order,
+       {_months_sql("last_order", _date_sql(as_of))} AS recency_months,
+       CASE WHEN total_orders = 0 THEN 0 ELSE total_sales DIV total_orders END AS avg_order_revenue,
+       CASE WHEN lifespan_months = 0 THEN CAST(total_sales AS DOUBLE) ELSE total_sales / lifespan_months END AS avg_monthly_revenue
+       {", lifespan_months" if corrected else ""}
+FROM entities"""
+
+
+def customer_report(sales: DataFrame, customers: DataFrame, *args, **options) -> DataFrame:
+    """The customer report over DataFrames; the other arguments are those of
+    :func:`customer_report_sql`."""
+    return sales.sparkSession.sql(customer_report_sql("{sales}", "{customers}", *args, **options), sales=sales, customers=customers)
+
+
+def product_report(sales: DataFrame, products: DataFrame, *args, **options) -> DataFrame:
+    """The product report over DataFrames; the other arguments are those of
+    :func:`product_report_sql`."""
+    return sales.sparkSession.sql(product_report_sql("{sales}", "{products}", *args, **options), sales=sales, products=products)
 
 
 def report_customers(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None,
@@ -164,18 +192,26 @@ def product_segment_summary(spark: SparkSession, data_dir: str,
                  F.sum("total_sales").alias("total_sales")))
 
 
-def publish_report_views(wh: Warehouse, as_of: dt.date | str | None = None) -> None:
-    """Register the two reports as session views named ``report_customers``
-    and ``report_products``; a view is a lazy plan, so every read
-    recomputes it over the tables as they are then."""
-    customer_report(wh.sales, wh.customers, as_of).createOrReplaceTempView("report_customers")
-    product_report(wh.sales, wh.products, as_of).createOrReplaceTempView("report_products")
+def customer_lifetime_value(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Revenue per month of lifespan of each customer, and what it comes to in
+    a year; one row per row of the customer report."""
+    return report_customers(spark, data_dir, as_of).select(
+        "customer_key", "customer_number", "customer_name", "age", "total_sales", "lifespan_months", "avg_monthly_value",
+        (12 * F.col("avg_monthly_value")).alias("projected_yearly_value"))
 
 
 def publish_reports(spark: SparkSession, data_dir: str,
                     as_of: dt.date | str | None = None) -> DataFrame:
-    """Publish both report views and read the customer view back by name."""
-    publish_report_views(open_warehouse(spark, data_dir), as_of)
+    """Publish both reports as session views and read the customer view back.
+
+    The views ``report_customers`` and ``report_products`` are stored as SQL
+    over the folder's tables, so every read sees the tables as they are then.
+    """
+    sales, customers, products = (f"parquet.`{table_path(data_dir, name)}`"
+                                  for name in (schemas.SALES, schemas.CUSTOMERS, schemas.PRODUCTS))
+    for name, query in (("report_customers", customer_report_sql(sales, customers, as_of)),
+                        ("report_products", product_report_sql(sales, products, as_of))):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
     return spark.table("report_customers")
 
 
@@ -263,3 +299,9 @@ PRODUCT_SEGMENT_SUMMARY_SQL = f"""
 SELECT product_segment, count(product_key) AS total_products, CAST(sum(total_sales) AS BIGINT) AS total_sales
 FROM ({REPORT_PRODUCTS_SQL}) GROUP BY 1
 """
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+SELECT customer_key, customer_number, customer_name, age, total_sales, lifespan_months, avg_monthly_value,
+       12 * avg_monthly_value AS projected_yearly_value
+FROM ({REPORT_CUSTOMERS_SQL})
+"""

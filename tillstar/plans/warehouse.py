@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tillstar import schemas
 from tillstar.plans.deliveries import strict_load
-from tillstar.plans.reports import customer_report, product_report
-from tillstar.session import shared_dir
+from tillstar.plans.reports import customer_report, customer_report_sql, product_report, product_report_sql
+from tillstar.session import fresh_dir, shared_dir
 from tillstar.sources.warehouse import open_warehouse
 
 STANDARD_NAMESPACE = "gold"
@@ -73,21 +73,16 @@ def store_tables(spark: SparkSession, tables: dict[str, DataFrame], namespace: s
     return row_counts(spark, namespace, list(tables))
 
 
-def write_warehouse(spark: SparkSession, data_dir: str, namespace: str | None = None,
+def write_warehouse(spark: SparkSession, data_dir: str, namespace: str = STANDARD_NAMESPACE,
                     location: str | None = None) -> DataFrame:
     """Store the three warehouse tables as typed catalog tables in
     ``namespace`` (created if absent) and return each table's stored row
-    count.  Fails, changing nothing, if one of the tables already exists.
-
-    Without a namespace a new one (``gold_<id>``) is created, so the job can
-    run any number of times in one session.
-    """
+    count.  Fails, changing nothing, if one of the tables already exists."""
     wh = open_warehouse(spark, data_dir)
-    ns = namespace or f"{STANDARD_NAMESPACE}_{uuid.uuid4().hex[:8]}"
-    return store_tables(spark, {name: wh.table(name) for name in schemas.WAREHOUSE_TABLES}, ns, location)
+    return store_tables(spark, {name: wh.table(name) for name in schemas.WAREHOUSE_TABLES}, namespace, location)
 
 
-def namespace_inventory(spark: SparkSession, namespace: str) -> DataFrame:
+def table_inventory(spark: SparkSession, namespace: str = STANDARD_NAMESPACE) -> DataFrame:
     """Every table and view of ``namespace`` (session views from elsewhere
     excluded) with its kind and the rows a full read returns."""
     objects = [t for t in spark.catalog.listTables(namespace)
@@ -100,38 +95,6 @@ def namespace_inventory(spark: SparkSession, namespace: str) -> DataFrame:
             .select(F.lit(namespace).alias("table_schema"), "table_name", "table_type", "row_count"))
 
 
-def table_inventory(spark: SparkSession, data_dir: str,
-                    namespace: str = STANDARD_NAMESPACE) -> DataFrame:
-    """Profile the warehouse namespace: its tables and views with kind and
-    row count.  The warehouse tables are stored there first when the
-    namespace does not hold them yet, and again when an earlier call stored
-    those of another folder."""
-    ensure_namespace(spark, namespace)
-    wh = open_warehouse(spark, data_dir)
-    existing = {t.name.lower() for t in spark.catalog.listTables(namespace)}
-    missing = [n for n in schemas.WAREHOUSE_TABLES if n not in existing]
-    if missing:
-        store_tables(spark, {n: wh.table(n) for n in missing}, namespace)
-    for name in schemas.WAREHOUSE_TABLES:
-        table = f"`{namespace}`.`{name}`"
-        source = None if name in missing else _source_of(spark, table)
-        if name not in missing and source in (None, data_dir):
-            continue  # stored by another job, or from this folder
-        if source is not None:
-            wh.table(name).write.insertInto(table, overwrite=True)
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{data_dir}')")
-    return namespace_inventory(spark, namespace)
-
-
-SOURCE_PROPERTY = "profiled.folder"
-
-
-def _source_of(spark: SparkSession, table: str) -> str | None:
-    """The folder whose rows :func:`table_inventory` stored in the table."""
-    rows = spark.sql(f"SHOW TBLPROPERTIES {table}").collect()
-    return next((r["value"] for r in rows if r["key"] == SOURCE_PROPERTY), None)
-
-
 def folder_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse tables of a folder with their row counts, read without
     touching the catalog: ``table_name, row_count``."""
@@ -163,7 +126,7 @@ def column_inventory(spark: SparkSession, data_dir: str, table: str = schemas.CU
     return column_profile(open_warehouse(spark, data_dir).table(table), table)
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, namespace: str | None = None,
+def build_warehouse(spark: SparkSession, data_dir: str, namespace: str = STANDARD_NAMESPACE,
                     location: str | None = None) -> DataFrame:
     """Whole setup job: strictly load the customer, product and sales CSV
     deliveries and store them as three typed tables in ``namespace``.
@@ -174,25 +137,48 @@ def build_warehouse(spark: SparkSession, data_dir: str, namespace: str | None =
     lines = open_warehouse(spark, data_dir).inbound
     loaded = {table: strict_load(lines, kind)
               for kind, (_prefix, table) in schemas.DELIVERY_KINDS.items()}
-    ns = namespace or f"{STANDARD_NAMESPACE}_{uuid.uuid4().hex[:8]}"
-    return store_tables(spark, loaded, ns, location)
+    return store_tables(spark, loaded, namespace, location)
+
+
+def create_report_views(spark: SparkSession, namespace: str = STANDARD_NAMESPACE) -> DataFrame:
+    """Create the lasting views ``report_customers`` and ``report_products`` over
+    the warehouse tables of ``namespace``; return how many rows each has and
+    their total revenue.
+
+    The views are SQL text in the catalog: any session that shares it reads
+    them by name, over the tables and for the date of the read.  Views made
+    earlier are replaced, tables of these names make the job fail.
+    """
+    sales, customers, products = (f"`{namespace}`.`{name}`" for name in (schemas.SALES, schemas.CUSTOMERS, schemas.PRODUCTS))
+    views = {"report_customers": customer_report_sql(sales, customers), "report_products": product_report_sql(sales, products)}
+    for name, query in views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS {query}")
+    read = [spark.table(f"`{namespace}`.`{name}`").agg(F.lit(name).alias("view_name"), F.count("*").alias("row_count"),
+                                                      F.sum("total_sales").alias("total_sales")) for name in views]
+    return read[0].union(read[1])
 
 
 def snapshot_reports(spark: SparkSession, data_dir: str, namespace: str = STANDARD_NAMESPACE,
                      as_of: dt.date | str | None = None) -> DataFrame:
     """Store both reports for ``as_of`` as lasting tables
     ``namespace.report_customers`` and ``namespace.report_products``,
-    replacing earlier snapshots; return the stored row counts.  An earlier
-    snapshot stays readable until the new one is complete.
+    replacing earlier snapshots; return the stored row counts.
+
+    Both are written to new folders first, and only then do the tables point
+    to them, so a run that fails leaves the earlier snapshots as they were.
     """
     wh = open_warehouse(spark, data_dir)
     ensure_namespace(spark, namespace)
     reports = {"report_customers": customer_report(wh.sales, wh.customers, as_of),
                "report_products": product_report(wh.sales, wh.products, as_of)}
+    paths = {name: fresh_dir(spark, name) for name in reports}
+    for name, df in reports.items():
+        df.write.parquet(paths[name])
     for name, df in reports.items():
         table = f"`{namespace}`.`{name}`"
         if spark.catalog.tableExists(table):
-            df.write.insertInto(table, overwrite=True)
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{paths[name]}'")
+            spark.catalog.refreshTable(table)
         else:
-            df.write.format("parquet").saveAsTable(table)
+            spark.sql(f"CREATE TABLE {table} ({_ddl(df.schema)}) USING parquet LOCATION '{paths[name]}'")
     return row_counts(spark, namespace, list(reports))
