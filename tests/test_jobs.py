@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tillstar import schemas
 from tillstar.functions.dates import completed_months
-from tillstar.plans import ingest, reports, warehouse
+from tillstar.plans import ingest, refresh, reports, warehouse
 from tillstar.plans.ingest import DeliveryStore
 from tillstar.sources.deliveries import DeliveryRejected, valid_rows
+from tillstar.sources.warehouse import open_warehouse
 from tillstar.streaming import deliveries as streams
 from conftest import duck_rows, write_tables
 
@@ -256,3 +257,50 @@ def test_a_failing_snapshot_keeps_the_earlier_one(spark, monkeypatch):
 def test_completed_months_to_an_earlier_date(spark):
     row = spark.range(1).select(completed_months(F.lit("2024-06-20").cast("date"), F.lit("2023-01-09").cast("date"))).first()
     assert row[0] == -18
+
+
+def test_two_runs_cannot_commit_one_batch(spark):
+    store = DeliveryStore(spark, tempfile.mkdtemp(prefix="tillstar-commit-"))
+    assert store.commit(0, "first") and not store.commit(0, "second") and store.commit(1, "third")
+    assert {tuple(r) for r in store.commits().select("batch_id", "attempt").collect()} == {(0, "first"), (1, "third")}
+
+
+def test_refresh_switches_all_tables_together(spark, monkeypatch):
+    """Invented deliveries: a changed and a new customer, a product, sales."""
+    def delivered(*files):
+        return [(100 * i + n, name, n, dt.datetime(2024, 10, 1 + i, 8), line)
+                for i, (name, *lines) in enumerate(files) for n, line in enumerate(["header", *lines], 1)]
+
+    first = delivered(
+        ("inbound/customers_202410_000.csv", "1,101,C1,Ann,Moore,Spain,Married,Female,1990-01-01,2020-01-01",
+         "2,102,C2,Bob,Ray,Italy,Single,Male,1980-01-01,2024-10-01", "bad"),
+        ("inbound/products_202410_000.csv", "8,81,B8,Bell,AC,Parts,City,No,3,City,2024-10-01"),
+        ("inbound/sales/2024-10-01_000.csv", "B,8,2,2024-09-30,,,9,3,3", "C,7,1,2024-09-30,,,5,1,5", "C,7,one,,,,,,"))
+    data_dir = write_tables(spark, {schemas.CUSTOMERS: [ANN], schemas.PRODUCTS: [TYRE], schemas.SALES: [_sale("A", 30)],
+                                    schemas.INBOUND: first})
+    target = tempfile.mkdtemp(prefix="tillstar-refresh-")
+
+    def state():
+        store = refresh.RefreshedWarehouse(open_warehouse(spark, data_dir), target)
+        return [sorted(map(repr, df.collect())) for df in (store.dimension("customers"), store.dimension("products"), store.sales())]
+
+    def report():
+        rows = refresh.refresh_warehouse(spark, data_dir, target, "2025-01-15").collect()
+        return {(r.customer_name, r.total_orders, r.total_sales) for r in rows}
+
+    assert report() == {("Ann Moore", 2, 35), ("Bob Ray", 1, 9)}
+    before = state()
+    assert report() == {("Ann Moore", 2, 35), ("Bob Ray", 1, 9)} and state() == before
+    assert {r.product_name for r in spark.table("report_products").collect()} == {"Tyre", "Bell"}
+    store = refresh.RefreshedWarehouse(open_warehouse(spark, data_dir), target)
+    assert store.quarantine().count() == 1 and store.deliveries.quarantine().count() == 1
+
+    more = [(900 + n, "inbound/sales/2024-10-09_000.csv", n, dt.datetime(2024, 10, 9), line)
+            for n, line in ((1, "header"), (2, "D,7,1,2024-10-08,,,4,1,4"))]
+    spark.createDataFrame(more, schemas.INBOUND_SCHEMA).write.mode("append").parquet(f"{data_dir}/inbound_lines.parquet")
+    with monkeypatch.context() as stop:  # after the sales are ingested
+        stop.setattr(refresh, "merge_dimension", lambda *args: spark.range(1).select(F.raise_error(F.lit("stopped"))))
+        with pytest.raises(Exception, match="stopped"):
+            report()
+    assert state() == before
+    assert report() == {("Ann Moore", 3, 39), ("Bob Ray", 1, 9)}
