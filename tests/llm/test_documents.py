@@ -19,7 +19,8 @@ from tillstar.llm.order_minhash import GRAM, SKETCHES, TUPLE, likeness, order_mi
 from tillstar.llm.pieces import decode_pieces, encode_and_decode, encode_pieces, read_model
 from tillstar.llm.quality import score_quality
 from tillstar.llm.repeats import common_prefixes, remove_repeats, repeated_windows, suffix_array
-from tillstar.llm.toxicity import NOTHING_FOUND, Grammar, learn_grammar, score_toxicity
+from tillstar.llm.toxicity import (ADDRESSED, NEGATED, NOTHING_FOUND, REPORTED, TARGETED, Grammar, learn_grammar,
+                                   score_toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, block string"
 ODD_TEXTS = [None, "", " ", "\n", "word", "Two  words ", "é😀 中文", "a\u0000b", "x" * 3000, "la " * 2000]
@@ -204,16 +205,48 @@ def test_toxicity_is_learned_from_labels(spark):
     scored = data.where("doc_id >= 300").select("toxic", score_toxicity("text", grammar).alias("s")).collect()
     assert all((r.s >= 0.5) == (r.toxic == 1) for r in scored)
     assert grammar.score(None) == grammar.score("") == pytest.approx(NOTHING_FOUND)
-    assert learn_grammar(data, data.select("doc_id", "toxic").limit(0)).stems == []
+    assert learn_grammar(data, data.select("doc_id", "toxic").limit(0)).insults == []
+
+
+def found(grammar: Grammar, text: str) -> list[str]:
+    return [kind for kind, _ in grammar.found(text)]
 
 
 def test_clauses_change_what_an_insult_means():
-    grammar = Grammar(["gromp"])  # an invented insult
-    assert list(grammar.patterns("He said: fine. You gromp! Not a gromp. They called it gromp.")) == [
-        "insult at someone", "negated insult", "reported insult"]
+    grammar = Grammar(["gromp"], ["smash you"])  # invented insults and threats
+    assert found(grammar, "He said: fine. You gromp! Not a gromp. They called it gromp. Gromp, you!") == [
+        "insult at someone", "negated insult", "reported insult", "insult", "insult at someone"]
+    assert found(grammar, "I smash you. I never smash you, gromp; he wrote: smash you") == ["threat", "negated threat", "insult at someone", "threat"]
     assert grammar.score("you gromp") > 0.5 > grammar.score("not a gromp")
     long = "and so on " * 100
-    assert list(grammar.patterns(f"You. Not {long} a gromp. They called {long} it gromp")) == ["negated insult", "reported insult"]
+    assert found(grammar, f"You. Not {long} a gromp. They called {long} it gromp") == ["negated insult", "reported insult"]
+
+
+def test_signs_that_are_partly_letters_bound_no_word():
+    grammar = Grammar(["gromp"])
+    assert grammar.score("5 m²gromp") == grammar.score("½gromp agromp") == pytest.approx(NOTHING_FOUND)
+    assert found(grammar, "5 m² gromp. 7gromp") == ["insult", "insult"]
+
+
+def test_composed_machine_equals_its_parts():
+    r = random.Random(11)
+    parts = [REPORTED, NEGATED, TARGETED, ADDRESSED]
+    whole = REPORTED.then(NEGATED).then(TARGETED).then(ADDRESSED)
+    for _ in range(500):
+        states, state = [p.start for p in parts], whole.start
+        for symbol in r.choices(["insult", "threat", "target", "negation", "report"], k=12):
+            state, out, _ = whole.arcs[state, symbol]
+            for k, part in enumerate(parts):
+                states[k], symbol, _ = part.step(states[k], symbol)
+            assert out == symbol
+
+
+def test_threats_are_learned(spark):
+    rows = [(i, f"{words(i, 20)} will smash you {words(i + 500, 5)}" if i % 4 == 0 else f"{words(i, 20)} smash it, thank you", int(i % 4 == 0))
+            for i in range(200)]  # invented
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    grammar = learn_grammar(data, data.select("doc_id", "toxic"))
+    assert grammar.threats == ["smash you"] and grammar.insults == ["will"]
 
 
 def test_quality_tells_junk_from_prose(spark):
@@ -275,4 +308,4 @@ def test_empty_tables_give_empty_results(spark):
     assert contamination(none, benchmark).count() == 0
     assert none.select(order_minhash("text")).count() == 0
     assert score_quality(none, labels).count() == 0
-    assert learn_grammar(none, labels).stems == []
+    assert learn_grammar(none, labels).insults == []

@@ -1,11 +1,12 @@
 """Score toxicity by a weighted grammar of clauses instead of single words.
 
-Three steps are composed.  The lexicon reads a word and gives its class:
-insult, threat, target, negation or reported speech.  The clause grammar reads
-the classes of a clause and gives a pattern, such as a negated insult or an
-insult at someone.  The weights then give each pattern the chance that a
-document with such a clause is toxic.  Insults and weights are learned from
-labelled documents; inflected insults are learned as stems.
+Each word of a clause has a class: insult, threat, target, negation or reported
+speech.  Small transducers read the classes one after another and change what
+follows: an insult after a negation becomes a negated insult, one after a target
+an insult at someone.  They are composed to a single machine, whose last part
+gives each thing found a weight.  Insults, threats and weights are learned from
+labelled documents; inflected insults are learned as stems, threats as a word
+before a target.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from pyspark.sql.types import DoubleType
 
 # At most so many labelled documents are learned from, taken by hash of the id.
 LABELLED_DOCUMENTS = 20_000
-# At most so many stems are looked at for the lexicon.
-STEMS = 50_000
 STEM_SIZES = range(3, 11)
 # How unlikely chance must make a stem's toxic documents: about one in e**16.
 EVIDENCE = 16.0
@@ -34,64 +33,87 @@ EVIDENCE = 16.0
 TARGETS = "you your youre he she they them du ihr euch dich er sie ihn tu toi vous il elle ils eux tú usted ellos ella"
 NEGATIONS = "not never no nobody isnt arent dont nicht kein keine nie niemals ne jamais aucun nunca ningún jamás"
 REPORTS = "said says wrote called quoted claims sagte sagt schrieb nannte dit disait écrit dijo dice escribió llamó"
-THREATS = ("kill you", "hurt you", "destroy you", "beat you up", "bring dich um", "te tuer", "voy a matarte")
+CLASSES = {w: c for c, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) for w in words.split()}
 
 WORD = re.compile(r"[^\W\d_]+")
 CLAUSE_ENDS = ".!?;:\n"
 CLAUSE_END = re.compile(f"[{CLAUSE_ENDS}]")
 
-# The clause grammar: from each state, the state after a class; a clause that
-# ends in a state with an insult or threat gives the pattern of that name.
-GRAMMAR = {
-    "": {"target": "target", "negation": "negation", "report": "report", "insult": "insult", "threat": "threat"},
-    "target": {"negation": "negation", "report": "report", "insult": "insult at someone", "threat": "threat"},
-    "negation": {"report": "report", "insult": "negated insult", "threat": "negated threat"},
-    "report": {"insult": "reported insult", "threat": "reported threat"},
-    "insult": {"target": "insult at someone", "insult": "repeated insult", "threat": "threat"},
-    "insult at someone": {"insult": "repeated insult", "threat": "threat"},
-    "negated insult": {"insult": "repeated insult", "threat": "threat"},
-    "negated threat": {"insult": "insult", "threat": "threat"},
-    "reported insult": {"threat": "reported threat"},
-    "reported threat": {},
-    "repeated insult": {"threat": "threat"},
-    "threat": {},
-}
-# Toxic and harmless documents assumed to hold each pattern before any is seen.
-ASSUMED = {"insult": (3, 1), "insult at someone": (4, 1), "repeated insult": (5, 1), "negated insult": (1, 2),
-           "reported insult": (1, 2), "threat": (5, 1), "negated threat": (1, 2), "reported threat": (1, 2)}
-# The score of a document without any matched clause.
+# Toxic and harmless documents assumed to hold each thing before any is seen.
+ASSUMED = {"insult": (3, 1), "insult at someone": (4, 1), "negated insult": (1, 2), "reported insult": (1, 2),
+           "threat": (5, 1), "negated threat": (1, 2), "reported threat": (1, 2)}
+SYMBOLS = ["target", "negation", "report", *ASSUMED]
+# The score of a document in which nothing is found.
 NOTHING_FOUND = 0.02
 
 
+@dataclass
+class Transducer:
+    """Arcs from a state over a symbol to the next state, with the symbol put in
+    its place and a weight.  Without an arc, a symbol is passed on unchanged."""
+
+    arcs: dict[tuple, tuple]
+    start: object = 0
+
+    def step(self, state: object, symbol: str) -> tuple[object, str, float]:
+        return self.arcs.get((state, symbol), (state, symbol, 0.0))
+
+    def then(self, other: Transducer) -> Transducer:
+        """The composition: ``other`` reads what this one writes."""
+        start = self.start, other.start
+        arcs, states = {}, [start]
+        for a, b in states:
+            for symbol in SYMBOLS:
+                next_a, written, weight = self.step(a, symbol)
+                next_b, out, more = other.step(b, written)
+                arcs[(a, b), symbol] = (next_a, next_b), out, weight + more
+                if (next_a, next_b) not in states:
+                    states.append((next_a, next_b))
+        return Transducer(arcs, start)
+
+
+def after(mark: str, changes: dict[str, str], once: bool = False) -> Transducer:
+    """Change symbols that follow ``mark``, or only the next of them."""
+    return Transducer({(0, mark): (1, mark, 0.0)} | {(1, a): (0 if once else 1, b, 0.0) for a, b in changes.items()})
+
+
+REPORTED = after("report", {"insult": "reported insult", "threat": "reported threat"})
+NEGATED = after("negation", {"insult": "negated insult", "threat": "negated threat"}, once=True)
+TARGETED = after("target", {"insult": "insult at someone"})
+# "Idiot, you": the target comes last.
+ADDRESSED = after("insult", {"target": "insult at someone"}, once=True)
+
+
 @dataclass
 class Grammar:
-    """Learned insult stems, and the chance of toxicity for each pattern."""
+    """Learned insults and threats, and the chance that a document is toxic if
+    the only thing found in it is the one named."""
 
-    stems: list[str]
+    insults: list[str]
+    threats: list[str] = field(default_factory=list)
     chances: dict[str, float] = field(default_factory=lambda: {k: a / (a + b) for k, (a, b) in ASSUMED.items()})
 
     def __post_init__(self) -> None:
-        self.classes = {w: c for c, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS))
-                        for w in words.split()}
+        weights = Transducer({(0, k): (0, k, -math.log(1 - c)) for k, c in self.chances.items()})
+        self.machine = REPORTED.then(NEGATED).then(TARGETED).then(ADDRESSED).then(weights)
         self.finder = ahocorasick.Automaton()
-        for s in self.stems:
-            self.finder.add_word(s, ("insult", len(s)))
-        for s in THREATS:
-            self.finder.add_word(s, ("threat", len(s)))
+        for kind, phrases in (("insult", self.insults), ("threat", self.threats)):
+            for s in phrases:
+                self.finder.add_word(s, (kind, len(s)))
         self.finder.make_automaton()
 
     def __reduce__(self):
-        return Grammar, (self.stems, self.chances)
+        return Grammar, (self.insults, self.threats, self.chances)
 
-    def patterns(self, text: str | None) -> Counter:
-        """The patterns of the text's clauses that hold an insult or threat."""
+    def found(self, text: str | None) -> Iterator[tuple[str, float]]:
+        """The insults and threats of the text as the machine sees them, with
+        their weights.  Only clauses that hold some are read."""
         text = (text or "").lower()
         hits: dict[int, str] = {}
         for end, (kind, size) in self.finder.iter(text):
             start = end + 1 - size
-            if not start or not text[start - 1].isalpha():
+            if not start or not WORD.match(text, start - 1):
                 hits[start] = kind
-        found: Counter = Counter()
         done = 0
         for start in sorted(hits):
             if start < done:
@@ -99,79 +121,89 @@ class Grammar:
             begin = max(done, *(text.rfind(c, done, start) + 1 for c in CLAUSE_ENDS))
             mark = CLAUSE_END.search(text, start)
             done = mark.end() if mark else len(text)
-            state = ""
+            state = self.machine.start
             for word in WORD.finditer(text, begin, done):
-                kind = hits.get(word.start()) or self.classes.get(word[0])
-                state = GRAMMAR[state].get(kind, state)
-            found[state] += 1
-        return found
+                kind = hits.get(word.start()) or CLASSES.get(word[0])
+                if kind:
+                    state, out, weight = self.machine.arcs[state, kind]
+                    if weight:
+                        yield out, weight
 
     def score(self, text: str | None) -> float:
-        """The chance that at least one matched clause makes the text toxic."""
-        harmless = 1 - NOTHING_FOUND
-        for pattern, n in self.patterns(text).items():
-            harmless *= (1 - self.chances[pattern]) ** n
-        return 1 - harmless
+        """The chance that at least one thing found makes the text toxic."""
+        return 1 - (1 - NOTHING_FOUND) * math.exp(-sum(weight for _, weight in self.found(text)))
+
 
+def _phrases(text: str | None) -> set[str]:
+    """The stems of a text's words, and its words that stand before a target."""
+    text = (text or "").lower()
+    found, last = set(), None
+    for word in WORD.finditer(text):
+        if last and CLASSES.get(word[0]) == "target" and text[last.end():word.start()] == " ":
+            found.add(f"{last[0]} {word[0]}")
+        last = word
+    return found | {w[:k] for w in set(WORD.findall(text)) for k in STEM_SIZES if k <= len(w)}
 
-def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Toxic and harmless documents of each batch that have each stem."""
+
+def _phrase_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Toxic and harmless documents of each batch that have each phrase."""
     for batch in batches:
         counts = {0: Counter(), 1: Counter()}
         for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-            words = set(WORD.findall((text.as_py() or "").lower()))
-            counts[toxic].update({w[:k] for w in words for k in STEM_SIZES if k <= len(w)})
-        stems = list(counts[0].keys() | counts[1].keys())
+            counts[toxic].update(_phrases(text.as_py()))
+        phrases = list(counts[0].keys() | counts[1].keys())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(stems, pa.string()), *(pa.array([counts[k][s] for s in stems], pa.int64()) for k in (1, 0))],
-            names=["stem", "toxic", "harmless"])
-
-
-def _choose(counts: dict[str, tuple[int, int]], toxic: int, harmless: int) -> list[str]:
-    """Stems that toxic documents have and others hardly, each as long as it
-    can be without losing documents."""
-    share = (toxic + 1) / (toxic + harmless + 2)
-    chosen = {s: t for s, (t, h) in counts.items()
-              if t * -math.log(share) + h * 3 * math.log(1 - share) - 2 * h > EVIDENCE and h <= 0.05 * t}
-    out = []
-    for s in sorted(chosen, key=len):
-        if any(s.startswith(o) for o in out):
+            [pa.array(phrases, pa.string()), *(pa.array([counts[k][s] for s in phrases], pa.int64()) for k in (1, 0))],
+            names=["phrase", "toxic", "harmless"])
+
+
+def _choose(telling: dict[str, int]) -> tuple[list[str], list[str]]:
+    """Insults and threats among phrases and their numbers of toxic documents.
+    A stem is as long as it can be without losing documents."""
+    insults: list[str] = []
+    for s in sorted((s for s in telling if " " not in s), key=len):
+        if s.startswith(tuple(insults)) or any(i.startswith(s) for i in insults):
             continue
         longer = s
-        while more := [x for x in chosen if len(x) == len(longer) + 1 and x.startswith(longer)
-                       and chosen[x] >= 0.98 * chosen[s]]:
+        while more := [x for x in telling if len(x) == len(longer) + 1 and x.startswith(longer) and " " not in x
+                       and telling[x] >= 0.98 * telling[s]]:
             longer = more[0]
-        out.append(longer)
-    return out
+        insults.append(longer)
+    return insults, [s for s in telling if " " in s and not s.startswith(tuple(insults))]
 
 
 def learn_grammar(documents: DataFrame, labels: DataFrame) -> Grammar:
     """Learn from ``documents`` (``doc_id``, ``text``) that ``labels``
     (``doc_id``, ``toxic`` 0 or 1) covers, up to LABELLED_DOCUMENTS of them.
-    Without labels the grammar has no insults and keeps the assumed chances."""
+    Without labels the grammar knows no insults and threats."""
     known = (labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(LABELLED_DOCUMENTS))
     # The bound above is also the bound of what is broadcast.
     texts = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic")
     totals = dict(known.groupBy("toxic").count().collect())
-    rows = (texts.mapInArrow(_stem_counts, "stem string, toxic long, harmless long").groupBy("stem")
-            .agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
-            .where("toxic >= 4 and harmless <= 0.05 * toxic").orderBy(F.desc("toxic"), "stem").limit(STEMS).collect())
-    grammar = Grammar(_choose({r[0]: (r[1], r[2]) for r in rows}, totals.get(1, 0), totals.get(0, 0)))
+    share = (totals.get(1, 0) + 1) / (sum(totals.values()) + 2)
+    evidence = -math.log(share) * F.col("toxic") + (3 * math.log(1 - share) - 2) * F.col("harmless")
+    # Only phrases that toxic documents have and others hardly reach the driver.
+    telling = (texts.mapInArrow(_phrase_counts, "phrase string, toxic long, harmless long").groupBy("phrase")
+               .agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
+               .where((evidence > EVIDENCE) & F.expr("toxic >= 4 and harmless <= 0.05 * toxic")).select("phrase", "toxic").collect())
+    insults, threats = _choose(dict(sorted(map(tuple, telling))))
+    grammar = Grammar(insults, threats)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
+        """Documents that hold each thing found."""
+        seen: Counter = Counter()
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-                found.update((pattern, toxic) for pattern in grammar.patterns(text.as_py()))
-        yield pa.RecordBatch.from_pylist([{"pattern": p, "toxic": t, "n": n} for (p, t), n in found.items()],
-                                         pa.schema([("pattern", pa.string()), ("toxic", pa.int32()), ("n", pa.int64())]))
-
-    seen = {(r[0], r[1]): r[2] for r in texts.mapInArrow(count, "pattern string, toxic int, n long")
-            .groupBy("pattern", "toxic").agg(F.sum("n")).collect()}
-    chances = {p: (a + seen.get((p, 1), 0)) / (a + b + seen.get((p, 1), 0) + seen.get((p, 0), 0))
-               for p, (a, b) in ASSUMED.items()}
-    return Grammar(grammar.stems, chances)
+                seen.update((kind, toxic) for kind in {k for k, _ in grammar.found(text.as_py())})
+        yield pa.RecordBatch.from_pylist([{"kind": k, "toxic": t, "n": n} for (k, t), n in seen.items()],
+                                         pa.schema([("kind", pa.string()), ("toxic", pa.int32()), ("n", pa.int64())]))
+
+    seen = {(r[0], r[1]): r[2] for r in texts.mapInArrow(count, "kind string, toxic int, n long")
+            .groupBy("kind", "toxic").agg(F.sum("n")).collect()}
+    chances = {k: (a + seen.get((k, 1), 0)) / (a + b + seen.get((k, 1), 0) + seen.get((k, 0), 0))
+               for k, (a, b) in ASSUMED.items()}
+    return Grammar(insults, threats, chances)
 
 
 def score_toxicity(text: str | Column, grammar: Grammar) -> Column:
