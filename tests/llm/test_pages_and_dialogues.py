@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
-from tillstar.llm.page_text import blocks_of, page_texts
+from tillstar.llm.page_text import RUN, blocks_of, common_words, page_texts
 from tillstar.llm.perspectives import perspectives
 from tillstar.llm.warc import archive, read_archives, records_of, write_archives
 from tillstar.session import fresh_dir
@@ -33,6 +34,13 @@ def test_names_of_topics_are_no_boilerplate():
     assert blocks_of(page) == (["Work", "Methods", "On comments", "Kept"], True)
 
 
+def test_comments_and_notices_are_dropped():
+    page = """<div class="cookie-law-info">We use cookies</div><article class="comment-worthy"><p>Text</p>
+        <section class="user-comments"><p>Great!</p></section></article><article class="comment"><p>Indeed</p></article>
+        <article><p>More</p></article>"""
+    assert blocks_of(page) == (["Text", "More"], True)
+
+
 def test_skipped_elements_end_without_their_end_tag():
     for page in ("<ul><li>a<li class=ad>x<ul><li>y</ul>z<li>b</ul>c", "<ul><li>a<li>b<li class=ad>x<ol><li>y</li></ol></ul>c",
                  "<table><tr><td>a<td class=ad>x<table><tr><td>y</table><td>b</table>c",
@@ -52,6 +60,33 @@ def test_repeated_text_of_a_host_is_dropped(spark):
                      13: "A & B\n\nOne two three four\n\nNext line"}
 
 
+def test_common_runs_equal_a_plain_search():
+    r = random.Random(6)
+    shared = [r.choices("abcdefgh", k=k) for k in (9, 12, 7)]
+    for n in (1, 2, 3, 8):
+        pages = [[w for k in range(4) for w in (r.choice(shared) if r.random() < 0.7 else r.choices("xyzabc", k=5))] for _ in range(n)] + [[]]
+        runs = Counter(run for p in pages for run in {tuple(p[k:k + RUN]) for k in range(len(p) - RUN + 1)})
+        for page, found in zip(pages, common_words(pages)):
+            starts = [k for k in range(len(page) - RUN + 1) if runs[tuple(page[k:k + RUN])] > max(2, len(pages) / 2)]
+            assert found.tolist() == [any(k <= at < k + RUN for k in starts) for at in range(len(page))]
+
+
+def test_unmarked_boilerplate_inside_articles_is_dropped(spark):
+    """Most pages of the host share a notice; some copy a whole article."""
+    def prose(seed):
+        return " ".join(random.Random(seed).choices(["garden", "rose", "soil", "water", "sun", "leaf", "seed", "root"], k=30))
+
+    notice = "Support our work and read the next issue of this invented paper"
+    articles = [prose(i) for i in range(6)] + [prose(100)] * 8
+    pages = [(i, "https://a.example/x", f"<article><p>{text}</p><p>{notice}</p><p>Page {i}</p></article>") for i, text in enumerate(articles)]
+    found = {r.page_id: r.text for r in page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    for i, text in enumerate(articles[:6]):
+        assert found[i] == f"{text}\n\nPage {i}"
+    assert all(found[i].startswith(articles[i]) for i in range(6, 14))
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    assert page_texts(none).count() == 0
+
+
 def test_archives_give_back_all_payloads(spark):
     long, other = "<p>é" + "x" * 200, "y" * 5000
     pages = [(5, "u", long), (3, None, long), (9, "a b\nc", long), (1, "u", "short"), (2, "u", "short"), (4, "u", None), (6, "u", ""),

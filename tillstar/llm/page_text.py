@@ -1,9 +1,9 @@
 """The main text of web pages, without boilerplate.
 
-Markup decides where it can: text inside an article or main element is kept,
-menus, notices, adverts and the like are dropped.  Pages without such an
-element are decided by their host: long token runs that a suffix array finds
-on several of the host's pages are boilerplate, and what is unique stays.
+Markup tells menus, forms, comments and the like, and what lies outside a page's
+article.  What is left is compared with the host's other pages: a suffix array
+over their words finds the runs that most of them share, and blocks that such
+runs cover are dropped.
 """
 
 from __future__ import annotations
@@ -13,12 +13,11 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.components import written
-from tillstar.llm.repeats import repeated_windows
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
@@ -47,11 +46,19 @@ NAMED = set("""ad ads advert adverts advertisement advertising alert banner brea
     complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation
     newsletter notice pagination popup promo promoted related replies search share sharing sidebar social sponsor
     sponsored subscribe widget""".split())
-NEUTRAL = set("""area articles bar block bottom box button buttons container content form global header icons inner item
-    items left links list main outer overlay page panel policy post posts primary right secondary section signup site
+NEUTRAL = set("""area articles bar block bottom box button buttons container content form global header icons info inner
+    item items law left links list main outer overlay page panel policy post posts primary right secondary section signup site
     slot text title top unit wrap wrapper""".split())
 # Inside an article, ids of other elements are targets of links to its parts.
 BOXES = {"div", "ul", "ol"}
+# Readers' comments aren't repeated; these words mark any of these elements.
+COMMENTS = {"comment", "comments"}
+COMMENT_BOXES = BOXES | {"article", "section", "li", "details"}
+
+# Words of a run, and pages of a host that are compared with each other: hosts
+# with more text are cut into parts of about this size.
+RUN = 8
+PART_BYTES = 16 << 20
 
 
 def _is_boilerplate(name: str, more: str, inside: bool) -> bool:
@@ -62,7 +69,7 @@ def _is_boilerplate(name: str, more: str, inside: bool) -> bool:
         if key in ("class", "role") or key == "id" and not (inside and name not in BOXES):
             for label in value.strip("\"'").lower().split():
                 parts = {w.rstrip("0123456789") for w in re.split("[-_]+", label)} - {""}
-                if parts & named and parts <= named | NEUTRAL:
+                if parts & named and parts <= named | NEUTRAL or parts & COMMENTS and name in COMMENT_BOXES:
                     return True
     return False
 
@@ -74,7 +81,7 @@ def blocks_of(page: str | None) -> tuple[list[str], bool]:
     blocks: list[tuple[str, bool]] = []
     text: list[str] = []
     inside: list[str] = []
-    skipped, at = "", 0
+    skipped, at, articles = "", 0, 0
     opened: Counter = Counter()  # elements around the current one
     within: Counter = Counter()  # elements inside the skipped one, itself included
 
@@ -126,8 +133,11 @@ def blocks_of(page: str | None) -> tuple[list[str], bool]:
             if name in inside:
                 del inside[len(inside) - 1 - inside[::-1].index(name):]
             continue
-        drop = name in DROPPED or not inside and name == "header" or bool(more) and name not in {
-            "html", "body", *MAIN} and _is_boilerplate(name, more, bool(inside))
+        # A page's own article is never dropped, whatever its names are.
+        own = name in ("html", "body", "main") or name == "article" and not articles
+        articles += name == "article"
+        drop = name in DROPPED or not inside and name == "header" or bool(more) and not own and _is_boilerplate(
+            name, more, bool(inside))
         if drop and name not in VOID:
             skipped, within = name, Counter({name: 1} if name in PAIRED else {})
             continue
@@ -140,45 +150,64 @@ def blocks_of(page: str | None) -> tuple[list[str], bool]:
     return (main, True) if main else ([b for b, _ in blocks], False)
 
 
-def _keep_unique(blocks: list[str], starts: list[int], ends: list[int]) -> str:
-    """The blocks that aren't wholly covered by repeated runs; all of them if
-    none is left, as on a page that another one copies."""
-    kept, at = [], 0
-    for block in blocks:
-        end = at + len(block.encode())
-        if not any(a <= at and end <= b for a, b in zip(starts, ends)):
-            kept.append(block)
-        at = end + 2
-    return "\n\n".join(kept or blocks)
+def common_words(pages: list[list[str]]) -> list[np.ndarray]:
+    """Which words of each page lie in a run of RUN words that more than half of
+    the pages have, and at least three."""
+    numbers: dict[str, int] = {}
+    streams = [[numbers.setdefault(w, len(numbers)) for w in page] for page in pages]
+    sizes = np.array([len(x) for x in streams])
+    # Between pages stands a number that is found nowhere else.
+    text = np.concatenate([np.array([*x, len(numbers) + k], np.int64) for k, x in enumerate(streams)])
+    page = np.repeat(np.arange(len(pages)), sizes + 1)
+    # Sort all suffixes by their first word, then two, four and RUN words.
+    rank, width = text, 1
+    while width < RUN:
+        after = np.append(rank[width:], np.zeros(min(width, len(rank)), np.int64))
+        rank = np.unique(rank * (rank.max() + 2) + after + 1, return_inverse=True)[1]
+        width *= 2
+    suffixes = np.argsort(rank, kind="stable")
+    # Suffixes that begin alike are neighbours, in the order of their pages.
+    group, of_page = rank[suffixes], page[suffixes]
+    another = np.append(True, (np.diff(group) > 0) | (np.diff(of_page) > 0))
+    common = np.bincount(group, another)[rank] > max(2, len(pages) / 2)
+    covered = np.cumsum(common) - np.append(np.zeros(RUN), np.cumsum(common))[:len(text)] > 0
+    return [c[:-1] for c in np.split(covered, np.cumsum(sizes + 1)[:-1])]
+
+
+def _without_common(blocks: list[str], covered: np.ndarray, marked: bool) -> str:
+    """The blocks that common runs don't wholly cover.  All are kept if none is
+    left, as on copies of a page.  Where an element has marked the article, they
+    are also kept if half of it would go: then its text is what is copied."""
+    ends = np.cumsum([len(b.split()) for b in blocks])
+    kept = [b for b, part in zip(blocks, np.split(covered, ends[:-1])) if not part.all()]
+    if not kept or marked and 2 * sum(map(len, kept)) < sum(map(len, blocks)):
+        kept = blocks
+    return "\n\n".join(kept)
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of each row of ``pages``, which has
     ``page_id``, ``url`` and ``html``.  Blocks are joined by an empty line; a
-    page without text, or a null html, gives an empty text."""
+    page without text, or a null html, gives an empty text.  Pages without a url
+    are compared with each other."""
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1))
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html",
+                        host.alias("host"))
+    parts = rows.groupBy("host").agg(F.ceil((F.sum(F.octet_length("html")) + 1) / PART_BYTES).alias("parts"))
+    dealt = rows.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("page_id"), F.coalesce("parts", F.lit(1)))).drop("parts")
+    found = "page_id long, url string, host string, part long, marked boolean, blocks array<string>"
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [blocks_of(page.as_py()) for page in batch["html"]]
+            blocks, marked = zip(*(blocks_of(page.as_py()) for page in batch["html"])) if len(batch) else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["page_id"], batch["url"], pa.array(["\n\n".join(b) for b, _ in found], pa.string()),
-                 pa.array([marked or not b for b, marked in found], pa.bool_())],
-                names=["page_id", "url", "text", "marked"])
+                [*(batch[c] for c in ("page_id", "url", "host", "part")), pa.array(marked, pa.bool_()),
+                 pa.array(blocks, pa.list_(pa.string()))], names=["page_id", "url", "host", "part", "marked", "blocks"])
 
-    found = written(pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-                                 "html").mapInArrow(extract, "page_id long, url string, text string, marked boolean"),
-                    "page-text")
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1))
-    open_pages = repeated_windows(found.where("not marked").select(
-        F.col("page_id").alias("id"), F.encode("text", "utf-8").alias("content"), F.xxhash64(host).alias("salt"),
-        F.struct("url", "text").alias("carried")), earlier_only=False)
-
-    def unique(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [_keep_unique(r["text"].split("\n\n"), r["starts"], r["ends"]) for r in batch.to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
-                                             names=["page_id", "url", "text"])
+    def unique(table: pa.Table) -> pa.Table:
+        blocks = table["blocks"].to_pylist()
+        covered = common_words([" ".join(b).split() for b in blocks])
+        texts = [_without_common(*row) if row[0] else "" for row in zip(blocks, covered, table["marked"].to_pylist())]
+        return pa.table({"page_id": table["page_id"], "url": table["url"], "text": pa.array(texts, pa.string())})
 
-    return found.where("marked").drop("marked").union(
-        open_pages.select(F.col("id").alias("page_id"), "carried.url", "carried.text", "starts", "ends")
-        .mapInArrow(unique, "page_id long, url string, text string"))
+    return dealt.mapInArrow(extract, found).groupBy("host", "part").applyInArrow(unique, "page_id long, url string, text string")
