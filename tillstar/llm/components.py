@@ -24,7 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     on the smallest of them, first the larger neighbours, then the smaller
     ones.  Edges never grow in number, and when they no longer change, every
     node hangs on the smallest id of its component.
+
+    A node on which many hang has as many edges.  They are joined by a second
+    key as well, ``-a``: so the edges are shuffled for the join alone, and
+    adaptive execution can split those of one node over several tasks.
     """
+    def with_least(edges: DataFrame, least: DataFrame) -> DataFrame:
+        return edges.withColumn("k", -F.col("a")).join(least.withColumn("k", -F.col("a")), ["a", "k"])
+
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges = written(edges, "edges")
     before = None
@@ -32,9 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = now
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-        hung = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        hung = with_least(both, least).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = hung.groupBy("a").agg(F.min("b").alias("m"))
-        hung = (hung.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        hung = (with_least(hung, least).where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                 .union(least).distinct())
         edges = written(hung, "edges")
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(

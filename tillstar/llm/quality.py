@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import written
@@ -25,9 +25,9 @@ BLOCK_BYTES = 16 << 20
 TOGETHER = 1 << 20
 # A document is kept between these quantiles of its language's trusted documents.
 RANGE = (0.01, 0.99)
-# Fewer trusted documents don't show a language's range; it is widened to that
-# of all languages.
-ENOUGH = 100
+# Few trusted documents don't show a language's range: those of all languages
+# count as much as this many of its own where they widen it.
+COMMON_WEIGHT = 100
 NO_LANGUAGE = "unknown"
 START = 1  # stands before the first word
 WORD_BITS, KEY_BITS = 40, 48
@@ -238,8 +238,8 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``documents`` has ``doc_id``, ``text`` and ``lang``; texts that ``labels``
     gives ``quality`` 1 are trusted.  Texts without words have no perplexity
-    and aren't kept.  Languages with few or no trusted documents are measured
-    by those of all languages too; without any, all texts with words are kept.
+    and aren't kept.  The fewer trusted documents a language has, the more those
+    of all languages widen its range; without any, all texts with words are kept.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES) + 1
@@ -303,8 +303,11 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     measured = scores.where("trusted and perplexity is not null")
     limits = measured.groupBy("lang").agg(F.count("*").alias("n"), *ends)
     overall = measured.agg(*[e.alias(f"any_{name}") for e, name in zip(ends, ("low", "high"))])
-    few = F.coalesce(F.col("n") < ENOUGH, F.lit(True))
-    low = F.when(few, F.least("low", "any_low")).otherwise(F.col("low"))
-    high = F.when(few, F.greatest("high", "any_high")).otherwise(F.col("high"))
+    own = F.coalesce("n", F.lit(0))
+
+    def weighted(limit: str, wider: Column) -> Column:
+        return wider + (F.coalesce(limit, wider) - wider) * own / (own + COMMON_WEIGHT)
+
+    low, high = weighted("low", F.least("low", "any_low")), weighted("high", F.greatest("high", "any_high"))
     kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity").between(low, high), F.lit(True))
     return scores.join(limits, "lang", "left").join(F.broadcast(overall)).select("doc_id", "lang", "perplexity", kept.alias("kept"))
