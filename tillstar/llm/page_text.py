@@ -193,8 +193,11 @@ def page_texts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html",
                         host.alias("host"))
-    parts = rows.groupBy("host").agg(F.ceil((F.sum(F.octet_length("html")) + 1) / PART_BYTES).alias("parts"))
-    dealt = rows.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("page_id"), F.coalesce("parts", F.lit(1)))).drop("parts")
+    large = rows.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html")) / PART_BYTES).alias("parts")).where("parts > 1")
+    # Broadcast, so that pages aren't shuffled for this: there is less than one
+    # such host for each PART_BYTES of html.
+    dealt = rows.join(F.broadcast(large), "host", "left").withColumn(
+        "part", F.pmod(F.xxhash64("page_id"), F.coalesce("parts", F.lit(1)))).drop("parts")
     found = "page_id long, url string, host string, part long, marked boolean, blocks array<string>"
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
