@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
+import corpus_pipeline
 from corpus_pipeline import cut_repeats, drop_near_duplicates
+from tillstar.session import fresh_dir
 
 SCHEMA = "doc_id long, text string, n_chars long"
 
@@ -26,3 +30,36 @@ def test_rows_without_id_or_text_stay(spark):
     assert cut.columns == docs.columns
     assert sorted(((r.doc_id, r.text) for r in cut.collect()), key=str) == sorted(
         [(None, "no id"), (None, None), (1, text), (3, ""), (4, None)], key=str)
+
+
+def prose(seed: int, n: int) -> str:
+    r = random.Random(seed)
+    return " ".join("".join(r.choices("abcdefgh", k=r.randint(3, 7))) for _ in range(n))
+
+
+def test_all_stages_in_turn(spark):
+    """Invented documents, among them toxic ones, copies, a shared passage, a
+    benchmark question, and columns that the stages use themselves."""
+    shared, question = prose(1, 30), prose(2, 15)
+    texts = {i: prose(100 + i, 60) for i in range(120)}
+    toxic = {i for i in texts if i % 5 == 4}
+    texts |= {i: texts[i] + " you gromp" for i in toxic}
+    texts |= {201: texts[0], 202: texts[1] + " " + shared, 203: prose(7, 40) + " " + shared, 204: prose(8, 40) + " " + question, 205: None, 206: ""}
+    folder = fresh_dir(spark, "pipeline-test")
+    docs = spark.createDataFrame([(i, t, "en", i, "own") for i, t in texts.items()],
+                                 "doc_id long, text string, lang string, n_chars long, `had text` string")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, 1, int(i in toxic)) for i in range(120)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([("q", question)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    left = docs
+    gone = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        ids = {r.doc_id for r in left.select("doc_id").collect()}
+        left = corpus_pipeline.written(stage(spark, left, folder), "stage")
+        assert left.columns == docs.columns
+        gone[name] = ids - {r.doc_id for r in left.select("doc_id").collect()}
+    assert gone == {"toxicity": toxic, "near duplicates": {201}, "repeated passages": set(), "benchmark passages": {204}}
+    rows = {r.doc_id: r for r in corpus_pipeline.run(spark, folder).collect()}
+    assert set(rows) == set(texts) - toxic - {201, 204}
+    assert shared in rows[202].text and shared not in rows[203].text and rows[203]["had text"] == "own"
+    assert rows[203].n_chars == len(rows[203].text) and rows[0].text == texts[0] and len(rows[0].piece_ids) > 60

@@ -205,7 +205,8 @@ def test_toxicity_is_learned_from_labels(spark):
     scored = data.where("doc_id >= 300").select("toxic", score_toxicity("text", grammar).alias("s")).collect()
     assert all((r.s >= 0.5) == (r.toxic == 1) for r in scored)
     assert grammar.score(None) == grammar.score("") == pytest.approx(NOTHING_FOUND)
-    assert learn_grammar(data, data.select("doc_id", "toxic").limit(0)).insults == []
+    nothing = learn_grammar(data, data.select("doc_id", "toxic").limit(0))
+    assert nothing.insults == [] and nothing.score("you zork") == pytest.approx(NOTHING_FOUND)
 
 
 def found(grammar: Grammar, text: str) -> list[str]:

@@ -110,7 +110,8 @@ class Grammar:
         their weights.  Only clauses that hold some are read."""
         text = (text or "").lower()
         hits: dict[int, str] = {}
-        for end, (kind, size) in self.finder.iter(text):
+        # An automaton without phrases can't be searched.
+        for end, (kind, size) in self.finder.iter(text) if self.insults or self.threats else ():
             start = end + 1 - size
             if not start or not WORD.match(text, start - 1):
                 hits[start] = kind
