@@ -37,9 +37,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; those of which
-    nothing remains are dropped.  Texts that were null or empty before stay."""
-    cut = remove_repeats(docs.withColumn("had text", F.col("text") != "")).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.where("text is null or text != '' or not `had text`").drop("had text")
+    nothing remains are dropped.  Texts that were null or empty before stay.
+    A column ``n_chars`` follows the texts."""
+    had_text = "had text"
+    while had_text in docs.columns:
+        had_text += "?"
+    cut = remove_repeats(docs.withColumn(had_text, F.col("text") != "")).where(
+        F.col("text").isNull() | (F.col("text") != "") | ~F.col(had_text)).drop(had_text)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return cut
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
