@@ -14,7 +14,11 @@ warehouse tables.
 * ``behaviour``    first orders, cohorts, recency/frequency/monetary scores
 * ``approximate``  sketch-based distinct counts and quantiles
 * ``deliveries``   validation, strict loads, late lines, resent files, upserts
-* ``ingest``       exactly-once ingest of sales deliveries
+* ``ingest``       exactly-once ingest of sales deliveries, and taking them back
+* ``intake``       what each delivered sales file brings
+* ``mart``         order lines and their attributes as one wide table
+* ``classes``      products by their share of revenue
+* ``repurchase``   chances of another order
 * ``warehouse``    catalog tables, profiles, snapshots
 * ``runs``         the two analysis scripts end to end
 """

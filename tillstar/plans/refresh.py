@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar import schemas
 from tillstar.plans.deliveries import merge_dimension
-from tillstar.plans.ingest import QUARANTINE, ROWS, CommittedTables, DeliveryStore, ingest, new_attempt
+from tillstar.plans.ingest import QUARANTINE, CommittedTables, DeliveryStore, ingest, new_attempt
 from tillstar.plans.reports import customer_report, product_report
 from tillstar.session import fresh_dir
 from tillstar.sources.deliveries import LINEAGE, parse_deliveries
@@ -49,7 +49,7 @@ class RefreshedWarehouse(CommittedTables):
     def sales(self) -> DataFrame:
         """The stored order lines and the delivered ones of this version."""
         last = self._newest("included", "last_batch int").first()
-        added = self.deliveries.committed("rows", ROWS).where(F.col("batch_id") <= (last.last_batch if last else -1))
+        added = self.deliveries.kept_rows().where(F.col("batch_id") <= (last.last_batch if last else -1))
         return self.warehouse.sales.unionByName(added.select(*schemas.SALES_SCHEMA.fieldNames()))
 
     def refresh(self) -> None:
