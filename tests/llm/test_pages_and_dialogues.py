@@ -10,7 +10,7 @@ import pytest
 
 from tillstar.llm.page_text import RUN, blocks_of, common_words, page_texts
 from tillstar.llm.perspectives import perspectives
-from tillstar.llm.warc import archive, read_archives, records_of, write_archives
+from tillstar.llm.warc import ARCHIVE_BYTES, archives, read_archives, records_of, write_archives
 from tillstar.session import fresh_dir
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body>
@@ -87,12 +87,14 @@ def test_unmarked_boilerplate_inside_articles_is_dropped(spark):
     assert page_texts(none).count() == 0
 
 
-def test_archives_give_back_all_payloads(spark):
+@pytest.mark.parametrize("archive_bytes,files", [(ARCHIVE_BYTES, 1), (2000, 5)])
+def test_archives_give_back_all_payloads(spark, archive_bytes, files):
     long, other = "<p>é" + "x" * 200, "y" * 5000
     pages = [(5, "u", long), (3, None, long), (9, "a b\nc", long), (1, "u", "short"), (2, "u", "short"), (4, "u", None), (6, "u", ""),
              *((100 + i, "u", other + str(i)) for i in range(50))]
     path = fresh_dir(spark, "test-archives")
-    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path, archive_bytes)
+    assert spark.read.format("binaryFile").load(path).where("length > 0").count() >= files
     found = {r.page_id: r for r in read_archives(spark, path).collect()}
     assert len(found) == len(pages)
     for i, _, html in pages:
@@ -107,8 +109,10 @@ def test_records_of_any_length_are_read_and_a_cut_one_is_noticed():
     # Digests as invented text that hardly compresses.
     records = ["".join(hashlib.sha256(f"{n} {k}".encode()).hexdigest() for k in range(n)).encode()
                for n in (1, 0, 50, 127, 128, 2000, 3)]
-    content = b"".join(archive(iter(records)))
+    content, = archives(iter(records))
     assert list(records_of(content)) == records
+    several = list(archives(iter(records), 100))
+    assert len(several) > 3 and [r for whole in several for r in records_of(whole)] == records
     with pytest.raises(ValueError, match="cut off"):
         list(records_of(content[:-1]))
 

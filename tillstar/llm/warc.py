@@ -3,9 +3,9 @@
 Each archive begins with a skippable Zstandard frame that holds a dictionary
 built from the archive's own first records.  Every record is a frame of its
 own, compressed with it, so a reader can start at any record.  Spark's text
-writer stores the frames: the bytes it puts behind a row are an empty
-skippable frame, so the files stay valid streams, and a lost task is repeated
-as for any table.
+writer stores each archive as a file: the bytes it puts behind a row are an
+empty skippable frame, so the files stay valid streams, and a lost task is
+repeated as for any table.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ SMALLEST_SHARED = 100
 DICTIONARY_BYTES = 64 << 10
 # The dictionary is trained on the records that begin an archive, up to this many bytes.
 TRAINING_BYTES = 4 << 20
+# An archive is complete with the record that takes it to this many compressed bytes.
+ARCHIVE_BYTES = 64 << 20
 # A reader takes so many bytes at a time; what lies behind a record is copied.
 READ_BYTES = 4 << 10
 DICTIONARY_FRAME = 0x184D2A5D
@@ -55,21 +57,25 @@ def _dictionary(records: list[bytes]) -> bytes:
         return b"".join(records)[-DICTIONARY_BYTES:]
 
 
-def archive(records: Iterator[bytes]) -> Iterator[bytes]:
-    """The frames of one archive: first the dictionary, then each record."""
-    first, size = [], 0
-    for r in records:
-        first.append(r)
-        size += len(r)
-        if size >= TRAINING_BYTES:
-            break
-    if not first:
-        return
-    dictionary = _dictionary(first)
-    yield struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary
-    compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
-    yield from map(compressor.compress, first)
-    yield from map(compressor.compress, records)
+def archives(records: Iterator[bytes], archive_bytes: int = ARCHIVE_BYTES) -> Iterator[bytes]:
+    """The records as whole archives, each with a dictionary and at least one record."""
+    while True:
+        first, size = [], 0
+        for r in records:
+            first.append(r)
+            size += len(r)
+            if size >= min(TRAINING_BYTES, archive_bytes):
+                break
+        if not first:
+            return
+        dictionary = _dictionary(first)
+        compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+        frames = [struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary, *map(compressor.compress, first)]
+        size = sum(map(len, frames))
+        while size < archive_bytes and (r := next(records, None)) is not None:
+            frames.append(compressor.compress(r))
+            size += len(frames[-1])
+        yield b"".join(frames)
 
 
 def records_of(content: bytes) -> Iterator[bytes]:
@@ -95,9 +101,9 @@ def records_of(content: bytes) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
-    """Archive ``pages`` (``page_id``, ``url``, ``html``) below ``path``, one
-    file for each task.  Of equal payloads of at least SMALLEST_SHARED bytes,
+def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Archive ``pages`` (``page_id``, ``url``, ``html``) below ``path``, in files
+    of about ``archive_bytes`` at most.  Of equal payloads of at least SMALLEST_SHARED bytes,
     that with the smallest page id is stored and others refer to it.  A null
     html is an empty payload; rows that repeat the smallest id are stored."""
     payloads = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
@@ -112,11 +118,11 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (record(*(v.as_py() for v in row)) for batch in batches for row in zip(*batch.columns))
-        for frame in archive(rows):
-            yield pa.RecordBatch.from_arrays([pa.array([frame], pa.binary())], names=["frame"])
+        for whole in archives(rows, archive_bytes):
+            yield pa.RecordBatch.from_arrays([pa.array([whole], pa.binary())], names=["archive"])
 
-    (known.mapInArrow(write, "frame binary").select(F.col("frame").cast("string"))
-     .write.option("lineSep", EMPTY_FRAME).text(path))
+    (known.mapInArrow(write, "archive binary").select(F.col("archive").cast("string"))
+     .write.option("lineSep", EMPTY_FRAME).option("maxRecordsPerFile", 1).text(path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
