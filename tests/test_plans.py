@@ -73,3 +73,21 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("query", [reports.report_customers_corrected, reports.report_customers, reports.publish_reports],
+                         ids=lambda query: query.__name__)
+def test_order_lines_are_dealt_out_before_they_are_grouped(spark, small_dir, query):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        query(spark, small_dir).explain()
+    above, scans = [], 0  # the operators above the current one, with their indentation
+    for line in out.getvalue().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(d, op) for d, op in above if d < depth]
+        if "FileScan" in line and "order_date" in line:
+            scans += 1
+            nearest = next(op for _, op in reversed(above) if "Exchange" in op or "Aggregate" in op)
+            assert "Exchange" in nearest
+        above.append((depth, line))
+    assert scans

@@ -35,6 +35,8 @@ def _months_sql(start: str, end: str) -> str:
 # Both reports reduce the dated lines to one row for each key and each value
 # that is counted, before they look up which keys the dimension has.  The lines
 # of all other keys share the key NULL, where their values are counted once.
+# The lines are first dealt into parts of even size: a task that groups what it
+# reads of large files would hold nearly as many groups as the files have lines.
 
 def customer_report_sql(sales: str, customers: str, as_of: dt.date | str | None = None,
                         min_months: int = 12, vip_spend: int = 5000, corrected: bool = False) -> str:
@@ -42,7 +44,7 @@ def customer_report_sql(sales: str, customers: str, as_of: dt.date | str | None
     :func:`report_customers`)."""
     on = _date_sql(as_of)
     return f"""
-WITH lines AS (SELECT * FROM {sales} WHERE order_date IS NOT NULL),
+WITH lines AS (SELECT /*+ REBALANCE(order_date) */ * FROM {sales} WHERE order_date IS NOT NULL),
 known AS (SELECT DISTINCT customer_key AS buyer FROM {customers}),
 orders AS (
   SELECT customer_key, order_number, min(order_date) AS first_order, max(order_date) AS last_order,
