@@ -12,10 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def counted_rows(df: DataFrame, count_col: str) -> DataFrame:
+    """Each distinct row once, with the number of its copies.
+
+    Most rows have no copy, so a task that groups what it reads of large files
+    would hold all their rows.  They are dealt into parts of even size first;
+    the copies of a frequent row may lie in several parts.
+    """
+    part = "_part"
+    while part in df.columns:
+        part += "_"
+    even = df.withColumn(part, F.hash(*df.columns)).hint("rebalance", part)
+    return even.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
+
+
 def repeated_rows(df: DataFrame, copies_col: str = "copies") -> DataFrame:
     """Each distinct row that occurs at least twice, with its number of copies."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies_col))
-              .where(F.col(copies_col) >= 2))
+    return counted_rows(df, copies_col).where(F.col(copies_col) >= 2)
 
 
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
