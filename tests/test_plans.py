@@ -75,8 +75,8 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-@pytest.mark.parametrize("query", [reports.report_customers_corrected, reports.report_customers, reports.publish_reports,
-                                   reports.report_products_corrected, quality.duplicate_sales_lines],
+@pytest.mark.parametrize("query", [reports.report_customers_corrected, reports.report_products_corrected, reports.report_customers,
+                                   reports.publish_reports, quality.duplicate_sales_lines, quality.sales_quality_profile],
                          ids=lambda query: query.__name__)
 def test_order_lines_are_dealt_out_before_they_are_grouped(spark, small_dir, query):
     out = io.StringIO()

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.duplicates import repeated_keys, repeated_rows
+from tillstar.operators.duplicates import counted_rows, repeated_keys, repeated_rows
 from tillstar.sources.warehouse import open_warehouse
 
 _PROFILE_COLUMNS = [
@@ -45,7 +45,7 @@ def sales_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     # One grouping by the full row gives the repeated lines (rows minus
     # distinct rows) and, weighted by each distinct row's copies, every
     # other line count, so the fact is scanned once for all of them.
-    rows = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("_n"))
+    rows = counted_rows(sales, "_n")
 
     def lines_where(cond):
         return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0))
