@@ -90,6 +90,24 @@ def test_totals_differ_from_groups_without_a_value(spark):
     assert all((r.order_year is None) == r.all_years for r in found)
 
 
+def test_buyers_count_once_in_every_total(spark):
+    def customer(key, country):
+        return key, 1, "C", "A", "B", country, None, None, None, None
+
+    def item(key, category):
+        return key, 1, "P", "Name", "C", category, "Sub", "Yes", 1, "Road", None
+
+    sales = [_line("A", 1, 1, "2023-01-01"), _line("B", 2, 1, "2024-01-01"), _line("C", 1, 2, "2024-01-01", None),
+             _line("D", 3, None, "2024-01-01"), _line("E", 9, 9, "2023-01-01"), _line("F", 2, 9, None)]
+    folder = write_tables(spark, {schemas.CUSTOMERS: [customer(1, "Spain"), customer(1, "France"), customer(2, None)],
+                                  schemas.PRODUCTS: [item(1, "Bikes"), item(1, "Bikes"), item(2, "Parts"), item(3, None)],
+                                  schemas.SALES: sales})
+    found = cube.revenue_cube(spark, folder)
+    assert_same_rows(found, cube.REVENUE_CUBE_SQL, folder)
+    # Lines multiplied for all totals would have to be told apart by buyer in every one.
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def _delivered(name: str, day: int, *lines: str) -> list[tuple]:
     return [(100 * day + n, name, n, dt.datetime(2024, 10, day, 8), line) for n, line in enumerate(["header", *lines], 1)]
 
