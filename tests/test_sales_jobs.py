@@ -115,6 +115,15 @@ def test_mart_keeps_every_line_once(spark, monkeypatch):
     assert spark.table(f"{namespace}.{mart.MART}").count() == 5
 
 
+def test_mart_stores_wide_lines_without_shuffling_them(spark):
+    folder = write_tables(spark, {"fact_sales": [_sale()], "dim_customers": [_customer(1)], "dim_products": [_product(1, 3)]})
+    sales = os.path.join(folder, "fact_sales.parquet")
+    spark.read.parquet(sales).write.mode("append").parquet(sales)
+    stored = mart.build_sales_mart(spark, folder, "mart_files")
+    # Two tasks read a file each, and each of them wrote its own line of the month.
+    assert stored.count() == len(stored.inputFiles()) == 2
+
+
 def test_mart_never_drops_files_of_others(spark):
     ensure_namespace(spark, "mart_taken")
     spark.sql(f"CREATE TABLE mart_taken.{mart.MART} (a int) USING parquet")

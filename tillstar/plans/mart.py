@@ -29,9 +29,10 @@ def wide_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
 
     Attributes are joined by a second key as well, so that they are shuffled for
     the join alone and adaptive execution can split the lines of one customer.
+    Products come first: theirs are fewer bytes to carry through the next join.
     """
     wide = sales.withColumn("order_month", month_start("order_date"))
-    for dimension in (customers, products):
+    for dimension in (products, customers):
         key = dimension.columns[0]
         attributes = agreed_attributes(dimension).withColumn("_again", -F.col(key))
         wide = wide.withColumn("_again", -F.col(key)).join(attributes, [key, "_again"], "left").drop("_again")
@@ -54,8 +55,9 @@ def build_sales_mart(spark: SparkSession, data_dir: str, namespace: str = STANDA
         raise TableExists(f"{name} would lose its files")
     wide = wide_sales(wh.sales, wh.customers, wh.products)
     path = fresh_dir(spark, MART)
-    # Large months are written by several tasks, small ones together.
-    wide.hint("rebalance", "order_month").write.partitionBy("order_month").parquet(path)
+    # Each task writes its own file of every month: to gather the months first would
+    # shuffle the wide lines, which takes more than all joins and files together.
+    wide.write.partitionBy("order_month").option("compression", "zstd").parquet(path)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in wide.schema.fields)
     ready = f"`{namespace}`.`{MART}_{uuid.uuid4().hex[:12]}`"
     spark.sql(f"CREATE TABLE {ready} ({columns}) USING parquet PARTITIONED BY (order_month) LOCATION '{path}'")
